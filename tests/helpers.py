@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -54,9 +54,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (False, "n", round(v, 4))
+    if isinstance(v, int):
+        return (False, "n", v)
+    if isinstance(v, tuple):
+        return (False, "t", tuple(_sort_key(x) for x in v))
+    return (v is None, str(type(v)), v if v is not None else 0)
+
+
 def _rows(records):
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -73,4 +91,4 @@ def assert_same(df, base_dir: str, sql: str):
     want = duck_rows(base_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: spark {a} != duckdb {b}"
+        assert _close(a, b), f"row {i}: spark {a} != duckdb {b}"
