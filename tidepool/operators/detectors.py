@@ -59,3 +59,67 @@ def repeat_item_alerts(df: DataFrame, keys: list[str], item: str, order: list[st
     restarts after each alert)."""
     numbered = scan.row_numbers(df, keys + [item], order, "_rn", chunk_rows)
     return numbered.where(F.col("_rn") % F.lit(n) == 0).drop("_rn")
+
+
+def overflow_alerts(df: DataFrame, keys: list[str], order: list[str], value: str, limit: float,
+                    label: str) -> DataFrame:
+    """Accumulate ``value`` per key in order; when the sum exceeds ``limit`` emit an alert
+    (``keys``, ``label``, ``total``) and restart from zero with no carry.
+
+    The restart depends on the running state itself, so this is a true fold.
+    """
+    from tidepool.operators.custom import keyed_fold
+
+    def step(total, row):
+        v = row[value]
+        if v is None:
+            return total, []
+        total += v
+        if total > limit:
+            return 0, [{**{k: row[k] for k in keys}, label: row[label], "total": total}]
+        return total, []
+
+    key_types = ", ".join(f"`{k}` {dict(df.dtypes)[k]}" for k in keys)
+    schema = f"{key_types}, `{label}` {dict(df.dtypes)[label]}, total bigint"
+    needed = list(dict.fromkeys(keys + order + [value, label]))
+    return keyed_fold(df.select(*needed), keys, order, lambda: 0, step, schema)
+
+
+def streak_alerts(df: DataFrame, keys: list[str], order: list[str], clock: str, hot: str, n: int,
+                  reset_after: int, carry: list[str]) -> DataFrame:
+    """Alert when a key has ``n`` hot rows in a row (boolean column ``hot``).
+
+    A non-hot row resets the count, and so does an alert. Every hot row also
+    schedules a reset ``reset_after`` later (clock units); scheduled resets are
+    never cancelled and fire before any row at or after their due time.
+    One output row per alert with ``keys`` and ``carry`` of the n-th hot row.
+    """
+    from collections import deque
+
+    from tidepool.operators.custom import keyed_fold
+
+    def step(state, row):
+        count, pending = state
+        t = row[clock]
+        fired = False
+        while pending and pending[0] <= t:
+            pending.popleft()
+            fired = True
+        if fired:
+            count = 0
+        out = []
+        if row[hot]:
+            count += 1
+            pending.append(t + reset_after)
+            if count == n:
+                out.append({**{k: row[k] for k in keys}, **{c: row[c] for c in carry}})
+                count = 0
+        else:
+            count = 0
+        return (count, pending), out
+
+    types = dict(df.dtypes)
+    cols = list(dict.fromkeys(keys + carry))
+    schema = ", ".join(f"`{c}` {types[c]}" for c in cols)
+    needed = list(dict.fromkeys(keys + order + [clock, hot] + carry))
+    return keyed_fold(df.select(*needed), keys, order, lambda: (0, deque()), step, schema)

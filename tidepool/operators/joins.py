@@ -174,3 +174,46 @@ def match_rules(facts: DataFrame, rules: DataFrame, fact_time: str, breaks: Colu
         ),
     )
     return facts_b.join(rules_b, (facts_b["_b"] == rules_b["_rb"]) & in_force & breaks, "inner").drop("_b", "_rb")
+
+
+def reserve_stock(orders: DataFrame, updates: DataFrame, key: str, order_id: str, order_time: str, quantity: str,
+                  update_time: str, stock: str) -> DataFrame:
+    """Confirm or refuse orders against stock levels that updates keep setting.
+
+    Per key, updates and orders are merged in time order (updates first at equal
+    times, updates by stock ascending, orders by id). An update with a stock value
+    sets the level. An order is ``not_ready`` before any level (never retried),
+    ``invalid`` without a quantity, ``confirmed`` when the level covers it (the level
+    drops) and ``refused`` otherwise. A refusal leaves the level, so prefix sums
+    cannot express this: it is a fold per key.
+    """
+    from tidepool.operators.custom import keyed_fold
+
+    key_type = dict(orders.dtypes)[key]
+    u = updates.where(F.col(stock).isNotNull()).select(
+        F.col(key), F.col(update_time).alias("_t"), F.lit(0).alias("_kind"),
+        F.col(stock).cast("long").alias("_stock"), F.lit(None).cast("string").alias("_oid"),
+        F.lit(None).cast("long").alias("_qty"),
+    )
+    o = orders.select(
+        F.col(key), F.col(order_time).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_stock"),
+        F.col(order_id).cast("string").alias("_oid"), F.col(quantity).cast("long").alias("_qty"),
+    )
+    merged = u.unionByName(o)
+
+    def step(level, row):
+        if row["_kind"] == 0:
+            return row["_stock"], []
+        if level is None:
+            outcome, after = "not_ready", None
+        elif row["_qty"] is None:
+            outcome, after = "invalid", level
+        elif level >= row["_qty"]:
+            level = level - row["_qty"]
+            outcome, after = "confirmed", level
+        else:
+            outcome, after = "refused", level
+        return level, [{order_id: row["_oid"], key: row[key], "outcome": outcome, "stock_after": after}]
+
+    schema = f"`{order_id}` string, `{key}` {key_type}, outcome string, stock_after bigint"
+    return keyed_fold(merged, [key], ["_t", "_kind", "_stock", "_oid"], lambda: None, step, schema)
