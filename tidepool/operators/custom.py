@@ -29,9 +29,13 @@ def keyed_fold(
     init: Callable[[], Any],
     step: Callable[[Any, dict], tuple[Any, list[dict]]],
     out_schema: str | T.StructType,
+    on_end: Callable[[Any, tuple], list[dict]] | None = None,
 ) -> DataFrame:
     """Fold each key's rows in ``order``: ``step(state, row) -> (state, outputs)``.
 
+    ``on_end(state, key)`` runs after a key's last row (end of input: every pending
+    timer fires) and may emit final rows.
+
     Rows are hash-partitioned by key and sorted within partitions; each task
     streams its Arrow batches and carries the state across batch boundaries, so
     memory is bounded by one key's state, not by its rows. A fold is sequential
@@ -41,7 +45,8 @@ def keyed_fold(
     fields = [f.name for f in (T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema).fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = object()
+        sentinel = object()
+        current = sentinel
         state = None
         for pdf in batches:
             out: list[dict] = []
@@ -51,11 +56,17 @@ def keyed_fold(
                         row[k] = None
                 key = tuple(row[k] for k in keys)
                 if key != current:
+                    if on_end is not None and current is not sentinel:
+                        out.extend(on_end(state, current))
                     current, state = key, init()
                 state, emitted = step(state, row)
                 out.extend(emitted)
             if out:
                 yield pd.DataFrame(out, columns=fields)
+        if on_end is not None and current is not sentinel:
+            tail = on_end(state, current)
+            if tail:
+                yield pd.DataFrame(tail, columns=fields)
 
     ordered = df.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(run, out_schema)

@@ -237,6 +237,13 @@ def txn_computed_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("offset", "event_ts", "amount_cents", "source_file")
 
 
+TXN_COMPUTED_COLUMNS_SQL = """
+SELECT "offset", make_timestamp(event_time * 1000) AS event_ts, CAST(round(amount * 100) AS BIGINT) AS amount_cents,
+       'txn_events.parquet' AS source_file
+FROM txn_events
+"""
+
+
 def txn_time_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event times as local text and whole seconds, and text times parsed back to epoch ms."""
     txns = table(spark, base_dir, "txn_events")

@@ -164,3 +164,19 @@ def union_sensor_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
         },
         tag="source",
     )
+
+
+UNION_SENSOR_FEEDS_SQL = """
+WITH v AS (SELECT CASE WHEN json_valid(msg_value) THEN CAST(msg_value AS JSON) END AS j
+           FROM topic_messages WHERE topic = 'sensor-json'),
+d AS (SELECT CASE WHEN json_type(j, '$.deviceId') = 'VARCHAR' THEN j ->> '$.deviceId' END AS device_id,
+             CASE WHEN json_type(j, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(j ->> '$.temperature' AS DOUBLE) END AS temperature,
+             CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(j ->> '$.timestamp' AS BIGINT) END AS reading_time
+      FROM v WHERE json_type(j) = 'OBJECT')
+SELECT device_id, kind, value, reading_time, 'table' AS source FROM sensor_readings
+UNION ALL
+SELECT device_id, 'temperature', temperature, reading_time, 'topic' FROM d
+WHERE device_id IS NOT NULL AND reading_time IS NOT NULL
+"""

@@ -24,9 +24,12 @@ def resumable_totals_run(spark: SparkSession, base_dir: str, sink: str, checkpoi
     updated totals to the upsert log at ``sink``."""
     use_utc(spark)
     txns = stream_table(spark, base_dir, "txn_events", max_files)
-    clean = S.deduplicate_stream(txns, "tx_id", "arrival_time", REDELIVERY_HORIZON).where(F.col("user_id").isNotNull())
-    totals = S.keyed_totals_stream(clean, ["user_id"], "amount")
-    return S.run(S.upsert_log_stream(totals, ["user_id"], ["total_amount", "txn_count"], sink, checkpoint))
+    return S.run(
+        S.totals_into_upsert_log(
+            txns, "tx_id", "offset", "arrival_time", REDELIVERY_HORIZON_US, "user_id", "amount",
+            f"{sink}-clean", sink, checkpoint, SCHEMAS["txn_events"],
+        )
+    )
 
 
 def read_user_totals(spark: SparkSession, sink: str) -> DataFrame:

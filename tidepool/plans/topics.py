@@ -104,6 +104,15 @@ def order_csv_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+ORDER_CSV_TO_JSON_SQL = f"""
+WITH {_ORDER_CSV_PARSE}
+SELECT kafka_partition, kafka_offset,
+       CAST(json_object('orderId', f[1], 'userId', f[2], 'amount', CAST(f[3] AS INTEGER), 'ts', CAST(f[4] AS BIGINT))
+            AS VARCHAR) AS json_value
+FROM c WHERE valid
+"""
+
+
 def explode_user_event_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON arrays of mixed user and event records split into typed rows; other elements
     and broken messages are left out (see ``explode_rejects``)."""

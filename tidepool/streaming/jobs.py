@@ -21,34 +21,88 @@ def deduplicate_stream(stream: DataFrame, key: str, event_time: str, horizon: st
     return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
 
 
+def new_unique_rows(batch: DataFrame, batch_id: int, key: str, order: str, arrival: str, horizon_us: int,
+                    clean_path: str, schema: str) -> DataFrame:
+    """The rows of one micro-batch that are first deliveries.
+
+    Within the batch the copy with the smallest ``order`` wins (a hash aggregate);
+    keys already written to ``clean_path`` by earlier batches within ``horizon_us``
+    of arrival time are removed by an anti-join against those recent rows only.
+    Rows of the same batch id (a replay) are ignored, so replays are idempotent.
+    """
+    from tidepool.operators.transforms import first_per_key
+
+    spark = batch.sparkSession
+    first = first_per_key(batch, key, order)
+    try:
+        written = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(clean_path)
+        written.schema  # the folder exists once a batch was written
+    except Exception:
+        return first
+    earliest = batch.agg(F.min(F.unix_micros(F.col(arrival)))).first()[0]
+    if earliest is None:
+        return first
+    recent = written.where(
+        (F.col("batch_id") < F.lit(batch_id)) & (F.unix_micros(F.col(arrival)) >= F.lit(earliest - horizon_us))
+    ).select(key)
+    return first.join(recent, key, "left_anti")
+
+
 def dedupe_into_table(stream: DataFrame, key: str, order: str, arrival: str, horizon_us: int, path: str,
                       checkpoint: str, schema: str):
-    """Exact streaming deduplication into a Parquet table, one folder per micro-batch.
+    """Exact streaming deduplication into a Parquet table, one folder per micro-batch; a
+    replayed batch rewrites its own folder, so a restart never writes a key twice."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_unique_rows(batch, batch_id, key, order, arrival, horizon_us, path, schema)
+        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    Within a batch the copy with the smallest ``order`` wins (a hash aggregate);
-    copies already written by earlier batches within ``horizon_us`` of arrival
-    time are removed by an anti-join against those recent rows only. A replayed
-    batch rewrites its own folder and ignores it in the anti-join, so a restart
-    never writes a key twice.
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+
+
+def totals_into_upsert_log(stream: DataFrame, key: str, order: str, arrival: str, horizon_us: int, group: str,
+                           value: str, clean_path: str, log_path: str, checkpoint: str, schema: str):
+    """Per-``group`` running total and count of first deliveries, written after every
+    micro-batch to an upsert log with the record key ``group`` (and the batch id), so a
+    reader keeps the last record per key and replays change nothing.
+
+    Each batch adds its increments to the previous totals of the groups it touches,
+    read from the log (earlier batch ids only).
     """
-    from tidepool.operators.transforms import first_per_key
+    from tidepool.operators.streams import latest_per_key
 
     spark = stream.sparkSession
 
+    def previous_totals(log: DataFrame) -> DataFrame:
+        latest = latest_per_key(log, ["key"], ["batch_id", "seq"], ["value"]).where(F.col("value").isNotNull())
+        body = F.from_json(F.col("value"), f"{group} STRING, total_amount DOUBLE, txn_count BIGINT")
+        return latest.select(body[group].alias(group), body["total_amount"].alias("_ps"), body["txn_count"].alias("_pn"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = first_per_key(batch, key, order)
+        fresh = new_unique_rows(batch, batch_id, key, order, arrival, horizon_us, clean_path, schema)
+        fresh.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+        fresh = spark.read.schema(schema).parquet(f"{clean_path}/batch_id={batch_id}")
+        inc = fresh.where(F.col(group).isNotNull()).groupBy(group).agg(
+            F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n")
+        )
         try:
-            written = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
-            earliest = batch.agg(F.min(arrival)).first()[0]
+            log = spark.read.schema("key STRING, value STRING, seq BIGINT, batch_id BIGINT").parquet(log_path)
+            log = log.where(F.col("batch_id") < F.lit(batch_id))
+            prev = previous_totals(log)
         except Exception:
-            written, earliest = None, None
-        if written is not None and earliest is not None:
-            recent = written.where(
-                (F.col("batch_id") < F.lit(batch_id))
-                & (F.unix_micros(F.col(arrival)) >= F.lit(int(earliest.timestamp() * 1_000_000) - horizon_us))
-            ).select(key)
-            first = first.join(recent, key, "left_anti")
-        first.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            prev = None
+        if prev is not None:
+            inc = inc.join(prev, group, "left")
+        else:
+            inc = inc.withColumn("_ps", F.lit(None).cast("double")).withColumn("_pn", F.lit(None).cast("long"))
+        upd = inc.select(
+            F.col(group),
+            F.when(F.col("_ps").isNull(), F.col("_s")).when(F.col("_s").isNull(), F.col("_ps"))
+            .otherwise(F.col("_ps") + F.col("_s")).alias("total_amount"),
+            (F.coalesce(F.col("_pn"), F.lit(0)) + F.col("_n")).alias("txn_count"),
+        )
+        records = encode_upserts(upd, [group], {c: F.col(c) for c in [group, "total_amount", "txn_count"]})
+        append_upsert_log(records, log_path, batch_id)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
