@@ -26,7 +26,8 @@ def count_reached_ttl(df: DataFrame, keys: list[str], order: list[str], clock: s
                       name: str = "count", chunk_rows: int | None = None) -> DataFrame:
     """Like ``count_reached``, but the count restarts at 1 on a row whose ``clock`` is at
     least ``ttl`` after the previous row's (state expiry)."""
-    numbered = scan.row_numbers(df, keys, order, "_rn", chunk_rows)
+    chunk_rows = chunk_rows or scan.chunk_rows_for(df)
+    numbered = scan.materialize(scan.row_numbers(df, keys, order, "_rn", chunk_rows))
     prev = scan.shift(numbered, keys, "_rn", [clock], 1, prefix="_prev_")
     gap = F.col(clock) - F.col(f"_prev_{clock}")
     flagged = prev.withColumn("_open", F.when(F.col(f"_prev_{clock}").isNull() | (gap >= F.lit(ttl)), F.col("_rn")))

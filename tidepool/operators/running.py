@@ -109,9 +109,10 @@ def running_sum_ttl(df: DataFrame, keys: list[str], order: list[str], clock_us:
     are carried forward by a running maximum; the per-segment total is again a
     chunked scan, so neither a hot key nor a long segment lands in one task.
     """
-    numbered = scan.running(
+    chunk_rows = chunk_rows or scan.chunk_rows_for(df)
+    numbered = scan.materialize(scan.running(
         df.withColumn("_clock", clock_us), keys, order, {"_rn": Agg("count", F.lit(1))}, chunk_rows
-    )
+    ))
     prev = scan.shift(numbered, keys, "_rn", ["_clock"], 1, prefix="_prev")
     flagged = prev.withColumn(
         "_open",
@@ -120,7 +121,9 @@ def running_sum_ttl(df: DataFrame, keys: list[str], order: list[str], clock_us:
             F.struct(F.col("_rn").alias("rn"), F.col("_clock").alias("clock")),
         ),
     )
-    segmented = scan.running(flagged, keys, ["_rn"], {"_seg": Agg("max", F.col("_open"))}, chunk_rows)
+    segmented = scan.materialize(
+        scan.running(flagged, keys, ["_rn"], {"_seg": Agg("max", F.col("_open"))}, chunk_rows)
+    )
     segmented = segmented.withColumn("_seg_rn", F.col("_seg.rn")).withColumn("segment_start_us", F.col("_seg.clock"))
     totals = scan.running(
         segmented, keys + ["_seg_rn"], ["_rn"], {"running_total": Agg("sum", F.col(value))}, chunk_rows

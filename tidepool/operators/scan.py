@@ -62,6 +62,25 @@ def _numeric(df: DataFrame, c: str | Column) -> Column:
     return col.cast("long")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Operators that chain several scans cut the lineage between them: each scan reads
+    its input more than once (hot keys, carries), so without the cut the plan and
+    the recomputation would grow with every level. The copy lives in shared
+    storage, so a lost executor does not force recomputing earlier levels.
+    """
+    from tidepool.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def chunk_rows_for(df: DataFrame) -> int:
+    """The chunk size for ``df``: one count, to be shared by chained scans of the same rows."""
+    return default_chunk_rows(df.sparkSession, df.count())
+
+
 def default_chunk_rows(spark, total: int) -> int:
     """About four chunks per shuffle partition, and never tiny chunks."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -237,15 +256,12 @@ def running(
     scanned = chunked.select(
         "*", *[_local(a, w).alias(local_names[name]) for name, a in aggs.items()]
     )
-    is_global = not keys
-    if not is_global and hot is None:
-        hot_rows = None
-    else:
-        hot_rows = chunked if is_global else chunked.where(F.col("_hot"))
-    if hot_rows is None:
-        carried = scanned
-        carry_names = None
+    if keys and hot is None:
+        carried, has_carry = scanned, False
     else:
+        # summaries come from the scanned rows, which are already partitioned by
+        # (keys, chunk): the aggregate needs no shuffle and reuses the scan's exchange
+        hot_rows = scanned if not keys else scanned.where(F.col("_hot"))
         order_struct = F.struct(*order_cols)
         summ = hot_rows.groupBy(*keys, CHUNK).agg(
             F.count(F.lit(1)).alias("_s_rows"),
@@ -265,11 +281,11 @@ def running(
         carried = scanned.join(F.broadcast(carry), cond, "left").drop(
             *[f"_ck_{k}" for k in keys], "_ck_chunk"
         )
-        carry_names = True
+        has_carry = True
     out_cols = []
     for name, a in aggs.items():
         local = F.col(local_names[name])
-        if carry_names:
+        if has_carry:
             out_cols.append(_merge(a, F.col(f"_c_{name}"), local, F.col("_c_rows")).alias(name))
         else:
             out_cols.append(local.alias(name))

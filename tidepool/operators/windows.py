@@ -159,7 +159,8 @@ def session_islands(
     session id is the running maximum of opening row numbers. Sessions are then
     plain hash aggregates, which pre-aggregate before the shuffle.
     """
-    numbered = scan.row_numbers(df, keys, [ts_ms, tie], "_rn", chunk_rows)
+    chunk_rows = chunk_rows or scan.chunk_rows_for(df)
+    numbered = scan.materialize(scan.row_numbers(df, keys, [ts_ms, tie], "_rn", chunk_rows))
     with_prev = scan.shift(numbered, keys, "_rn", [ts_ms], 1, prefix="_prev_")
     opened = with_prev.withColumn(
         "_open",
