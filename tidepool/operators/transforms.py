@@ -26,14 +26,19 @@ def filter_text(df: DataFrame, col: str, contains: str | None = None, prefix: st
     return df.where(cond)
 
 
-def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def first_per_key(df: DataFrame, key: str, order: str, unique_order: bool = True) -> DataFrame:
     """One row per ``key``: the one with the smallest ``order`` (e.g. a redelivery filter).
 
-    A hash aggregate of ``min_by`` combines copies on the map side, so only one
-    row per key and map task is shuffled.
+    With a unique ``order`` (the default), the smallest order per key is a fixed-width
+    hash aggregate and the rows are kept by a semi-join on ``(key, order)``; filters
+    applied afterwards still see the first copy, because the minimum is taken over all
+    rows. Otherwise a ``min_by`` of the whole row is used.
     """
-    others = [c for c in df.columns]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
+    if unique_order:
+        firsts = df.groupBy(key).agg(F.min(order).alias("_first")).withColumnRenamed(key, "_key")
+        cond = df[key].eqNullSafe(firsts["_key"]) & (df[order] == firsts["_first"])
+        return df.join(firsts, cond, "left_semi")
+    picked = df.groupBy(key).agg(F.min_by(F.struct(*df.columns), F.col(order)).alias("_row"))
     return picked.select("_row.*")
 
 

@@ -123,7 +123,7 @@ def approx_page_uv(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_click_purchase_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ad click matched to the same user's successful purchases within the next hour."""
     clicks = _views(spark, base_dir).where(F.col("ad_id").isNotNull()).select("view_id", "ad_id", "user_id", "view_time")
-    buys = first_deliveries(spark, base_dir).where(F.col("status") == "success").select(
+    buys = first_deliveries(spark, base_dir, "user_id", "amount", "event_time", "status").where(F.col("status") == "success").select(
         "tx_id", "user_id", "amount", "event_time"
     )
     pairs = interval_join(clicks, buys, ["user_id"], "view_time", "event_time", 0, 3_600_000, upper_inclusive=False)

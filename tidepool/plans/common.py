@@ -20,9 +20,16 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return load(spark, base_dir, name)
 
 
-def first_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transactions with redelivered copies removed (the copy with the smallest offset stays)."""
-    return first_per_key(table(spark, base_dir, "txn_events"), "tx_id", "offset")
+def first_deliveries(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Transactions with redelivered copies removed (the copy with the smallest offset stays).
+
+    Naming the ``columns`` a job needs prunes the scan to them (plus ``tx_id`` and
+    ``offset``); without names every column is kept.
+    """
+    txns = table(spark, base_dir, "txn_events")
+    if columns:
+        txns = txns.select(*dict.fromkeys(["tx_id", "offset", *columns]))
+    return first_per_key(txns, "tx_id", "offset")
 
 
 def arrival_order() -> list:

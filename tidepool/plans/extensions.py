@@ -43,7 +43,7 @@ def _burst_row(state) -> dict:
 def keyed_state_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment bursts per user: a keyed fold whose timer closes a burst after ten quiet
     minutes (event time); at the end of input every pending timer fires."""
-    txns = first_deliveries(spark, base_dir).where(F.col("user_id").isNotNull()).select(
+    txns = first_deliveries(spark, base_dir, "user_id", "event_time", "amount").where(F.col("user_id").isNotNull()).select(
         "user_id", "event_time", "offset", "amount"
     )
     return U.keyed_fold(
@@ -121,7 +121,7 @@ def _moments_result(acc):
 def user_defined_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user mean and population standard deviation of amounts, from caller-supplied
     create/add/merge/result accumulators (map-side partial, then merge)."""
-    txns = first_deliveries(spark, base_dir).select("user_id", "amount")
+    txns = first_deliveries(spark, base_dir, "user_id", "amount").select("user_id", "amount")
     return U.aggregate_custom(
         txns, ["user_id"], _moments_create, _moments_add, _moments_merge, _moments_result,
         "user_id string, amounts bigint, mean_amount double, std_amount double",

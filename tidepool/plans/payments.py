@@ -21,7 +21,9 @@ from tidepool.sources.generators import from_rows
 def fraud_small_then_large(spark: SparkSession, base_dir: str) -> DataFrame:
     """A successful payment under 100 directly followed (same user, event-time order) by a
     successful one over 3000 less than five minutes later."""
-    txns = first_deliveries(spark, base_dir).where(F.col("user_id").isNotNull())
+    txns = first_deliveries(spark, base_dir, "user_id", "amount", "status", "event_time").where(
+        F.col("user_id").isNotNull()
+    )
     ok = F.col("status") == F.lit("success")
     matches = match_sequence(
         txns,
@@ -67,7 +69,9 @@ SELECT user_id, small_tx_id, small_amount, large_tx_id, large_amount, seconds FR
 
 # ---------------------------------------------------------------- rule alerts
 def _rule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    txns = first_deliveries(spark, base_dir).select("tx_id", "user_id", "amount", "event_time")
+    txns = first_deliveries(spark, base_dir, "user_id", "amount", "event_time").select(
+        "tx_id", "user_id", "amount", "event_time"
+    )
     rules = versioned_ranges(
         table(spark, base_dir, "fraud_rules").select("rule_id", "max_amount", "valid_from"),
         "rule_id", "valid_from", F.col("max_amount"),
@@ -105,7 +109,7 @@ SELECT * FROM rule_alerts
 # ---------------------------------------------------------------- spend reports
 def big_spender_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose successful spend exceeds 300."""
-    paid = first_deliveries(spark, base_dir).where(
+    paid = first_deliveries(spark, base_dir, "user_id", "status", "amount").where(
         (F.col("status") == "success") & F.col("amount").isNotNull() & F.col("user_id").isNotNull()
     )
     return A.group_having(
@@ -124,7 +128,9 @@ GROUP BY user_id HAVING sum(amount) > 300
 
 
 def _by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return first_deliveries(spark, base_dir).withColumn("day", local_day("event_time"))
+    return first_deliveries(spark, base_dir, "location", "status", "amount", "event_time").withColumn(
+        "day", local_day("event_time")
+    )
 
 
 def _txn_aggs() -> dict:
@@ -285,7 +291,7 @@ def txn_topic_export(spark: SparkSession, base_dir: str) -> DataFrame:
     redeliveries, so readers can drop duplicates."""
     from tidepool.functions.codecs import encode_json
 
-    txns = first_deliveries(spark, base_dir)
+    txns = first_deliveries(spark, base_dir, "user_id", "amount", "status", "event_time", "ts", "location")
     return txns.select(
         F.col("tx_id").alias("record_key"),
         encode_json(
@@ -304,7 +310,9 @@ def user_risk_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     rule alerts and login failure bursts."""
     from tidepool.plans.logins import login_failure_bursts
 
-    txns = first_deliveries(spark, base_dir).where(F.col("user_id").isNotNull())
+    txns = first_deliveries(spark, base_dir, "user_id", "event_time", "status", "amount").where(
+        F.col("user_id").isNotNull()
+    )
     spend = txns.groupBy("user_id", local_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.coalesce(

@@ -20,7 +20,7 @@ HOUR = 3_600_000
 
 def window_top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hourly window, the three locations with the highest single transaction."""
-    txns = first_deliveries(spark, base_dir).where(F.col("amount").isNotNull())
+    txns = first_deliveries(spark, base_dir, "location", "amount", "event_time").where(F.col("amount").isNotNull())
     peaks = W.tumble(txns, ["location"], ms_to_ts("event_time"), "1 hour", {"max_amount": ("max", "amount")})
     ranked = W.rank_within(
         peaks, ["window_start"], [F.col("max_amount").desc(), F.col("location").asc_nulls_last()], 3
@@ -48,7 +48,9 @@ WHERE rank <= 3
 def window_top_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three largest transactions per location in each hourly window."""
     txns = W.assign_windows(
-        first_deliveries(spark, base_dir).where(F.col("amount").isNotNull()), ms_to_ts("event_time"), "1 hour"
+        first_deliveries(spark, base_dir, "location", "amount", "event_time").where(F.col("amount").isNotNull()),
+        ms_to_ts("event_time"),
+        "1 hour",
     )
     ranked = W.rank_within(
         txns, ["window_start", "location"], [F.col("amount").desc(), F.col("tx_id").asc()], 3
@@ -72,7 +74,9 @@ WHERE rank <= 3
 def window_top_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three largest transactions across all users in each one-minute window."""
     txns = W.assign_windows(
-        first_deliveries(spark, base_dir).where(F.col("amount").isNotNull()), ms_to_ts("event_time"), "1 minute"
+        first_deliveries(spark, base_dir, "user_id", "amount", "event_time").where(F.col("amount").isNotNull()),
+        ms_to_ts("event_time"),
+        "1 minute",
     )
     ranked = W.rank_within(txns, ["window_start"], [F.col("amount").desc(), F.col("tx_id").asc()], 3)
     return ranked.select(
@@ -127,7 +131,7 @@ FROM r WHERE rn <= 3 GROUP BY user_id, ws
 
 def top_txns_per_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three largest transactions of each location (ties by tx_id)."""
-    txns = first_deliveries(spark, base_dir).where(F.col("amount").isNotNull())
+    txns = first_deliveries(spark, base_dir, "location", "amount").where(F.col("amount").isNotNull())
     ranked = W.rank_within(txns, ["location"], [F.col("amount").desc(), F.col("tx_id").asc()], 3)
     return ranked.select("location", F.col("rank").cast("int"), "tx_id", "amount")
 
