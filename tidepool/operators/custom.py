@@ -36,12 +36,19 @@ def keyed_fold(
     ``on_end(state, key)`` runs after a key's last row (end of input: every pending
     timer fires) and may emit final rows.
 
+    On a streaming DataFrame the same step runs per micro-batch with the state kept
+    in the state store (``tidepool.streaming.stateful``); ``on_end`` does not apply.
+
     Rows are hash-partitioned by key and sorted within partitions; each task
     streams its Arrow batches and carries the state across batch boundaries, so
     memory is bounded by one key's state, not by its rows. A fold is sequential
     within a key by nature, so one key's rows are processed by one task.
     Timers are part of the state: ``step`` fires the ones due before the row.
     """
+    if df.isStreaming:
+        from tidepool.streaming.stateful import keyed_fold_stream
+
+        return keyed_fold_stream(df, keys, order, init, step, out_schema)
     fields = [f.name for f in (T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema).fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -247,8 +247,12 @@ def running(
 ) -> DataFrame:
     """Add one column per running aggregate, computed per key in ``order``.
 
-    ``order`` must be a total order within a key (add a unique tie-breaker).
+    ``order`` must be a total order within a key (add a unique tie-breaker). On a
+    streaming DataFrame the aggregates are kept per key in the state store and
+    ``order`` must rise across micro-batches (arrival order does).
     """
+    if df.isStreaming:
+        return _running_stream(df, keys, order, aggs)
     chunked, hot, chunk_rows = with_chunks(df, keys, order, chunk_rows)
     order_cols = [_as_col(o) for o in order]
     w = Window.partitionBy(*[F.col(k) for k in keys], F.col(CHUNK)).orderBy(*order_cols)
@@ -293,6 +297,36 @@ def running(
     return carried.select(*keep, *out_cols)
 
 
+def _running_stream(df: DataFrame, keys: list[str], order: list[str | Column], aggs: dict[str, Agg]) -> DataFrame:
+    from tidepool.streaming.stateful import keyed_fold_stream, running_step
+
+    order_names = [o if isinstance(o, str) else f"_o{i}" for i, o in enumerate(order)]
+    inputs = df.select(
+        "*",
+        *[_as_col(o).alias(n) for o, n in zip(order, order_names) if not isinstance(o, str)],
+        *[a.expr.alias(f"_in_{name}") for name, a in aggs.items()],
+    )
+    types = {f.name: f.dataType for f in inputs.schema.fields}
+    struct_fields = {
+        name: [f.name for f in types[f"_in_{name}"].fields]
+        for name in aggs if isinstance(types[f"_in_{name}"], T.StructType)
+    }
+    out_types = {}
+    for name, a in aggs.items():
+        t = types[f"_in_{name}"]
+        out_types[name] = T.LongType() if a.kind == "count" else (T.DoubleType() if a.kind == "sum" and isinstance(t, T.IntegralType) is False and not isinstance(t, T.DecimalType) else t)
+        if a.kind == "sum" and isinstance(t, T.IntegralType):
+            out_types[name] = T.LongType()
+    schema = T.StructType(
+        [T.StructField(c, types[c]) for c in df.columns]
+        + [T.StructField(name, out_types[name]) for name in aggs]
+    )
+    step = running_step(
+        {name: (a.kind, f"_in_{name}", a.exclusive) for name, a in aggs.items()}, df.columns, struct_fields
+    )
+    return keyed_fold_stream(inputs, keys, order_names, lambda: None, step, schema)
+
+
 def row_numbers(
     df: DataFrame, keys: list[str], order: list[str | Column], name: str = "rn", chunk_rows: int | None = None
 ) -> DataFrame:
