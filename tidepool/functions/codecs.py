@@ -78,3 +78,15 @@ def encode_json(fields: dict[str, Column]) -> Column:
 def encode_csv(fields: list[Column]) -> Column:
     """Fields as one CSV line (quoted where needed)."""
     return F.to_csv(F.struct(*fields))
+
+
+def transcode(text: str | Column, from_format: str, to_format: str, schema: str) -> Column:
+    """Re-encode a CSV or JSON payload in the other format through a declared schema."""
+    t = _c(text)
+    parsed = F.from_csv(t, schema) if from_format == "csv" else F.from_json(t, schema)
+    return F.to_json(parsed) if to_format == "json" else F.to_csv(parsed)
+
+
+def render_message(template: str, *columns: str | Column) -> Column:
+    """A message from a ``printf``-style template (``%s``, ``%d``, ``%.2f`` ...)."""
+    return F.format_string(template, *[_c(c) for c in columns])

@@ -95,3 +95,57 @@ def partition_by_rule(df: DataFrame, rules: list[tuple[Column, int]], default: i
 def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run Spark SQL over frames bound by name (``{name}`` placeholders in the text)."""
     return spark.sql(query, **frames)
+
+
+def stamp_arrival(df: DataFrame, source_col: str | None = None, name: str = "arrival_time") -> DataFrame:
+    """Add an ingestion timestamp: the source's own record time when it has one (so a replay
+    gets the same value), else the query's current time (one value per micro-batch)."""
+    return df.withColumn(name, F.col(source_col) if source_col else F.current_timestamp())
+
+
+def with_event_time(df: DataFrame, ts: str, delay: str, ms: bool = False, name: str = "event_ts") -> DataFrame:
+    """Declare event time: ``ts`` (epoch ms when ``ms``) as a timestamp column ``name`` with a
+    watermark ``delay`` behind the largest time seen. A zone-free timestamp is cast to an
+    instant first, since watermarks need one."""
+    col = F.timestamp_millis(F.col(ts)) if ms else F.col(ts).cast("timestamp")
+    return df.withColumn(name, col).withWatermark(name, delay)
+
+
+def explode_tagged_json(df: DataFrame, column: str, tag_field: str, records: dict[str, dict[str, tuple[str, str]]],
+                        keep: list[str]) -> dict[str, DataFrame]:
+    """Split JSON arrays of tagged records into typed rows.
+
+    ``records`` maps a tag to ``{output column: (JSON field, kind)}`` with kind
+    ``string``, ``number``, ``integer`` or ``int``. Returns ``rows`` (one row per known
+    element with ``position``, ``record_type`` and the fields of its type, others
+    null) and ``rejects`` (messages that are not arrays, with a null position, and
+    elements with an unknown tag).
+    """
+    from tidepool.functions import codecs as C
+
+    v = C.parse_variant(column)
+    arrays = df.select(*keep, v.alias("_v"), F.col(column).alias("_raw"))
+    broken = arrays.where(~C.is_array(F.col("_v"))).select(
+        *keep, F.lit(None).cast("int").alias("position"), F.col("_raw").alias("raw")
+    )
+    elements = arrays.where(C.is_array(F.col("_v"))).select(
+        *keep, F.posexplode(F.try_variant_get(F.col("_v"), "$", "array<variant>")).alias("position", "_e")
+    )
+    e = F.col("_e")
+    elements = elements.withColumn("record_type", F.when(C.is_object(e), C.json_string(e, tag_field))).withColumn(
+        "position", F.col("position").cast("int")
+    )
+    known = F.coalesce(F.col("record_type").isin(*records), F.lit(False))
+    pickers = {
+        "string": C.json_string,
+        "number": C.json_number,
+        "integer": lambda x, f: C.json_integer(x, f, "bigint"),
+        "int": lambda x, f: C.json_integer(x, f, "int"),
+    }
+    out_cols = []
+    for tag, fields in records.items():
+        for name, (field, kind) in fields.items():
+            out_cols.append(F.when(F.col("record_type") == tag, pickers[kind](e, field)).alias(name))
+    rows = elements.where(known).select(*keep, "position", "record_type", *out_cols)
+    unknown = elements.where(~known).select(*keep, "position", F.to_json(e).alias("raw"))
+    return {"rows": rows, "rejects": broken.unionByName(unknown)}

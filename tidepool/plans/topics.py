@@ -113,49 +113,28 @@ FROM c WHERE valid
 """
 
 
-def explode_user_event_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
-    """JSON arrays of mixed user and event records split into typed rows; other elements
-    and broken messages are left out (see ``explode_rejects``)."""
-    elements = _user_event_elements(spark, base_dir)
-    e = F.col("_e")
-    is_user = F.col("record_type") == "user"
-    is_event = F.col("record_type") == "event"
-    return elements.where(is_user | is_event).select(
-        "kafka_partition", "kafka_offset", "position", "record_type",
-        F.when(is_user, C.json_string(e, "userId")).alias("user_id"),
-        F.when(is_user, C.json_string(e, "name")).alias("name"),
-        F.when(is_user, C.json_number(e, "balance")).alias("balance"),
-        F.when(is_user, C.json_integer(e, "age", "int")).alias("age"),
-        F.when(is_event, C.json_integer(e, "eventId", "int")).alias("event_id"),
-        F.when(is_event, C.json_string(e, "eventName")).alias("event_name"),
-    )
+USER_EVENT_RECORDS = {
+    "user": {"user_id": ("userId", "string"), "name": ("name", "string"), "balance": ("balance", "number"),
+             "age": ("age", "int")},
+    "event": {"event_id": ("eventId", "int"), "event_name": ("eventName", "string")},
+}
 
 
-def _user_event_elements(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = _topic(spark, base_dir, "user-events").select("kafka_partition", "kafka_offset", C.parse_variant("msg_value").alias("_v"))
-    arrays = msgs.where(C.is_array(F.col("_v")))
-    exploded = arrays.select(
-        "kafka_partition", "kafka_offset",
-        F.posexplode(F.try_variant_get(F.col("_v"), "$", "array<variant>")).alias("position", "_e"),
-    )
-    e = F.col("_e")
-    return exploded.withColumn(
-        "record_type", F.when(C.is_object(e), C.json_string(e, "type"))
-    ).withColumn("position", F.col("position").cast("int"))
+def _user_event_split(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    msgs = _topic(spark, base_dir, "user-events")
+    return X.explode_tagged_json(msgs, "msg_value", "type", USER_EVENT_RECORDS, ["kafka_partition", "kafka_offset"])
+
+
+def explode_user_event_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON arrays of mixed user and event records split into typed rows; other elements
+    and broken messages go to the rejects output (``explode_rejects``)."""
+    return _user_event_split(spark, base_dir)["rows"]
 
 
 def explode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The set-aside output: whole messages that are not JSON arrays (position null) and
     array elements of unknown type."""
-    msgs = _topic(spark, base_dir, "user-events")
-    broken = msgs.where(~C.is_array(C.parse_variant("msg_value"))).select(
-        "kafka_partition", "kafka_offset", F.lit(None).cast("int").alias("position"), F.col("msg_value").alias("raw")
-    )
-    elements = _user_event_elements(spark, base_dir)
-    unknown = elements.where(~F.coalesce(F.col("record_type").isin("user", "event"), F.lit(False))).select(
-        "kafka_partition", "kafka_offset", "position", F.to_json(F.col("_e")).alias("raw")
-    )
-    return broken.unionByName(unknown)
+    return _user_event_split(spark, base_dir)["rejects"]
 
 
 def _app_log(spark: SparkSession, base_dir: str) -> DataFrame:
