@@ -61,3 +61,94 @@ def test_running_sum_stream_equals_batch(spark, data_root):
     assert got.keys() == want.keys()
     for k, (total, first) in want.items():
         assert abs(got[k][0] - total) < 1e-6 and got[k][1] == first
+
+
+def test_top_n_upserts_stream_equals_batch(spark, data_root):
+    from tidepool.operators.ranking import top_n, top_n_upserts
+    from tidepool.operators.streams import latest_per_key
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 3)
+    stream = stream_table(spark, inbox, "txn_events", max_files=1)
+    upserts = _collect_stream(
+        top_n_upserts(stream, ["location"], "amount", "tx_id", 3, [], ["arrival_time", "offset"]), "top"
+    )
+    log = spark.createDataFrame(
+        [(u[0], u[1], u[2], u[3], i) for i, u in enumerate(upserts)],
+        "location STRING, rank INT, amount DOUBLE, tx_id STRING, seq BIGINT",
+    )
+    final = latest_per_key(log, ["location", "rank"], ["seq"], ["amount", "tx_id"])
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet").where(F.col("amount").isNotNull())
+    want = top_n(batch, ["location"], [F.col("amount").desc(), F.col("tx_id").asc()], 3)
+    got = sorted(((r.location or ""), r.rank, r.amount, r.tx_id) for r in final.collect())
+    exp = sorted(((r.location or ""), r.rank, r.amount, r.tx_id) for r in want.collect())
+    assert got == exp
+
+
+def test_event_time_tumble_on_stream(spark, data_root):
+    """A windowed count on a stream with a watermark emits each closed window once, equal
+    to the batch count of those windows when rows arrive in event-time order."""
+    from tidepool.operators import windows as W
+    from tidepool.operators.transforms import with_event_time
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "order_placed", "order_time", 3)
+    stream = with_event_time(stream_table(spark, inbox, "order_placed", max_files=1), "order_time", "1 minute", ms=True)
+    windows = W.tumble(stream, [], "event_ts", "1 hour", {"orders": ("rows", None)})
+    ckpt = tempfile.mkdtemp(prefix="tumble-ckpt-")
+    out = []
+    run_available(
+        windows.writeStream.outputMode("append").option("checkpointLocation", ckpt)
+        .foreachBatch(lambda b, _i: out.extend((r.window_start, r.orders) for r in b.collect())), 300
+    )
+    got = dict(out)
+    assert len(got) == len(out)  # each window once
+    con = duckdb.connect()
+    top = con.execute(f"SELECT max(order_time) FROM '{src}/order_placed.parquet'").fetchone()[0]
+    want = con.execute(
+        f"""SELECT order_time // 3600000 AS w, count(*) FROM '{src}/order_placed.parquet'
+            GROUP BY 1 HAVING (w + 1) * 3600000 <= {top} - 60000"""
+    ).fetchall()
+    got_by_hour = {int(k.timestamp() * 1000) // 3600000: v for k, v in got.items()}
+    for w, n in want:
+        assert got_by_hour[w] == n
+
+
+def test_interval_join_on_streams(spark, data_root):
+    from tidepool.operators.joins import interval_join
+    from tidepool.operators.transforms import with_event_time
+
+    src = os.path.join(data_root, "sf0.01")
+    orders_in = _split(spark, src, "order_placed", "order_time", 2)
+    ships_in = _split(spark, src, "shipments", "shipping_time", 2)
+    orders = with_event_time(stream_table(spark, orders_in, "order_placed"), "order_time", "1 day", ms=True, name="o_ts")
+    ships = with_event_time(stream_table(spark, ships_in, "shipments"), "shipping_time", "1 day", ms=True, name="s_ts")
+    ships = ships.select(F.col("order_id"), "shipping_time", "status", "s_ts")
+    pairs = interval_join(orders.select("order_id", "order_time", "o_ts"), ships, ["order_id"], "order_time",
+                          "shipping_time", -7_200_000, 36_000_000)
+    # event-time bounds on both sides let the join drop old state
+    pairs = pairs.where((F.col("s_ts") >= F.col("o_ts") - F.expr("INTERVAL 2 HOURS"))
+                        & (F.col("s_ts") <= F.col("o_ts") + F.expr("INTERVAL 10 HOURS")))
+    got = sorted(_collect_stream(pairs.select("order_id", "shipping_time"), "join"))
+    want = sorted(duckdb.connect().execute(
+        f"""SELECT o.order_id, s.shipping_time FROM '{src}/order_placed.parquet' o JOIN '{src}/shipments.parquet' s
+            ON o.order_id = s.order_id WHERE s.shipping_time - o.order_time BETWEEN -7200000 AND 36000000"""
+    ).fetchall())
+    assert got == want
+
+
+def test_pv_uv_on_stream(spark, data_root):
+    from tidepool.functions.time import local_day
+    from tidepool.operators.aggregates import pv_uv
+    from tidepool.operators.streams import latest_per_key
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "page_views", "view_id", 3)
+    stream = stream_table(spark, inbox, "page_views", max_files=1)
+    rows = _collect_stream(pv_uv(stream, ["page", local_day("view_time").alias("day")], "user_id"), "pvuv")
+    log = spark.createDataFrame([(r[0], r[1], r[2], r[3], i) for i, r in enumerate(rows)],
+                                "page STRING, day DATE, pv BIGINT, uv BIGINT, seq BIGINT")
+    got = sorted(tuple(r) for r in latest_per_key(log, ["page", "day"], ["seq"], ["pv", "uv"]).collect())
+    batch = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{src}/page_views.parquet")
+    want = sorted(tuple(r) for r in pv_uv(batch, ["page", local_day("view_time").alias("day")], "user_id").collect())
+    assert got == want

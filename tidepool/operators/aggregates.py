@@ -41,7 +41,14 @@ def sort_report(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def pv_uv(df: DataFrame, keys: list[Column | str], visitor: str) -> DataFrame:
-    """Views (``pv``) and exact distinct non-null visitors (``uv``) per group."""
+    """Views (``pv``) and exact distinct non-null visitors (``uv``) per group.
+
+    On a stream, where distinct counts are not incremental, each group keeps its view
+    count and visitor set in the state store and emits its updated figures once per
+    micro-batch; the last row per group is the current value.
+    """
+    if df.isStreaming:
+        return _pv_uv_stream(df, keys, visitor)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(F.col(visitor)).alias("uv"))
 
 
@@ -61,3 +68,25 @@ def word_count(df: DataFrame, text: str, pattern: str = r"\s+") -> DataFrame:
     tokens are kept exactly (case and punctuation)."""
     words = df.where(F.col(text).isNotNull()).select(F.explode(F.split(F.col(text), pattern)).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _pv_uv_stream(df: DataFrame, keys: list[Column | str], visitor: str) -> DataFrame:
+    from tidepool.streaming.stateful import keyed_fold_stream
+
+    named = df.select(*[F.col(k) if isinstance(k, str) else k for k in keys], F.col(visitor).alias("visitor"))
+    key_names = named.columns[:-1]
+    types = dict(named.dtypes)
+
+    def step(state, row):
+        if state is None:
+            state = {"key": {k: row[k] for k in key_names}, "pv": 0, "users": set()}
+        state["pv"] += 1
+        if row["visitor"] is not None:
+            state["users"].add(row["visitor"])
+        return state, []
+
+    def emit(state):
+        return [{**state["key"], "pv": state["pv"], "uv": len(state["users"])}] if state else []
+
+    schema = ", ".join([f"`{k}` {types[k]}" for k in key_names] + ["pv bigint", "uv bigint"])
+    return keyed_fold_stream(named, key_names, [], lambda: None, step, schema, at_batch_end=emit)

@@ -32,6 +32,14 @@ def first_deliveries(spark: SparkSession, base_dir: str, *columns: str) -> DataF
     return first_per_key(txns, "tx_id", "offset")
 
 
+def txn_chunk_rows(spark: SparkSession, base_dir: str) -> int:
+    """The ordered-scan chunk size for transaction jobs, sized from the raw log's row count
+    (a metadata-only count), so cleaned inputs need no counting pass of their own."""
+    from tidepool.operators.scan import default_chunk_rows
+
+    return default_chunk_rows(spark, table(spark, base_dir, "txn_events").count())
+
+
 def arrival_order() -> list:
     """Arrival order of the transaction log: ingestion time, ties by offset."""
     return [F.col("arrival_time"), F.col("offset")]

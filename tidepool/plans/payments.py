@@ -13,27 +13,30 @@ from tidepool.functions.time import epoch_to_second, format_event_time, local_da
 from tidepool.operators import aggregates as A
 from tidepool.operators.joins import match_rules, versioned_ranges
 from tidepool.operators.patterns import match_sequence
-from tidepool.plans.common import FIRST_TXNS_SQL, first_deliveries, table
+from tidepool.plans.common import FIRST_TXNS_SQL, first_deliveries, table, txn_chunk_rows
 from tidepool.sources.generators import from_rows
 
 
 # ---------------------------------------------------------------- fraud patterns
-def fraud_small_then_large(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A successful payment under 100 directly followed (same user, event-time order) by a
-    successful one over 3000 less than five minutes later."""
-    txns = first_deliveries(spark, base_dir, "user_id", "amount", "status", "event_time").where(
-        F.col("user_id").isNotNull()
-    )
+def _fraud_matches(txns: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     ok = F.col("status") == F.lit("success")
-    matches = match_sequence(
-        txns,
+    return match_sequence(
+        txns.where(F.col("user_id").isNotNull()),
         ["user_id"],
         ["event_time", "offset"],
         [ok & (F.col("amount") < 100), ok & (F.col("amount") > 3000)],
         ["tx_id", "amount"],
         ts="event_time",
         within=300_000,
+        chunk_rows=chunk_rows,
     )
+
+
+def fraud_small_then_large(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A successful payment under 100 directly followed (same user, event-time order) by a
+    successful one over 3000 less than five minutes later."""
+    txns = first_deliveries(spark, base_dir, "user_id", "amount", "status", "event_time")
+    matches = _fraud_matches(txns, txn_chunk_rows(spark, base_dir))
     return matches.select(
         "user_id",
         F.col("step0.tx_id").alias("small_tx_id"),
@@ -68,10 +71,10 @@ SELECT user_id, small_tx_id, small_amount, large_tx_id, large_amount, seconds FR
 
 
 # ---------------------------------------------------------------- rule alerts
-def _rule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    txns = first_deliveries(spark, base_dir, "user_id", "amount", "event_time").select(
-        "tx_id", "user_id", "amount", "event_time"
-    )
+def _rule_alerts(spark: SparkSession, base_dir: str, txns: DataFrame | None = None) -> DataFrame:
+    if txns is None:
+        txns = first_deliveries(spark, base_dir, "user_id", "amount", "event_time")
+    txns = txns.select("tx_id", "user_id", "amount", "event_time")
     rules = versioned_ranges(
         table(spark, base_dir, "fraud_rules").select("rule_id", "max_amount", "valid_from"),
         "rule_id", "valid_from", F.col("max_amount"),
@@ -319,12 +322,12 @@ def user_risk_daily(spark: SparkSession, base_dir: str) -> DataFrame:
             F.sum(F.when(F.col("status") == "success", F.col("amount"))), F.lit(0.0)
         ).alias("success_amount"),
     )
-    fraud = fraud_small_then_large(spark, base_dir).join(
-        txns.select(F.col("tx_id").alias("large_tx_id"), "event_time"), "large_tx_id"
-    ).groupBy("user_id", local_day("event_time").alias("day")).agg(F.count(F.lit(1)).alias("fraud_matches"))
-    rules = _rule_alerts(spark, base_dir).where(F.col("user_id").isNotNull()).groupBy(
-        "user_id", local_day("event_time").alias("day")
-    ).agg(F.count(F.lit(1)).alias("rule_alerts"))
+    fraud = _fraud_matches(txns, txn_chunk_rows(spark, base_dir)).groupBy(
+        "user_id", local_day("step1.event_time").alias("day")
+    ).agg(F.count(F.lit(1)).alias("fraud_matches"))
+    rules = _rule_alerts(spark, base_dir, txns).groupBy("user_id", local_day("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rule_alerts")
+    )
     bursts = login_failure_bursts(spark, base_dir).groupBy(
         "user_id", local_day("first_time").alias("day")
     ).agg(F.count(F.lit(1)).alias("failure_bursts"))

@@ -32,7 +32,8 @@ class FoldProcessor(StatefulProcessor):
     """Applies a fold step to each key's rows, carrying the state between micro-batches."""
 
     def __init__(self, order: list[str], init: Callable[[], Any], step: Callable, fields: list[str],
-                 input_names: list[str]):
+                 input_names: list[str], at_batch_end: Callable[[Any], list[dict]] | None = None):
+        self.at_batch_end = at_batch_end
         self.input_names = input_names
         self.order = order
         self.init_state = init
@@ -46,12 +47,15 @@ class FoldProcessor(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         # names that start with an underscore arrive positional; restore them by position
         batch.columns = self.input_names
-        batch = batch.sort_values(self.order, kind="stable", na_position="first")
+        if self.order:
+            batch = batch.sort_values(self.order, kind="stable", na_position="first")
         state = pickle.loads(self.state.get()[0]) if self.state.exists() else self.init_state()
         out: list[dict] = []
         for row in batch.to_dict("records"):
             state, emitted = self.step(state, _clean(row))
             out.extend(emitted)
+        if self.at_batch_end is not None:
+            out.extend(self.at_batch_end(state))
         self.state.update((pickle.dumps(state),))
         if out:
             yield pd.DataFrame(out, columns=self.fields)
@@ -67,15 +71,20 @@ def keyed_fold_stream(
     init: Callable[[], Any],
     step: Callable[[Any, dict], tuple[Any, list[dict]]],
     out_schema: str | T.StructType,
+    at_batch_end: Callable[[Any], list[dict]] | None = None,
 ) -> DataFrame:
-    """The streaming form of ``tidepool.operators.custom.keyed_fold`` (append output)."""
+    """The streaming form of ``tidepool.operators.custom.keyed_fold`` (append output).
+
+    ``at_batch_end(state)`` may emit rows once per key and micro-batch, after its rows
+    were folded (for example the key's updated aggregate).
+    """
     schema = T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema
     fields = [f.name for f in schema.fields]
     if not keys:
         stream = stream.withColumn("all_rows", F.lit(0))
         keys = ["all_rows"]
     return stream.groupBy(*[F.col(k) for k in keys]).transformWithStateInPandas(
-        FoldProcessor(order, init, step, fields, stream.columns), schema, "append", "none"
+        FoldProcessor(order, init, step, fields, stream.columns, at_batch_end), schema, "append", "none"
     )
 
 
