@@ -63,17 +63,19 @@ def _numeric(df: DataFrame, c: str | Column) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the session's checkpoint folder and continue from it.
 
     Operators that chain several scans cut the lineage between them: each scan reads
     its input more than once (hot keys, carries), so without the cut the plan and
-    the recomputation would grow with every level. The copy lives in shared
-    storage, so a lost executor does not force recomputing earlier levels.
+    the recomputation would grow with every level. The table is computed once,
+    lives in shared storage (a lost executor does not force recomputing earlier
+    levels) and is read back column-pruned.
     """
-    from tidepool.session import checkpoint_root
+    from tidepool.session import work_path
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "scan-stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def chunk_rows_for(df: DataFrame) -> int:
