@@ -152,3 +152,24 @@ def test_pv_uv_on_stream(spark, data_root):
     batch = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{src}/page_views.parquet")
     want = sorted(tuple(r) for r in pv_uv(batch, ["page", local_day("view_time").alias("day")], "user_id").collect())
     assert got == want
+
+
+def test_login_bursts_on_stream(spark, data_root):
+    """On a stream, matches are emitted once the watermark passes their last login; with
+    the input in event-time order they equal the batch matches up to the final watermark."""
+    from tidepool.operators.patterns import match_sequence
+    from tidepool.operators.transforms import with_event_time
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "login_events", "event_time, \"offset\"", 3)
+    stream = with_event_time(stream_table(spark, inbox, "login_events", max_files=1), "event_time", "2 seconds", ms=True)
+    failed = F.col("status") == F.lit("fail")
+    args = (["user_id"], ["event_time", "offset"], [failed, failed, failed], ["offset"])
+    got = _collect_stream(match_sequence(stream, *args, ts="event_time", within=10_000), "bursts")
+    got_first = sorted(r[1]["offset"] for r in got)
+    batch = spark.read.schema(SCHEMAS["login_events"]).parquet(f"{src}/login_events.parquet")
+    top = batch.agg(F.max("event_time")).first()[0]
+    want = match_sequence(batch, *args, ts="event_time", within=10_000).where(
+        F.col("step2.event_time") <= F.lit(top - 2001)
+    )
+    assert got_first == sorted(r.step0.offset for r in want.collect())

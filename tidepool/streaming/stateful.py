@@ -135,3 +135,74 @@ def running_step(aggs: dict[str, tuple[str, str, bool]], passthrough: list[str],
         return after, [out]
 
     return step
+
+
+class EventTimeFoldProcessor(StatefulProcessor):
+    """Buffers a key's rows until the watermark passes them, then folds them in event-time
+    order. A timer at the earliest buffered time releases rows for keys that receive no
+    new input. Rows that arrive already behind the watermark are folded at once, after
+    the rows released before them."""
+
+    def __init__(self, ts: str, order: list[str], init: Callable[[], Any], step: Callable, fields: list[str],
+                 input_names: list[str]):
+        self.ts, self.order, self.init_state, self.step = ts, order, init, step
+        self.fields, self.input_names = fields, input_names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("fold", T.StructType([T.StructField("blob", T.BinaryType())]))
+
+    def _load(self):
+        if self.state.exists():
+            return pickle.loads(self.state.get()[0])
+        return {"fold": self.init_state(), "buffer": [], "timer": None}
+
+    def _release(self, st: dict, watermark: int) -> list[dict]:
+        due = [r for r in st["buffer"] if r[self.ts] <= watermark]
+        st["buffer"] = [r for r in st["buffer"] if r[self.ts] > watermark]
+        out: list[dict] = []
+        for row in sorted(due, key=lambda r: tuple(r[o] for o in self.order)):
+            st["fold"], emitted = self.step(st["fold"], row)
+            out.extend(emitted)
+        if st["timer"] is not None:
+            self.handle.deleteTimer(st["timer"])
+            st["timer"] = None
+        if st["buffer"]:
+            st["timer"] = min(r[self.ts] for r in st["buffer"])
+            self.handle.registerTimer(st["timer"])
+        return out
+
+    def _emit(self, st: dict, out: list[dict]) -> Iterator[pd.DataFrame]:
+        self.state.update((pickle.dumps(st),))
+        if out:
+            yield pd.DataFrame(out, columns=self.fields)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch.columns = self.input_names
+        st = self._load()
+        st["buffer"].extend(_clean(r) for r in batch.to_dict("records"))
+        yield from self._emit(st, self._release(st, timerValues.getCurrentWatermarkInMs()))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        st = self._load()
+        st["timer"] = None
+        yield from self._emit(st, self._release(st, timerValues.getCurrentWatermarkInMs()))
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_fold_stream(stream: DataFrame, keys: list[str], ts: str, order: list[str], init: Callable[[], Any],
+                           step: Callable, out_schema: str | T.StructType) -> DataFrame:
+    """Fold each key's rows in event-time order on a stream with a watermark.
+
+    ``ts`` holds epoch milliseconds; the stream must carry a watermark on the
+    matching timestamp column. Output rows are appended when the watermark passes
+    the rows that produce them.
+    """
+    schema = T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema
+    fields = [f.name for f in schema.fields]
+    return stream.groupBy(*[F.col(k) for k in keys]).transformWithStateInPandas(
+        EventTimeFoldProcessor(ts, order, init, step, fields, stream.columns), schema, "append", "EventTime"
+    )
