@@ -24,6 +24,6 @@ def _pairs():
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", _pairs())
-def test_matches_reference_sql(spark, data_root, dataset, fn, sql):
+def test_matches_sql(spark, data_root, dataset, fn, sql):
     base = os.path.join(data_root, dataset)
     assert_same(fn(spark, base), base, sql)

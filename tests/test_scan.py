@@ -97,7 +97,7 @@ def test_session_islands_gap_edges(spark):
 
 
 def test_extreme_row_earliest_wins_ties(spark):
-    # (user, amount) pairs from the reference's keyed aggregation demo
+    # (user, amount) pairs of a keyed aggregation example
     df = spark.createDataFrame([("1", 199.0, 1), ("2", 299.0, 2), ("1", 599.0, 3), ("2", 99.0, 4), ("2", 899.0, 5),
                                 ("2", 899.0, 6)], "u STRING, v DOUBLE, seq BIGINT")
     out = {r.seq: r for r in R.running_extreme_row(df, ["u"], ["seq"], "v", "seq", chunk_rows=1).collect()}
