@@ -173,3 +173,54 @@ def test_login_bursts_on_stream(spark, data_root):
         F.col("step2.event_time") <= F.lit(top - 2001)
     )
     assert got_first == sorted(r.step0.offset for r in want.collect())
+
+
+def test_rule_alerts_with_changing_rules(spark, data_root):
+    """Rules re-read per micro-batch: facts see the rule versions present when their batch runs."""
+    from tidepool.operators.joins import match_rules, versioned_ranges
+    from tidepool.streaming.jobs import join_current_versions
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 2)
+    rules_dir = tempfile.mkdtemp(prefix="rules-")
+    rules = spark.read.schema(SCHEMAS["fraud_rules"]).parquet(f"{src}/fraud_rules.parquet")
+    rules.write.mode("overwrite").parquet(rules_dir)
+
+    def read_rules():
+        r = spark.read.schema(SCHEMAS["fraud_rules"]).parquet(rules_dir)
+        return versioned_ranges(r.select("rule_id", "max_amount", "valid_from"), "rule_id", "valid_from", F.col("max_amount"))
+
+    def apply(batch, versions):
+        return match_rules(batch.select("tx_id", "amount", "event_time"), versions, "event_time",
+                           F.col("amount") > F.col("max_amount")).select("tx_id", "rule_id")
+
+    out, ckpt = tempfile.mkdtemp(prefix="alerts-"), tempfile.mkdtemp(prefix="alerts-ckpt-")
+    stream = stream_table(spark, inbox, "txn_events", max_files=1)
+    run_available(join_current_versions(stream, read_rules, apply, out, ckpt), 300)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("tx_id", "rule_id").collect())
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet")
+    want = sorted(tuple(r) for r in apply(batch, read_rules()).collect())
+    assert got == want
+
+
+def test_archive_stream_restart(spark, data_root):
+    """The archive stream stopped after part of the input and restarted holds every row once."""
+    import shutil
+
+    from tidepool.sinks.files import archive_stream, read_time_buckets
+
+    src = os.path.join(data_root, "sf0.01")
+    staged = _split(spark, src, "txn_events", "\"offset\"", 4)
+    inbox = tempfile.mkdtemp(prefix="archive-inbox-")
+    path, ckpt = tempfile.mkdtemp(prefix="archive-") + "/out", tempfile.mkdtemp(prefix="archive-ckpt-")
+    files = sorted(os.listdir(staged))
+    for i, f in enumerate(files):
+        shutil.copy(os.path.join(staged, f), os.path.join(inbox, f))
+        if i in (1, 3):
+            stream = stream_table(spark, inbox, "txn_events", max_files=1)
+            query = archive_stream(stream, path, "event_time", ckpt, roll=None)
+            query.awaitTermination(300)
+    back = read_time_buckets(spark, path, SCHEMAS["txn_events"])
+    n, distinct = back.count(), back.select("offset").distinct().count()
+    total = duckdb.connect().execute(f"SELECT count(*) FROM '{src}/txn_events.parquet'").fetchone()[0]
+    assert n == distinct == total

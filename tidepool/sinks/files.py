@@ -30,21 +30,22 @@ def write_time_buckets(df: DataFrame, path: str, ts_ms: str, max_rows_per_file:
     )
 
 
-def archive_stream(stream: DataFrame, path: str, ts_ms: str, checkpoint: str, roll: str = "10 minutes",
+def archive_stream(stream: DataFrame, path: str, ts_ms: str, checkpoint: str, roll: str | None = "10 minutes",
                    max_rows_per_file: int = ROLL_ROWS):
     """Continuously archive a stream into ``dt/hour`` folders. The file sink commits each
     micro-batch in its log under the checkpoint, so a restart neither loses nor repeats
-    rows; a new set of files is started every ``roll``."""
-    return (
+    rows; a new set of files is started every ``roll`` (``None`` processes what is
+    available now and stops)."""
+    writer = (
         with_time_buckets(stream, ts_ms)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy("dt", "hour")
-        .trigger(processingTime=roll)
-        .start()
     )
+    writer = writer.trigger(processingTime=roll) if roll else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_time_buckets(spark, path: str, schema: str) -> DataFrame:

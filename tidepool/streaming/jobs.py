@@ -139,3 +139,18 @@ def read_json_table(spark: SparkSession, upserts: DataFrame, schema: str) -> Dat
     """Decode the JSON values of a read-back upsert table into columns."""
     body = F.from_json(F.col("value"), schema)
     return upserts.select(body.alias("_v")).select("_v.*")
+
+
+def join_current_versions(facts: DataFrame, read_versions, apply, path: str, checkpoint: str):
+    """Join each micro-batch of facts with the versions table as it is at that moment.
+
+    ``read_versions()`` re-reads the (small, changing) versions table on every batch,
+    and ``apply(batch, versions)`` is the batch operator (a versioned rule check or an
+    as-of lookup). A version written after some facts were processed does not revise
+    them. Output goes to one folder per batch id, so replays overwrite themselves.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, read_versions()).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
