@@ -224,3 +224,39 @@ def test_archive_stream_restart(spark, data_root):
     n, distinct = back.count(), back.select("offset").distinct().count()
     total = duckdb.connect().execute(f"SELECT count(*) FROM '{src}/txn_events.parquet'").fetchone()[0]
     assert n == distinct == total
+
+
+def test_arrival_order_operators_on_stream(spark, data_root):
+    """Count windows, paths, TTL counts and resetting totals give the batch results when the
+    input arrives in three micro-batches in arrival order."""
+    from tidepool.operators import count_windows as CW
+    from tidepool.operators import detectors as D
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 3)
+    cols = ["offset", "user_id", "arrival_time", "amount"]
+    stream = stream_table(spark, inbox, "txn_events", max_files=1).select(*cols)
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet").select(*cols)
+    order = ["arrival_time", "offset"]
+    cases = [
+        lambda d: CW.count_tumble(d, ["user_id"], order, 2, {"total": ("sum", "amount"), "last_offset": ("last", "offset")}),
+        lambda d: CW.count_slide(d, ["user_id"], order, 4, 2, {"total": ("sum", "amount"), "rows": ("rows", None)}),
+        lambda d: D.path_chunks(d, ["user_id"], order, "offset", 3, "offset"),
+        lambda d: D.count_reached_ttl(d.withColumn("clock", F.unix_millis("arrival_time")), ["user_id"], order,
+                                      "clock", 5, 3_600_000, "n").select("offset", "n"),
+        lambda d: R.running_sum_ttl(d, ["user_id"], order, F.unix_micros("arrival_time"), "amount",
+                                    86_400_000_000).select("offset", "running_total", "segment_start_us"),
+    ]
+
+    def norm(rows):
+        def cell(x):
+            if isinstance(x, float):
+                return (1, round(x, 6))
+            if isinstance(x, list):
+                return (1, tuple(x))
+            return (0, "") if x is None else (1, x)
+        return sorted(tuple(cell(x) for x in r) for r in rows)
+    for i, case in enumerate(cases):
+        got = _collect_stream(case(stream), f"case{i}")
+        want = [tuple(r) for r in case(batch).collect()]
+        assert norm(got) == norm(want), f"case {i}"

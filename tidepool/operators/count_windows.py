@@ -42,6 +42,23 @@ def _aggs(aggs: Aggs) -> list[Column]:
     return out
 
 
+def _fold(df: DataFrame, keys: list[str], order: list[str], step, counter: str, aggs: Aggs) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from tidepool.operators.custom import keyed_fold
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fields = [T.StructField(k, types[k]) for k in keys] + [T.StructField(counter, T.LongType())]
+    for name, (kind, col) in aggs.items():
+        if kind in ("rows", "count"):
+            fields.append(T.StructField(name, T.LongType()))
+        elif kind == "sum" and isinstance(types[col], T.IntegralType):
+            fields.append(T.StructField(name, T.LongType()))
+        else:
+            fields.append(T.StructField(name, types[col]))
+    return keyed_fold(df, keys, order, lambda: None, step, T.StructType(fields))
+
+
 def number(df: DataFrame, keys: list[str], order: list[str], chunk_rows: int | None = None) -> DataFrame:
     """Add ``_rn``: 1, 2, ... per key in ``order``."""
     return scan.row_numbers(df, keys, order, RN, chunk_rows)
@@ -51,6 +68,10 @@ def count_tumble(df: DataFrame, keys: list[str], order: list[str], n: int, aggs:
                  chunk_rows: int | None = None) -> DataFrame:
     """Consecutive groups of ``n`` rows per key; an unfinished last group is not emitted.
     One row per full window with ``window_no`` (1, 2, ...)."""
+    if df.isStreaming:
+        from tidepool.streaming.steps import count_tumble_step
+
+        return _fold(df, keys, order, count_tumble_step(keys, n, aggs), "window_no", aggs)
     numbered = number(df, keys, order, chunk_rows)
     grouped = numbered.groupBy(*keys, F.floor((F.col(RN) - 1) / F.lit(n)).alias("_w")).agg(
         F.count(F.lit(1)).alias("_size"), *_aggs(aggs)
@@ -65,8 +86,13 @@ def count_slide(df: DataFrame, keys: list[str], order: list[str], size: int, sli
     """At every ``slide``-th row n of a key, aggregate rows ``max(1, n - size + 1) .. n``.
 
     Each row is sent to the (at most ``ceil(size / slide)``) results whose frame
-    holds it, so every result is a small hash group. Adds ``at_row``.
+    holds it, so every result is a small hash group. Adds ``at_row``. On a stream,
+    each key keeps its last ``size`` rows in state.
     """
+    if df.isStreaming:
+        from tidepool.streaming.steps import count_slide_step
+
+        return _fold(df, keys, order, count_slide_step(keys, size, slide, aggs), "at_row", aggs)
     numbered = number(df, keys, order, chunk_rows)
     rn = F.col(RN)
     first_end = F.ceil(rn / F.lit(slide)) * F.lit(slide)

@@ -26,6 +26,12 @@ def count_reached_ttl(df: DataFrame, keys: list[str], order: list[str], clock: s
                       name: str = "count", chunk_rows: int | None = None) -> DataFrame:
     """Like ``count_reached``, but the count restarts at 1 on a row whose ``clock`` is at
     least ``ttl`` after the previous row's (state expiry)."""
+    if df.isStreaming:
+        from tidepool.operators.custom import keyed_fold
+        from tidepool.streaming.steps import count_ttl_step
+
+        schema = ", ".join([f"`{c}` {t}" for c, t in df.dtypes] + [f"`{name}` bigint"])
+        return keyed_fold(df, keys, order, lambda: None, count_ttl_step(df.columns, clock, n, ttl, name), schema)
     chunk_rows = chunk_rows or scan.chunk_rows_for(df)
     numbered = scan.materialize(scan.row_numbers(df, keys, order, "_rn", chunk_rows))
     prev = scan.shift(numbered, keys, "_rn", [clock], 1, prefix="_prev_")
@@ -40,6 +46,14 @@ def path_chunks(df: DataFrame, keys: list[str], order: list[str], step: str, n:
                 chunk_rows: int | None = None) -> DataFrame:
     """Each key's rows cut into consecutive groups of ``n``; an unfinished group gives nothing.
     One row per group: ``path_no``, ``steps`` (the ``step`` values in order), ``last_<label>``."""
+    if df.isStreaming:
+        from tidepool.operators.custom import keyed_fold
+        from tidepool.streaming.steps import path_step
+
+        types = dict(df.dtypes)
+        schema = ", ".join([f"`{k}` {types[k]}" for k in keys]
+                           + ["path_no bigint", f"steps array<{types[step]}>", f"`last_{label}` {types[label]}"])
+        return keyed_fold(df, keys, order, lambda: None, path_step(keys, step, n, label), schema)
     numbered = scan.row_numbers(df, keys, order, "_rn", chunk_rows)
     grouped = numbered.groupBy(*keys, F.floor((F.col("_rn") - 1) / F.lit(n)).alias("_g")).agg(
         F.count(F.lit(1)).alias("_size"),

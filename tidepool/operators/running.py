@@ -107,8 +107,16 @@ def running_sum_ttl(df: DataFrame, keys: list[str], order: list[str], clock_us:
 
     Rows are numbered, joined to their predecessor by number, and segment starts
     are carried forward by a running maximum; the per-segment total is again a
-    chunked scan, so neither a hot key nor a long segment lands in one task.
+    chunked scan, so neither a hot key nor a long segment lands in one task. On a
+    stream each key keeps its total, last clock and segment start in state.
     """
+    if df.isStreaming:
+        from tidepool.operators.custom import keyed_fold
+        from tidepool.streaming.steps import total_ttl_step
+
+        staged = df.withColumn("_clock", clock_us)
+        schema = ", ".join([f"`{c}` {t}" for c, t in df.dtypes] + ["running_total double", "segment_start_us bigint"])
+        return keyed_fold(staged, keys, order, lambda: None, total_ttl_step(df.columns, "_clock", value, ttl_us), schema)
     chunk_rows = chunk_rows or scan.chunk_rows_for(df)
     numbered = scan.materialize(scan.running(
         df.withColumn("_clock", clock_us), keys, order, {"_rn": Agg("count", F.lit(1))}, chunk_rows

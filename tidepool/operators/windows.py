@@ -157,8 +157,13 @@ def session_islands(
     predecessor by number, a gap greater than ``gap_ms`` opens a session (``ts_ms``
     and ``gap_ms`` share ``unit``, ms or us), and the
     session id is the running maximum of opening row numbers. Sessions are then
-    plain hash aggregates, which pre-aggregate before the shuffle.
+    plain hash aggregates, which pre-aggregate before the shuffle. On a stream this is
+    Spark's ``session_window`` on the same column (which needs a watermark).
     """
+    if df.isStreaming:
+        to_ts = F.timestamp_micros if unit == "us" else F.timestamp_millis
+        gap = f"{gap_ms} microseconds" if unit == "us" else f"{gap_ms} milliseconds"
+        return session(df, keys, to_ts(F.col(ts_ms)), gap, aggs)
     chunk_rows = chunk_rows or scan.chunk_rows_for(df)
     numbered = scan.materialize(scan.row_numbers(df, keys, [ts_ms, tie], "_rn", chunk_rows))
     with_prev = scan.shift(numbered, keys, "_rn", [ts_ms], 1, prefix="_prev_")
