@@ -89,13 +89,6 @@ def default_chunk_rows(spark, total: int) -> int:
     return max(_MIN_CHUNK_ROWS, math.ceil(total / max(1, 4 * partitions)))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, names: list[str]) -> Column:
-    cond = F.lit(True)
-    for n in names:
-        cond = cond & left[n].eqNullSafe(right[n])
-    return cond
-
-
 def with_chunks(
     df: DataFrame,
     keys: list[str],

@@ -8,7 +8,6 @@ the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,7 +71,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else (
-        f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    )
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -15,9 +15,10 @@ def _reader(spark: SparkSession, stream: bool):
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False, column: str = "line") -> DataFrame:
-    """One row per text line; line breaks (\\n, \\r\\n) end lines and are removed."""
-    df = _reader(spark, stream).schema(f"{column} STRING").text(path)
-    return df
+    """One row per text line: lines end at ``\\n``; a carriage return before it is removed,
+    and any other character (a lone ``\\r`` included) is kept."""
+    df = _reader(spark, stream).schema(f"{column} STRING").option("lineSep", "\n").text(path)
+    return df.select(F.regexp_replace(F.col(column), "\r$", "").alias(column))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, stream: bool = False, **options) -> DataFrame:
