@@ -309,9 +309,8 @@ def _running_stream(df: DataFrame, keys: list[str], order: list[str | Column], a
     out_types = {}
     for name, a in aggs.items():
         t = types[f"_in_{name}"]
-        out_types[name] = T.LongType() if a.kind == "count" else (T.DoubleType() if a.kind == "sum" and isinstance(t, T.IntegralType) is False and not isinstance(t, T.DecimalType) else t)
-        if a.kind == "sum" and isinstance(t, T.IntegralType):
-            out_types[name] = T.LongType()
+        widen = a.kind == "count" or (a.kind == "sum" and isinstance(t, T.IntegralType))
+        out_types[name] = T.LongType() if widen else t
     schema = T.StructType(
         [T.StructField(c, types[c]) for c in df.columns]
         + [T.StructField(name, out_types[name]) for name in aggs]
