@@ -260,3 +260,33 @@ def test_arrival_order_operators_on_stream(spark, data_root):
         got = _collect_stream(case(stream), f"case{i}")
         want = [tuple(r) for r in case(batch).collect()]
         assert norm(got) == norm(want), f"case {i}"
+
+
+def test_window_top_list_and_early_results_on_stream(spark, data_root):
+    from tidepool.functions.time import ms_to_ts
+    from tidepool.operators.lateness import window_early_results
+    from tidepool.operators.ranking import window_top_list
+    from tidepool.operators.transforms import with_event_time
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 3)
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet")
+    stream = stream_table(spark, inbox, "txn_events", max_files=1)
+
+    early = lambda d: window_early_results(d, ["location"], ms_to_ts("event_time"), ["arrival_time", "offset"],
+                                           "1 minute", 3, "amount")
+    got = sorted(((r[0] or ""), r[1], r[3], round(r[4] or 0, 6)) for r in _collect_stream(early(stream), "early"))
+    want = sorted(((r[0] or ""), r[1], r[3], round(r[4] or 0, 6)) for r in early(batch).collect())
+    assert got == want
+
+    timed = with_event_time(stream, "event_time", "365 days", ms=True)
+    top = lambda d, ts: window_top_list(d, ["user_id"], ts, "1 hour", "amount", ["arrival_time", "offset"], ["tx_id"], 3)
+    ckpt = tempfile.mkdtemp(prefix="toplist-ckpt-")
+    rows = []
+    run_available(top(timed, "event_ts").writeStream.outputMode("update").option("checkpointLocation", ckpt)
+                  .foreachBatch(lambda b, _i: rows.extend(tuple(r) for r in b.collect())), 300)
+    latest = {}
+    for r in rows:
+        latest[(r[0], r[1])] = (r[3], r[4])
+    want = {(r[0], r[1]): (r[3], r[4]) for r in top(batch, ms_to_ts("event_time")).collect()}
+    assert latest == want

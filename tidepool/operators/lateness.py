@@ -132,9 +132,12 @@ def window_early_results(df: DataFrame, keys: list[str], ts: Column, order: list
     """Early results of each key's tumbling window: once it holds ``min_rows`` rows (arrival
     order), its running state after every further row; nothing purged or dropped.
 
-    Each window bounds its group, so the per-window running aggregate stays small.
+    Each window bounds its group, so the per-window running aggregate stays small. On
+    a stream each key and window keeps its count and total in state.
     """
     framed = df.select("*", F.window(ts, size).alias("_w"))
+    if df.isStreaming:
+        return _early_results_stream(framed, keys, order, min_rows, value)
     w = Window.partitionBy(*keys, "_w").orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = framed.select(
@@ -142,3 +145,27 @@ def window_early_results(df: DataFrame, keys: list[str], ts: Column, order: list
         F.row_number().over(w).cast("long").alias("rows"), F.sum(value).over(run).alias("total_amount"),
     )
     return numbered.where(F.col("rows") >= F.lit(min_rows))
+
+
+def _early_results_stream(framed: DataFrame, keys: list[str], order: list[str], min_rows: int, value: str) -> DataFrame:
+    from tidepool.operators.custom import keyed_fold
+
+    staged = framed.select(
+        *keys, *order, value, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
+    )
+    types = dict(staged.dtypes)
+
+    def step(state, row):
+        rows, total = state or (0, None)
+        rows += 1
+        if row[value] is not None:
+            total = row[value] if total is None else total + row[value]
+        out = []
+        if rows >= min_rows:
+            out.append({**{k: row[k] for k in keys}, "window_start": row["window_start"],
+                        "window_end": row["window_end"], "rows": rows, "total_amount": total})
+        return (rows, total), out
+
+    schema = ", ".join([f"`{k}` {types[k]}" for k in keys]
+                       + ["window_start timestamp", "window_end timestamp", "rows bigint", f"total_amount {types[value]}"])
+    return keyed_fold(staged, keys + ["window_start", "window_end"], order, lambda: None, step, schema)

@@ -43,3 +43,34 @@ def top_n_upserts(stream: DataFrame, keys: list[str], value: str, tie: str, n: i
     )
     needed = list(dict.fromkeys(keys + arrival + [value, tie] + carry))
     return keyed_fold(stream.select(*needed), keys, arrival, lambda: [], step, schema)
+
+
+def _field(name: str):
+    return lambda s: s[name]
+
+
+def window_top_list(df: DataFrame, keys: list[str], ts: Column, size: str, value: str, tie: list[str],
+                    carry: list[str], n: int) -> DataFrame:
+    """Per key and tumbling window, the first ``n`` rows by ``value`` descending (ties by
+    ``tie`` ascending) as ordered lists ``top_<col>`` of ``value`` and ``carry``.
+
+    On a table the group limit runs before the shuffle; on a stream (append mode after
+    a watermark) each window aggregates the sorted candidates and keeps the first n.
+    """
+    cols = list(dict.fromkeys([value] + carry))
+    if not df.isStreaming:
+        framed = df.select("*", F.window(ts, size).alias("_w"))
+        ranked = rank_within(framed.where(F.col(value).isNotNull()), keys + ["_w"],
+                             [F.col(value).desc(), *[F.col(t).asc() for t in tie]], n)
+        grouped = ranked.groupBy(*keys, "_w").agg(
+            F.sort_array(F.collect_list(F.struct("rank", *[F.col(c) for c in cols]))).alias("_top")
+        )
+    else:
+        entry = F.struct((-F.col(value)).alias("_neg"), *[F.col(t) for t in tie], *[F.col(c) for c in cols])
+        grouped = df.where(F.col(value).isNotNull()).groupBy(*keys, F.window(ts, size).alias("_w")).agg(
+            F.slice(F.sort_array(F.collect_list(entry)), 1, n).alias("_top")
+        )
+    return grouped.select(
+        *keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        *[F.transform("_top", _field(c)).alias(f"top_{c}") for c in cols],
+    )

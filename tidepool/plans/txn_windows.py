@@ -97,24 +97,13 @@ WHERE rank <= 3
 
 def window_top_amount_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and hourly window, the three largest transactions as ordered lists."""
-    txns = W.assign_windows(
-        table(spark, base_dir, "txn_events").where(F.col("amount").isNotNull()), ms_to_ts("event_time"), "1 hour"
-    )
-    ranked = W.rank_within(
-        txns,
-        ["user_id", "window_start"],
-        [F.col("amount").desc(), F.col("arrival_time").asc(), F.col("offset").asc()],
-        3,
-    )
-    lists = ranked.groupBy("user_id", "window_start", "window_end").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "tx_id", "amount"))).alias("_top")
-    )
-    return lists.select(
-        "user_id",
-        "window_start",
-        "window_end",
-        F.transform("_top", lambda s: s["tx_id"]).alias("top_tx_ids"),
-        F.transform("_top", lambda s: s["amount"]).alias("top_amounts"),
+    from tidepool.operators.ranking import window_top_list
+
+    txns = table(spark, base_dir, "txn_events").select("user_id", "event_time", "arrival_time", "offset", "tx_id", "amount")
+    out = window_top_list(txns, ["user_id"], ms_to_ts("event_time"), "1 hour", "amount", ["arrival_time", "offset"],
+                          ["tx_id"], 3)
+    return out.select("user_id", "window_start", "window_end", "top_tx_id", "top_amount").withColumnsRenamed(
+        {"top_tx_id": "top_tx_ids", "top_amount": "top_amounts"}
     )
 
 
