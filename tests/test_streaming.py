@@ -290,3 +290,24 @@ def test_window_top_list_and_early_results_on_stream(spark, data_root):
         latest[(r[0], r[1])] = (r[3], r[4])
     want = {(r[0], r[1]): (r[3], r[4]) for r in top(batch, ms_to_ts("event_time")).collect()}
     assert latest == want
+
+
+def test_cumulate_on_stream(spark, data_root):
+    from tidepool.operators import windows as W
+    from tidepool.operators.streams import latest_per_key
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 3)
+    aggs = {"txn_count": ("rows", None), "total_amount": ("sum", "amount")}
+    stream = stream_table(spark, inbox, "txn_events", max_files=1)
+    rows = _collect_stream(W.cumulate(stream, ["location"], "event_time", 3_600_000, 86_400_000, aggs), "cum")
+    log = spark.createDataFrame([r + (i,) for i, r in enumerate(rows)],
+                                "location STRING, window_start TIMESTAMP, window_end TIMESTAMP, txn_count BIGINT, "
+                                "total_amount DOUBLE, seq BIGINT")
+    got = latest_per_key(log, ["location", "window_start", "window_end"], ["seq"], ["txn_count", "total_amount"])
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet")
+    want = W.cumulate(batch, ["location"], "event_time", 3_600_000, 86_400_000, aggs)
+
+    def norm(df):
+        return sorted(((r[0] or ""), r[1], r[2], r[3], round(r[4] or 0, 4)) for r in df.collect())
+    assert norm(got) == norm(want)

@@ -102,10 +102,14 @@ def cumulate(
     as ``[start, start + k * step_ms)`` for k = 1 .. size/step.
 
     Rows are first pre-aggregated per key and step, so the expansion to the
-    growing windows happens on that small table, not on the rows.
+    growing windows happens on that small table, not on the rows. On a stream each key
+    and outer window keeps its per-step partials in state and re-emits its growing
+    windows after every micro-batch (the last row per window is current).
     """
     if size_ms % step_ms:
         raise ValueError("size must be a multiple of step")
+    if df.isStreaming:
+        return _cumulate_stream(df, keys, ts_ms, step_ms, size_ms, aggs)
     t = _c(ts_ms)
     start = t - F.pmod(t, F.lit(size_ms))
     steps = df.groupBy(
@@ -252,3 +256,54 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], n: int, n
     """
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(n))
+
+
+def _cumulate_stream(df: DataFrame, keys: list[str], ts_ms, step_ms: int, size_ms: int, aggs: Aggs) -> DataFrame:
+    from tidepool.streaming.stateful import keyed_fold_stream
+
+    t = _c(ts_ms)
+    staged = df.select(
+        *keys, (t - F.pmod(t, F.lit(size_ms))).alias("cum_start"),
+        F.floor(F.pmod(t, F.lit(size_ms)) / F.lit(step_ms)).cast("int").alias("cum_step"),
+        *[(_c(e) if e is not None else F.lit(1)).alias(f"in_{n}") for n, (_k, e) in aggs.items()],
+    )
+    types = dict(staged.dtypes)
+    n_steps = size_ms // step_ms
+
+    def combine(kind, a, b):
+        if a is None:
+            return b
+        if b is None:
+            return a
+        return a + b if kind in ("rows", "count", "sum") else (min(a, b) if kind == "min" else max(a, b))
+
+    def step(state, row):
+        if state is None:
+            state = {"key": {k: row[k] for k in keys}, "start": row["cum_start"], "steps": {}}
+        part = state["steps"].setdefault(row["cum_step"], {n: None for n in aggs})
+        for name, (kind, _e) in aggs.items():
+            v = row[f"in_{name}"]
+            v = 1 if kind == "rows" else ((1 if v is not None else 0) if kind == "count" else v)
+            part[name] = combine(kind, part[name], v)
+        return state, []
+
+    def emit(state):
+        out, acc = [], {n: None for n in aggs}
+        first = min(state["steps"])
+        for k in range(first + 1, n_steps + 1):
+            for name, (kind, _e) in aggs.items():
+                acc[name] = combine(kind, acc[name], state["steps"].get(k - 1, {}).get(name))
+            out.append({**state["key"], "window_start": state["start"], "window_end": state["start"] + k * step_ms,
+                        **{n: (v if v is not None or aggs[n][0] not in ("rows", "count") else 0) for n, v in acc.items()}})
+        return out
+
+    def out_type(kind, name):
+        return "bigint" if kind in ("rows", "count") else types[f"in_{name}"]
+
+    schema = ", ".join([f"`{k}` {types[k]}" for k in keys] + ["window_start bigint", "window_end bigint"]
+                       + [f"`{n}` {out_type(kind, n)}" for n, (kind, _e) in aggs.items()])
+    folded = keyed_fold_stream(staged, keys + ["cum_start"], [], lambda: None, step, schema, at_batch_end=emit)
+    return folded.select(
+        *keys, F.timestamp_millis("window_start").alias("window_start"),
+        F.timestamp_millis("window_end").alias("window_end"), *aggs.keys(),
+    )
