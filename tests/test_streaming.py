@@ -311,3 +311,29 @@ def test_cumulate_on_stream(spark, data_root):
     def norm(df):
         return sorted(((r[0] or ""), r[1], r[2], r[3], round(r[4] or 0, 4)) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_exact_window_revisions_on_stream(spark, data_root):
+    """Revisions and expired rows from a stream in three micro-batches equal the exact
+    per-row audit of the whole log."""
+    from tidepool.operators import lateness as L
+    from tidepool.streaming.lateness import read_revisions, window_revisions_stream
+
+    for ds in ["sf0.01", "odd"]:
+        src = os.path.join(data_root, ds)
+        inbox = _split(spark, src, "txn_events", "arrival_time, \"offset\"", 3)
+        path, ckpt = tempfile.mkdtemp(prefix="revisions-"), tempfile.mkdtemp(prefix="revisions-ckpt-")
+        stream = stream_table(spark, inbox, "txn_events", max_files=1)
+        order = ["arrival_time", "offset"]
+        run_available(window_revisions_stream(stream, path, ckpt, "user_id", "event_time", order, 10_000, 2000,
+                                              5000, "amount"), 600)
+        got = read_revisions(spark, path, "user_id").drop("batch_id")
+        batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet")
+        want = L.window_revisions(batch, ["user_id"], "event_time", order, 10_000, 2000, 5000, "amount")
+
+        def norm(df):
+            return sorted(((r[0] or ""), r[1], r[3], r[4], round(r[5] or 0, 4)) for r in df.collect())
+        assert norm(got) == norm(want), ds
+        expired = spark.read.parquet(f"{path}/expired").select("offset").collect()
+        want_expired = L.late_rows(batch, "event_time", order, 10_000, 2000, 5000).select("offset").collect()
+        assert sorted(r[0] for r in expired) == sorted(r[0] for r in want_expired), ds
