@@ -337,3 +337,24 @@ def test_exact_window_revisions_on_stream(spark, data_root):
         expired = spark.read.parquet(f"{path}/expired").select("offset").collect()
         want_expired = L.late_rows(batch, "event_time", order, 10_000, 2000, 5000).select("offset").collect()
         assert sorted(r[0] for r in expired) == sorted(r[0] for r in want_expired), ds
+
+
+def test_range_mean_on_stream(spark, data_root):
+    from tidepool.operators.scan import range_frame, range_mean_stream
+    from tidepool.operators.transforms import with_event_time
+
+    src = os.path.join(data_root, "sf0.01")
+    inbox = _split(spark, src, "txn_events", "event_time, \"offset\"", 3)
+    cols = ["offset", "user_id", "amount", "event_time"]
+    stream = with_event_time(stream_table(spark, inbox, "txn_events", max_files=1).select(*cols), "event_time",
+                             "1 second", ms=True, name="event_ts")
+    got = {r[0]: r[-1] for r in _collect_stream(range_mean_stream(stream, ["user_id"], "event_time", "offset", 10_000,
+                                                                  "amount", "moving_avg"), "range")}
+    batch = spark.read.schema(SCHEMAS["txn_events"]).parquet(f"{src}/txn_events.parquet").select(*cols)
+    top = batch.agg(F.max("event_time")).first()[0]
+    want = {r.offset: r.moving_avg for r in range_frame(batch, ["user_id"], "event_time", 10_000,
+                                                        {"moving_avg": F.avg("amount")}).where(
+        F.col("event_time") <= top - 1001).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-6

@@ -167,6 +167,8 @@ def range_frame(
     like). Hot keys are cut into ranges; each range also receives the rows of the
     ``reach`` before it, so every frame is computed within one chunk.
     """
+    if df.isStreaming:
+        raise ValueError("use range_mean_stream for streams")
     chunked, _, _ = with_chunks(df, keys, [order_num], chunk_rows, reach=reach)
     w = (
         Window.partitionBy(*[F.col(k) for k in keys], F.col(CHUNK))
@@ -177,6 +179,34 @@ def range_frame(
     return framed.where(~F.col("_halo")).select(*df.columns, *aggs.keys())
 
 
+def range_mean_stream(stream: DataFrame, keys: list[str], order_num: str, tie: str, reach: int, value: str,
+                      name: str) -> DataFrame:
+    """The stream form of a mean over ``[v - reach, v]`` per key (``order_num`` in epoch ms,
+    with a watermark on its event time): each key keeps the rows of the last ``reach``
+    in state and emits a row's mean once the watermark has passed its time, so rows
+    with equal time see each other."""
+    from collections import deque
+
+    from tidepool.streaming.stateful import event_time_fold_stream
+
+    cols = [c for c in stream.columns if not c.startswith("_")]
+
+    def step(window, group):
+        window = window if window is not None else deque()
+        t = group[0][order_num]
+        window.extend((t, r[value]) for r in group)
+        while window and window[0][0] < t - reach:
+            window.popleft()
+        vals = [v for _t, v in window if v is not None]
+        mean = sum(vals) / len(vals) if vals else None
+        return window, [{**{c: r[c] for c in cols}, name: mean} for r in group]
+
+    types = dict(stream.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in cols] + [f"`{name}` double"])
+    return event_time_fold_stream(stream, keys, order_num, [order_num, tie], lambda: None, step, schema,
+                                  group_ties=True)
+
+
 def _local(agg: Agg, w: Window) -> Column:
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if agg.exclusive else Window.currentRow)
     if agg.kind == "count":

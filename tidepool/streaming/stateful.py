@@ -144,7 +144,8 @@ class EventTimeFoldProcessor(StatefulProcessor):
     the rows released before them."""
 
     def __init__(self, ts: str, order: list[str], init: Callable[[], Any], step: Callable, fields: list[str],
-                 input_names: list[str]):
+                 input_names: list[str], group_ties: bool = False):
+        self.group_ties = group_ties
         self.ts, self.order, self.init_state, self.step = ts, order, init, step
         self.fields, self.input_names = fields, input_names
 
@@ -161,9 +162,21 @@ class EventTimeFoldProcessor(StatefulProcessor):
         due = [r for r in st["buffer"] if r[self.ts] <= watermark]
         st["buffer"] = [r for r in st["buffer"] if r[self.ts] > watermark]
         out: list[dict] = []
-        for row in sorted(due, key=lambda r: tuple(r[o] for o in self.order)):
-            st["fold"], emitted = self.step(st["fold"], row)
-            out.extend(emitted)
+        ordered = sorted(due, key=lambda r: tuple(r[o] for o in self.order))
+        if self.group_ties:
+            groups: list[list[dict]] = []
+            for row in ordered:
+                if groups and groups[-1][0][self.ts] == row[self.ts]:
+                    groups[-1].append(row)
+                else:
+                    groups.append([row])
+            for group in groups:
+                st["fold"], emitted = self.step(st["fold"], group)
+                out.extend(emitted)
+        else:
+            for row in ordered:
+                st["fold"], emitted = self.step(st["fold"], row)
+                out.extend(emitted)
         if st["timer"] is not None:
             self.handle.deleteTimer(st["timer"])
             st["timer"] = None
@@ -194,15 +207,17 @@ class EventTimeFoldProcessor(StatefulProcessor):
 
 
 def event_time_fold_stream(stream: DataFrame, keys: list[str], ts: str, order: list[str], init: Callable[[], Any],
-                           step: Callable, out_schema: str | T.StructType) -> DataFrame:
+                           step: Callable, out_schema: str | T.StructType, group_ties: bool = False) -> DataFrame:
     """Fold each key's rows in event-time order on a stream with a watermark.
 
     ``ts`` holds epoch milliseconds; the stream must carry a watermark on the
     matching timestamp column. Output rows are appended when the watermark passes
-    the rows that produce them.
+    the rows that produce them. With ``group_ties`` the step receives each list of
+    rows sharing one event time at once.
     """
     schema = T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema
     fields = [f.name for f in schema.fields]
     return stream.groupBy(*[F.col(k) for k in keys]).transformWithStateInPandas(
-        EventTimeFoldProcessor(ts, order, init, step, fields, stream.columns), schema, "append", "EventTime"
+        EventTimeFoldProcessor(ts, order, init, step, fields, stream.columns, group_ties), schema, "append",
+        "EventTime"
     )
