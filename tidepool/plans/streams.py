@@ -15,7 +15,6 @@ from tidepool.tables import SCHEMAS, stream_table
 from tidepool.plans.common import table
 
 # copies of a transaction arrive up to an hour apart; state is kept twice that long
-REDELIVERY_HORIZON = "2 hours"
 REDELIVERY_HORIZON_US = 2 * 3600 * 1_000_000
 
 
