@@ -16,6 +16,7 @@ from tidepool.tables import load
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One raw table of ``base_dir`` with its declared schema (the session is pinned to UTC)."""
     use_utc(spark)
     return load(spark, base_dir, name)
 

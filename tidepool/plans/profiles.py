@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.streams import apply_changelog, latest_per_key
 from tidepool.plans.common import table
+from tidepool.session import work_path
 
 PROFILE = ["user_id", "name", "balance", "age", "email"]
 
@@ -49,8 +50,9 @@ def profile_catalog_append(spark: SparkSession, base_dir: str) -> DataFrame:
     name = f"user_directory_{uuid.uuid4().hex[:12]}"
     directory = current_profiles(spark, base_dir).select("user_id", "name", "age")
     schema = "user_id STRING, name STRING, age INT"
+    location = work_path(spark, "user-directory")
     for _ in range(2):
-        append_table(spark, directory, "tidepool_profiles", name, schema)
+        append_table(spark, directory, "tidepool_profiles", name, schema, location=location)
     return spark.table(f"tidepool_profiles.{name}")
 
 

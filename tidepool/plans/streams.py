@@ -32,6 +32,7 @@ def resumable_totals_run(spark: SparkSession, base_dir: str, sink: str, checkpoi
 
 
 def read_user_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The current per-user totals in the upsert log at ``sink``."""
     return S.read_json_table(spark, read_upserts(spark, sink), "user_id STRING, total_amount DOUBLE, txn_count BIGINT")
 
 
