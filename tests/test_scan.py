@@ -117,3 +117,14 @@ def test_watermark_and_lateness_fixture(spark):
     assert first == [(0, 1), (1, 2), (2, 3)]
     expired = L.late_rows(df, "ts", ["seq"], 10_000, 2000, 5000, chunk_rows=2).collect()
     assert [r.seq for r in expired] == [6]
+
+
+def test_hot_key_holding_a_third_is_split_evenly(spark):
+    # one key holds a third of 30,000 rows; the rest spread over 2,000 keys
+    rows = [("hot" if i % 3 == 0 else f"k{i % 2000}", i) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT")
+    chunked, hot, chunk_rows = scan.with_chunks(df, ["k"], ["t"], chunk_rows=500)
+    assert [r.k for r in hot.collect()] == ["hot"]
+    sizes = [r["count"] for r in chunked.where(F.col("k") == "hot").groupBy("_chunk").count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 2 * chunk_rows
+    assert chunked.where(F.col("k") != "hot").agg(F.max("_chunk")).first()[0] == 0
