@@ -71,7 +71,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
             stack.append((tag, f"{stack[-1][1] if stack else ''}/{step}", poor or bool(stack and stack[-1][2])))
     rest = page[at:]
     if rest and not (stack and stack[-1][2]):
-        words.append(re.sub(r"<[^>]*\Z", "", rest))
+        words.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", rest))
     if words:
         yield (stack[-1][1] if stack else ""), "".join(words), linked
 

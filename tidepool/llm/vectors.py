@@ -24,7 +24,10 @@ from tidepool.llm.common import stored
 SAMPLE = 50_000
 TREES = 12
 LEAF = 256
-SEARCH = 9_000
+# Candidates that a query looks at, as a share of all points; one found in several trees counts
+# as often. Vectors without clusters, whose neighbours are hardly nearer than the rest, need this
+# many for a recall over 0.9.
+SEARCH = 0.85
 
 
 class Forest:
@@ -81,7 +84,7 @@ class Forest:
         return found
 
 
-def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search: int = SEARCH) -> DataFrame:
+def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search: float = SEARCH) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` largest inner products of each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` is a condition on ``vec_id``. Vectors that
@@ -109,37 +112,55 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
         for batch in batches:
             found = forest.value.leaves(np.stack(batch.column(1).to_pylist()).astype(np.float32))
             for t in range(trees):
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, t]), *batch.columns], ["leaf", "point", "v"])
+                leaf = found[:, t]
+                yield pa.RecordBatch.from_arrays([pa.array(leaf % groups), pa.array(leaf), *batch.columns], ["part", "leaf", "point", "v"])
 
-    placed = stored(points.mapInArrow(place, "leaf bigint, point bigint, v array<double>"), "leaves")
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = points.mapInArrow(place, "part bigint, leaf bigint, point bigint, v array<double>")
     sizes = np.zeros(trees << depth, dtype=np.int64)  # bounded with the sample
     for leaf, n in placed.groupBy("leaf").count().collect():
         sizes[leaf] = n
 
+    enough = int(search * count) + k + 1
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, v in enumerate(batch.column(1).to_pylist()):
-                to = forest.value.search(np.array(v, dtype=np.float32), sizes, search)
-                yield pa.RecordBatch.from_arrays([pa.array(to, pa.int64()), *[pa.array([batch.column(c)[i].as_py()] * len(to), batch.schema.types[c]) for c in (0, 1)]], ["leaf", "query", "q"])
+            rows = []
+            for point, v in zip(*[c.to_pylist() for c in batch.columns]):
+                to = np.array(forest.value.search(np.array(v, dtype=np.float32), sizes, enough))
+                rows += [(part, point, v, to[to % groups == part]) for part in np.unique(to % groups)]
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["part", "query", "q", "leaves"])
 
     asked = rows.where(queries).select("point", "vec_id")
-    wanted = points.join(asked.select("point").distinct(), "point", "left_semi")
-    routed = wanted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "point").mapInArrow(route, "leaf bigint, query bigint, q array<double>")
+    wanted = points.join(asked.select("point").distinct(), "point", "left_semi").repartition(groups, "point")
+    routed = wanted.mapInArrow(route, "part bigint, query bigint, q array<double>, leaves array<bigint>")
 
     def rank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asking) or not len(held):
-            return pd.DataFrame({"query": [], "point": [], "score": []}).astype({"query": "int64", "point": "int64"})
-        v, ids, out = np.stack(held["v"].to_list()), held["point"].to_numpy(), []
-        for at in range(0, len(asking), 256):
-            part = asking.iloc[at : at + 256]
-            scores = np.stack(part["q"].to_list()) @ v.T
-            # Equal scores at the edge all stay: the final ranking breaks ties by id.
-            edge = np.partition(scores, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
-            i, j = np.nonzero(scores >= edge[:, None])
-            out.append(pd.DataFrame({"query": part["query"].to_numpy()[i], "point": ids[j], "score": scores[i, j]}))
-        return pd.concat(out)
-
-    scored = routed.groupBy("leaf").cogroup(placed.groupBy("leaf")).applyInPandas(rank, "query bigint, point bigint, score double")
+        """The best points of this part's leaves for each query that reaches them."""
+        best: dict[int, dict[int, float]] = {}
+        if len(asking) and len(held):
+            q, names = np.stack(asking["q"].to_list()), asking["query"].to_numpy()
+            to = np.concatenate(asking["leaves"].to_list())
+            who = np.repeat(np.arange(len(q)), asking["leaves"].map(len))
+            order = np.argsort(to, kind="stable")
+            to, who = to[order], who[order]
+            for leaf, own in held.groupby("leaf"):
+                here = who[np.searchsorted(to, leaf) : np.searchsorted(to, leaf, side="right")]
+                if len(here):
+                    scores, ids = q[here] @ np.stack(own["v"].to_list()).T, own["point"].to_numpy()
+                    # Equal scores at the edge all stay: the final ranking breaks ties by id.
+                    edge = np.partition(scores, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
+                    for i, found in enumerate(scores >= edge[:, None]):
+                        kept = best.setdefault(int(names[here[i]]), {})
+                        kept.update(zip(ids[found].tolist(), scores[i, found].tolist()))
+                        if len(kept) > 20 * k:
+                            least = sorted(kept.values())[-k - 1]
+                            best[int(names[here[i]])] = {p: s for p, s in kept.items() if s >= least}
+        rows = [(n, p, s) for n, kept in best.items() for least in [sorted(kept.values())[-min(k + 1, len(kept))]] for p, s in kept.items() if s >= least]
+        return pd.DataFrame(rows, columns=["query", "point", "score"]).astype({"query": "int64", "point": "int64", "score": "float64"})
+
+    scored = routed.groupBy("part").cogroup(placed.groupBy("part")).applyInPandas(rank, "query bigint, point bigint, score double")
     best = scored.groupBy("query", "point").agg(F.max("score").alias("score")).join(members, "point")
     by_point = Window.partitionBy("query").orderBy(F.desc("score"), F.expr("ids[0]"))
     best = best.withColumn("n", F.row_number().over(by_point)).where(F.col("n") <= k + 1)
