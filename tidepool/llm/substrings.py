@@ -22,7 +22,7 @@ from tidepool.llm.common import stored
 from tidepool.llm.fingerprints import PrefixHashes, common_start
 
 SEED_BYTES = 16
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def leading_words(data: np.ndarray) -> np.ndarray:
@@ -169,7 +169,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``mark``, ``start``, ``end`` of runs of windows that an earlier document holds."""
     import zstandard
 
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["doc_id", "mark", "start", "end"]
 
     def run(table: pa.Table) -> pa.Table:

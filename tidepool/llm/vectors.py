@@ -27,7 +27,8 @@ LEAF = 256
 # Candidates that a query looks at, as a share of all points; one found in several trees counts
 # as often. Vectors without clusters, whose neighbours are hardly nearer than the rest, need this
 # many for a recall over 0.9.
-SEARCH = 0.85
+SEARCH = 1.0
+SEARCH_LEAST = 8_000
 
 
 class Forest:
@@ -121,7 +122,7 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
     for leaf, n in placed.groupBy("leaf").count().collect():
         sizes[leaf] = n
 
-    enough = int(search * count) + k + 1
+    enough = max(int(search * count), SEARCH_LEAST)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
