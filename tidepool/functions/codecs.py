@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -20,8 +20,14 @@ def _c(c: str | Column) -> Column:
 
 
 def parse_variant(text: str | Column) -> Column:
-    """JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """JSON text to a variant; null when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the first element of an array
+    with a fixed end: anything after the value makes the array invalid or longer.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"end"]')))
+    exact = F.try_variant_get(whole, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(exact, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def json_kind(v: Column, path: str = "$") -> Column:

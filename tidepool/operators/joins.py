@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tidepool.operators import scan
 from tidepool.operators.scan import Agg
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def window_join(
     left: DataFrame, right: DataFrame, keys: list[str], left_ts: Column, right_ts: Column, size: str
@@ -151,17 +149,13 @@ def match_rules(facts: DataFrame, rules: DataFrame, fact_time: str, breaks: Colu
                 rule_bucket_ms: int = 86_400_000) -> DataFrame:
     """Pair each fact with every rule version in force at ``fact_time`` that it breaks.
 
-    ``rules`` carries ``valid_from`` and ``valid_to`` (null = open). A small rule
-    table (checked by count) is broadcast and every fact is tested against it;
-    beyond the limit, rule versions are expanded over the time buckets they
-    cover and joined on the bucket instead.
+    ``rules`` carries ``valid_from`` and ``valid_to`` (null = open). Rule versions are
+    expanded over the time buckets they cover and joined on the bucket; Spark picks the
+    kind of join by their size.
     """
-    n_rules = rules.count()
     in_force = (F.col("valid_from") <= F.col(fact_time)) & (
         F.col("valid_to").isNull() | (F.col(fact_time) < F.col("valid_to"))
     )
-    if n_rules <= BROADCAST_ROW_LIMIT:
-        return facts.join(F.broadcast(rules), in_force & breaks, "inner")
     facts_b = facts.withColumn("_b", F.floor(F.col(fact_time) / F.lit(rule_bucket_ms)))
     bounds = facts_b.agg(F.max("_b")).first()[0]
     rules_b = rules.withColumn(

@@ -14,9 +14,6 @@ from tidepool.streaming import jobs as S
 from tidepool.tables import SCHEMAS, stream_table
 from tidepool.plans.common import table
 
-# copies of a transaction arrive up to an hour apart; state is kept twice that long
-REDELIVERY_HORIZON_US = 2 * 3600 * 1_000_000
-
 
 def resumable_totals_run(spark: SparkSession, base_dir: str, sink: str, checkpoint: str, max_files: int | None = None):
     """One run of the per-user totals stream: continues from ``checkpoint`` and appends the
@@ -25,7 +22,7 @@ def resumable_totals_run(spark: SparkSession, base_dir: str, sink: str, checkpoi
     txns = stream_table(spark, base_dir, "txn_events", max_files)
     return S.run(
         S.totals_into_upsert_log(
-            txns, "tx_id", "offset", "arrival_time", REDELIVERY_HORIZON_US, "user_id", "amount",
+            txns, "tx_id", "offset", "user_id", "amount",
             f"{sink}-clean", sink, checkpoint, SCHEMAS["txn_events"],
         )
     )
@@ -73,7 +70,7 @@ def deduplicate_transactions_stream(spark: SparkSession, base_dir: str) -> DataF
     use_utc(spark)
     path, checkpoint = work_path(spark, "clean-txns"), work_path(spark, "clean-txns-ckpt")
     txns = stream_table(spark, base_dir, "txn_events")
-    S.run(S.dedupe_into_table(txns, "tx_id", "offset", "arrival_time", REDELIVERY_HORIZON_US, path, checkpoint,
+    S.run(S.dedupe_into_table(txns, "tx_id", "offset", path, checkpoint,
                               SCHEMAS["txn_events"]))
     clean = spark.read.schema(f"{SCHEMAS['txn_events']}, batch_id BIGINT").parquet(path)
     return clean.drop("batch_id")

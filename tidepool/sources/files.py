@@ -18,20 +18,21 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False, column: str
     """One row per text line: lines end at ``\\n``; a carriage return before it is removed,
     and any other character (a lone ``\\r`` included) is kept."""
     df = _reader(spark, stream).schema(f"{column} STRING").option("lineSep", "\n").text(path)
-    return df.select(F.regexp_replace(F.col(column), "\r$", "").alias(column))
+    return df.select(F.regexp_replace(F.col(column), r"\r\z", "").alias(column))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, stream: bool = False, **options) -> DataFrame:
     """Headerless CSV with a declared schema; an empty unquoted field is null and a quoted
-    empty string stays an empty string; spaces are kept."""
+    empty string stays an empty string; spaces and quoted line breaks are kept. Files are not split, so
+    large tables should come as many files."""
     opts = {
         "header": "false",
         "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
+        "nullValue": "\u0001",
         "emptyValue": "",
-        "multiLine": "false",
+        "multiLine": "true",
     }
     opts.update(options)
     reader = _reader(spark, stream).schema(schema)

@@ -7,6 +7,7 @@ and restart neither loses nor repeats output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,46 +22,48 @@ def deduplicate_stream(stream: DataFrame, key: str, event_time: str, horizon: st
     return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
 
 
-def new_unique_rows(batch: DataFrame, batch_id: int, key: str, order: str, arrival: str, horizon_us: int,
-                    clean_path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first batch; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def new_unique_rows(batch: DataFrame, batch_id: int, key: str, order: str, clean_path: str, schema: str) -> DataFrame:
     """The rows of one micro-batch that are first deliveries.
 
     Within the batch the copy with the smallest ``order`` wins (a hash aggregate);
-    keys already written to ``clean_path`` by earlier batches within ``horizon_us``
-    of arrival time are removed by an anti-join against those recent rows only.
+    keys already written to ``clean_path`` by earlier batches are removed by an anti-join
+    that reads only the key column, however late the copy is.
     Rows of the same batch id (a replay) are ignored, so replays are idempotent.
     """
     from tidepool.operators.transforms import first_per_key
 
     spark = batch.sparkSession
     first = first_per_key(batch, key, order)
-    try:
-        written = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(clean_path)
-        written.schema  # the folder exists once a batch was written
-    except Exception:
-        return first
-    earliest = batch.agg(F.min(F.unix_micros(F.col(arrival)))).first()[0]
-    if earliest is None:
+    written = read_written(spark, f"{schema}, batch_id BIGINT", clean_path)
+    if written is None:
         return first
-    recent = written.where(
-        (F.col("batch_id") < F.lit(batch_id)) & (F.unix_micros(F.col(arrival)) >= F.lit(earliest - horizon_us))
-    ).select(key)
+    recent = written.where(F.col("batch_id") < F.lit(batch_id)).select(key)
     return first.join(recent, key, "left_anti")
 
 
-def dedupe_into_table(stream: DataFrame, key: str, order: str, arrival: str, horizon_us: int, path: str,
+def dedupe_into_table(stream: DataFrame, key: str, order: str, path: str,
                       checkpoint: str, schema: str):
     """Exact streaming deduplication into a Parquet table, one folder per micro-batch; a
     replayed batch rewrites its own folder, so a restart never writes a key twice."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_unique_rows(batch, batch_id, key, order, arrival, horizon_us, path, schema)
+        fresh = new_unique_rows(batch, batch_id, key, order, path, schema)
         fresh.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
-def totals_into_upsert_log(stream: DataFrame, key: str, order: str, arrival: str, horizon_us: int, group: str,
+def totals_into_upsert_log(stream: DataFrame, key: str, order: str, group: str,
                            value: str, clean_path: str, log_path: str, checkpoint: str, schema: str):
     """Per-``group`` running total and count of first deliveries, written after every
     micro-batch to an upsert log with the record key ``group`` (and the batch id), so a
@@ -79,18 +82,14 @@ def totals_into_upsert_log(stream: DataFrame, key: str, order: str, arrival: str
         return latest.select(body[group].alias(group), body["total_amount"].alias("_ps"), body["txn_count"].alias("_pn"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_unique_rows(batch, batch_id, key, order, arrival, horizon_us, clean_path, schema)
+        fresh = new_unique_rows(batch, batch_id, key, order, clean_path, schema)
         fresh.write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
         fresh = spark.read.schema(schema).parquet(f"{clean_path}/batch_id={batch_id}")
         inc = fresh.where(F.col(group).isNotNull()).groupBy(group).agg(
             F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n")
         )
-        try:
-            log = spark.read.schema("key STRING, value STRING, seq BIGINT, batch_id BIGINT").parquet(log_path)
-            log = log.where(F.col("batch_id") < F.lit(batch_id))
-            prev = previous_totals(log)
-        except Exception:
-            prev = None
+        log = read_written(spark, "key STRING, value STRING, seq BIGINT, batch_id BIGINT", log_path)
+        prev = None if log is None else previous_totals(log.where(F.col("batch_id") < F.lit(batch_id)))
         if prev is not None:
             inc = inc.join(prev, group, "left")
         else:
@@ -131,7 +130,7 @@ def upsert_log_stream(updates: DataFrame, keys: list[str], value_columns: list[s
     return updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
-def run(writer, timeout_s: float = 600):
+def run(writer, timeout_s: float | None = None):
     return run_available(writer, timeout_s)
 
 

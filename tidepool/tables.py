@@ -60,8 +60,8 @@ def load_stream(spark: SparkSession, path: str, name: str, max_files: int | None
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one table of ``base_dir`` (and any later files of the same name pattern) as a
-    stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    stream with its declared schema. A table may be one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}*.parquet")
