@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 
 LEAF_CHARS = 4096
 RUN_CHARS = 256
-CACHE_PIECES = 400_000
+CACHE_PIECES = 1_000_000
 # Unicode white space; Python's own split() also takes U+001C to U+001F, which are ordinary text here.
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -37,6 +38,7 @@ class TreeEncoder:
     """Encodes and decodes with one tokenizer file; ids are little-endian unsigned 32-bit."""
 
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS, run_chars: int = RUN_CHARS):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -70,8 +72,17 @@ class TreeEncoder:
         try:
             return b"".join([cache[p] for p in pieces])
         except KeyError:
+            self._learn({p for p in pieces if p not in cache})
             return b"".join([cache.get(p) or self._piece(p) for p in pieces])
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes short pieces that are not in the cache, all in one call."""
+        short = [p for p in pieces if p and len(p) <= self.run_chars]
+        if len(self.cache) + len(short) > CACHE_PIECES:
+            self.cache.clear()
+        for piece, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
+            self.cache[piece] = array("I", found.ids).tobytes()
+
     def _piece(self, run: str) -> bytes:
         if not run:
             return b""
