@@ -2,7 +2,8 @@
 
 A window is ``width`` bytes of a text. Each window goes to the bucket named by the smallest
 hash of the 16-byte strings in it, so equal windows meet, and neighbouring windows with the
-same smallest hash travel as one piece. In a bucket, pieces that are the same throughout
+same smallest hash travel as one piece. The hashes go first, alone: text travels only where
+another document has the same smallest hash. In a bucket, pieces that are the same throughout
 count once. The windows of the other pieces are suffix-sorted: first by their leading bytes,
 then by merges that compare two suffixes through prefix polynomial hashes and a binary search
 for their longest common extension. Neighbours that share a whole window are compared byte
@@ -23,6 +24,7 @@ from tidepool.llm.fingerprints import PrefixHashes, common_start
 
 SEED_BYTES = 16
 BLOCK_BYTES = 1 << 19
+SEEDS_HELD = 1 << 20
 
 
 def leading_words(data: np.ndarray) -> np.ndarray:
@@ -46,57 +48,128 @@ def smallest_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[: len(x) - (count - have)], x[count - have :]) if count > have else x
 
 
+def blocks(rows: Iterator[tuple], width: int) -> Iterator[list[tuple]]:
+    """Rows that end in a text, as lists of about BLOCK_BYTES; each row ends in its offset and bytes. Long texts are split."""
+    block, size = [], 0
+    for *columns, text in rows:
+        data = text.encode()
+        for at in range(0, max(0, len(data) - width + 1), BLOCK_BYTES):
+            block.append((*columns, at, data[at : at + BLOCK_BYTES + width - 1]))
+            size += len(block[-1][-1])
+            if size >= BLOCK_BYTES:
+                yield block
+                block, size = [], 0
+    if block:
+        yield block
+
+
+def seed_runs(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring windows with the same smallest hash in the concatenated texts.
+
+    For each run: the text's number, the first window, the end of its windows, and the hash.
+    """
+    ends = np.cumsum([len(t) for t in texts])
+    low = smallest_hashes(np.frombuffer(b"".join(texts), np.uint8), width)
+    valid = np.ones(len(low) + 1, dtype=bool)
+    valid[-1] = False
+    for e in ends[:-1]:
+        valid[e - width + 1 : e] = False
+    new = valid[:-1].copy()
+    new[1:] &= (low[1:] != low[:-1]) | ~valid[:-2]
+    starts = np.flatnonzero(new)
+    stops = np.flatnonzero(valid[:-1] & (np.r_[new[1:], True] | ~valid[1:])) + 1
+    return np.searchsorted(ends, starts, side="right"), starts, stops, low[starts]
+
+
+def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of the hashes by bucket, the bounds of each bucket in that order, and the buckets."""
+    place = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    cuts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    return order, np.r_[cuts, len(place)], place[cuts]
+
+
+def seed_keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+    """``doc_id`` and ``seeds``: the smallest hashes of its windows that another document has too.
+
+    Windows without such a hash occur in one document only, so their text need not travel.
+    """
+
+    def emit(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        owner, hashes = (np.concatenate(x) for x in zip(*held))
+        order, bounds, place = by_bucket(hashes, buckets)
+        owner, keys = owner[order], seed_keys(hashes)[order]
+        split = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(place), split(owner), split(keys)], ["bucket", "docs", "keys"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for block in blocks((row for b in batches for row in zip(*[c.to_pylist() for c in b.columns])), width):
+            part, _, _, hashes = seed_runs([b[-1] for b in block], width)
+            held.append((np.array([b[0] for b in block], dtype=np.int64)[part], hashes))
+            size += len(hashes)
+            if size >= SEEDS_HELD:
+                yield emit(held)
+                held, size = [], 0
+        if held:
+            yield emit(held)
+
+    def shared(table: pa.Table) -> pa.Table:
+        owner, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("keys", np.int32)))
+        order = np.argsort(keys, kind="stable")
+        owner, keys = owner[order], keys[order]
+        group = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        several = np.minimum.reduceat(owner, group) < np.maximum.reduceat(owner, group)
+        several = np.repeat(several, np.diff(np.r_[group, len(keys)]))
+        return pa.table({"doc_id": owner[several], "seed": keys[several]})
+
+    sent = docs.select("doc_id", "_text").mapInArrow(send, "bucket int, docs binary, keys binary")
+    found = sent.groupBy("bucket").applyInArrow(shared, "doc_id bigint, seed int")
+    return found.groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
+
+
 def to_buckets(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Rows of ``bucket`` and ``pieces``: the compressed pieces of one block of texts."""
+    """Rows of ``bucket`` and ``pieces``: the compressed pieces of one block of texts that hold a shared seed."""
     import zstandard
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
-        for batch in batches:
-            for doc, mark, text in zip(*[c.to_pylist() for c in batch.columns]):
-                data = text.encode()
-                for at in range(0, max(0, len(data) - width + 1), BLOCK_BYTES):
-                    yield doc, mark, at, data[at : at + BLOCK_BYTES + width - 1]
-
-    def emit(block: list) -> pa.RecordBatch:
-        doc, mark, base = (np.array([b[i] for b in block], dtype=np.int64) for i in range(3))
-        text = b"".join([b[3] for b in block])
-        ends = np.cumsum([len(b[3]) for b in block])
-        begins = np.concatenate([[0], ends[:-1]])
-        low = smallest_hashes(np.frombuffer(text, np.uint8), width)
-        valid = np.ones(len(low) + 1, dtype=bool)
-        valid[-1] = False
-        for e in ends[:-1]:
-            valid[e - width + 1 : e] = False
-        new = valid[:-1].copy()
-        new[1:] &= (low[1:] != low[:-1]) | ~valid[:-2]
-        starts = np.flatnonzero(new)
-        stops = np.flatnonzero(valid[:-1] & (np.r_[new[1:], True] | ~valid[1:])) + 1
-        part = np.searchsorted(ends, starts, side="right")
-        place = (low[starts] % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        starts, stops, part, place = starts[order], stops[order], part[order], place[order]
-        cuts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    def emit(block: list[tuple]) -> pa.RecordBatch:
+        doc, mark, base = (np.array([b[i] for b in block], dtype=np.int64) for i in (0, 1, 3))
+        texts = [b[-1] for b in block]
+        text, begins = b"".join(texts), np.cumsum([0, *map(len, texts[:-1])])
+        part, starts, stops, hashes = seed_runs(texts, width)
+        wanted = np.concatenate([np.uint64(i << 32) | b[2].view(np.uint32).astype(np.uint64) for i, b in enumerate(block)])
+        kept = np.isin((part.astype(np.uint64) << np.uint64(32)) | seed_keys(hashes), wanted)
+        part, starts, stops, hashes = part[kept], starts[kept], stops[kept], hashes[kept]
+        if not len(part):
+            return pa.RecordBatch.from_arrays([pa.array([], pa.int32()), pa.array([], pa.binary())], ["bucket", "pieces"])
+        order, bounds, place = by_bucket(hashes, buckets)
+        part, starts, stops, key = part[order], starts[order], stops[order], seed_keys(hashes)[order].astype(np.int64)
         packer, blobs = zstandard.ZstdCompressor(level=1), []
-        key = (low[starts] >> np.uint64(32)).astype(np.uint32)
-        for a, b in zip(cuts, np.r_[cuts[1:], len(place)]):
+        for a, b in zip(bounds[:-1], bounds[1:]):
             p = part[a:b]
-            texts = [text[s:e] for s, e in zip(starts[a:b].tolist(), (stops[a:b] + width - 1).tolist())]
-            arrays = (doc[p], mark[p], starts[a:b] - begins[p] + base[p], stops[a:b] - starts[a:b], key[a:b].astype(np.int64))
-            blobs.append(packer.compress(np.array([b - a], np.int64).tobytes() + b"".join([x.tobytes() for x in arrays]) + b"".join(texts)))
-        return pa.RecordBatch.from_arrays([pa.array(place[cuts].astype(np.int32)), pa.array(blobs, pa.binary())], ["bucket", "pieces"])
+            pieces = [text[s:e] for s, e in zip(starts[a:b].tolist(), (stops[a:b] + width - 1).tolist())]
+            arrays = (doc[p], mark[p], starts[a:b] - begins[p] + base[p], stops[a:b] - starts[a:b], key[a:b])
+            blobs.append(packer.compress(np.array([b - a], np.int64).tobytes() + b"".join([x.tobytes() for x in arrays]) + b"".join(pieces)))
+        return pa.RecordBatch.from_arrays([pa.array(place), pa.array(blobs, pa.binary())], ["bucket", "pieces"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            doc, mark, seeds, text = batch.columns
+            ends, values = seeds.offsets.to_numpy(), seeds.values.to_numpy()
+            for i, (d, m, t) in enumerate(zip(doc.to_pylist(), mark.to_pylist(), text.to_pylist())):
+                yield d, m, values[ends[i] : ends[i + 1]], t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
-        for part in parts(batches):
-            block.append(part)
-            size += len(part[3])
-            if size >= BLOCK_BYTES:
-                yield emit(block)
-                block, size = [], 0
-        if block:
+        for block in blocks(rows(batches), width):
             yield emit(block)
 
-    return docs.mapInArrow(run, "bucket int, pieces binary")
+    found = docs.join(shared_seeds(docs, width, buckets), "doc_id").select("doc_id", "_mark", "seeds", "_text")
+    return found.mapInArrow(run, "bucket int, pieces binary")
 
 
 def suffix_sort(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
