@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import stored
-from tidepool.llm.fingerprints import PrefixHashes, common_start
+from tidepool.llm.fingerprints import common_start
 
 SEED_BYTES = 16
 BLOCK_BYTES = 1 << 19
@@ -172,54 +172,86 @@ def to_buckets(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     return found.mapInArrow(run, "bucket int, pieces binary")
 
 
+class ByteHashes:
+    """Prefix polynomial hashes modulo 2 ** 64 of random codes for the bytes."""
+
+    def __init__(self, data: np.ndarray):
+        codes = np.random.default_rng(0).integers(1, 1 << 63, 256, dtype=np.uint64)
+        self.power = np.cumprod(np.full(len(data) + 1, 0x9E3779B97F4A7C15, dtype=np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[data] * self.power[:-1])])
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.power[len(self.power) - 1 - start]
+
+
 def suffix_sort(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes at ``starts`` by their first ``width`` bytes, and whether each equals the one before it."""
+    """Order of the suffixes at ``starts`` by their first ``width`` bytes, and whether each equals the one before it.
+
+    Suffixes that meet an equal one in a merge leave the sort and follow it from then on, so many
+    copies of few texts cost little more than the texts.
+    """
     padded = np.concatenate([text, np.zeros(16, np.uint8)])
     words = leading_words(padded)
     head, tail = words[starts], words[starts + 8]
     order = np.lexsort((tail, head))
     head, tail = head[order], tail[order]
-    fresh = np.r_[True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])]
-    group = np.flatnonzero(fresh)
-    size = np.diff(np.r_[group, len(order)])
+    first = np.flatnonzero(np.r_[True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])])
+    size = np.diff(np.r_[first, len(order)])
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
     tied = np.repeat(size > 1, size)
-    group, size = np.repeat(group, size)[tied], np.repeat(size, size)[tied]
-    at = np.flatnonzero(tied)
-    same = np.zeros(len(order), dtype=bool)
-    if not len(at):
-        return order, same
-    hashes = PrefixHashes(text)
-    most = lambda n: np.full(n, width, dtype=np.int64)
+    item, group = order[tied], np.repeat(first, size)[tied]
+    run = np.flatnonzero(tied) - group
+    leader = np.arange(len(order))
+    hashes = ByteHashes(text)
 
     def precedes(a: np.ndarray, b: np.ndarray, or_same: np.ndarray) -> np.ndarray:
         a, b = starts[a], starts[b]
-        shared = common_start(hashes, a, hashes, b, most(len(a)))
-        return np.where(shared >= width, or_same, padded[a + np.minimum(shared, width - 1)] < padded[b + np.minimum(shared, width - 1)])
-
-    run = 1
-    while run < size.max():
-        live = size > run
-        k, first, last = at[live], group[live], (group + size)[live]
-        own = (k - first) // run
-        other = np.minimum(first + (own ^ 1) * run, last)
-        low, high = other.copy(), np.minimum(other + run, last)
-        while (open_ := low < high).any():
-            mid = (low[open_] + high[open_]) // 2
-            before = precedes(order[mid], order[k[open_]], (own[open_] & 1) == 1)
-            low[open_] = np.where(before, mid + 1, low[open_])
-            high[open_] = np.where(before, high[open_], mid)
-        to = first + (own // 2) * 2 * run + (k - first - own * run) + (low - other)
-        merged = order.copy()
-        merged[to] = order[k]
-        order, run = merged, run * 2
-    follow = at[at != group]
-    a, b = starts[order[follow - 1]], starts[order[follow]]
-    equal = common_start(hashes, a, hashes, b, most(len(a))) >= width
-    follow, a, b = follow[equal], a[equal], b[equal]
-    for i in range(0, len(a), 100_000):  # hashes can collide, bytes cannot
+        out = or_same.copy()
+        differ = np.flatnonzero(hashes.spans(a, a + width) != hashes.spans(b, b + width))
+        a, b = a[differ], b[differ]
+        shared = common_start(hashes, a, hashes, b, np.full(len(a), width - 1, dtype=np.int64))
+        out[differ] = text[a + shared] < text[b + shared]
+        return out
+
+    while len(item):
+        edge = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (run[1:] != run[:-1])])
+        length = np.diff(np.r_[edge, len(item)])
+        left = np.flatnonzero((group[edge[1:]] == group[edge[:-1]]) & (run[edge[:-1]] % 2 == 0))
+        if not len(left):
+            break
+        other, count = edge.copy(), np.zeros_like(length)
+        other[left], count[left] = edge[left + 1], length[left + 1]
+        other[left + 1], count[left + 1] = edge[left], length[left]
+        own = np.repeat(np.arange(len(edge)), length)
+        low, high = other[own], (other + count)[own]
+        while len(k := np.flatnonzero(low < high)):
+            mid = (low[k] + high[k]) // 2
+            before = precedes(item[mid], item[k], run[k] % 2 == 1)
+            low[k], high[k] = np.where(before, mid + 1, low[k]), np.where(before, high[k], mid)
+        to = np.minimum(edge, other)[own] + np.arange(len(item)) - edge[own] + low - other[own]
+        merged, came = np.empty_like(item), np.empty_like(run)
+        merged[to], came[to] = item, run
+        item, run = merged, came // 2
+        met = np.flatnonzero((group[1:] == group[:-1]) & (run[1:] == run[:-1]) & (came[1:] != came[:-1])) + 1
+        a, b = starts[item[met - 1]], starts[item[met]]
+        equal = hashes.spans(a, a + width) == hashes.spans(b, b + width)
+        met, a, b = met[equal], a[equal], b[equal]
         window = np.arange(width)
-        same[follow[i : i + 100_000]] = (text[a[i : i + 100_000, None] + window] == text[b[i : i + 100_000, None] + window]).all(axis=1)
-    return order, same
+        for i in range(0, len(met), 100_000):  # hashes can collide, bytes cannot
+            part = slice(i, i + 100_000)
+            equal = (text[a[part, None] + window] == text[b[part, None] + window]).all(axis=1)
+            leader[item[met[part][equal]]] = item[met[part][equal] - 1]
+        kept = leader[item] == item
+        item, group, run = item[kept], group[kept], run[kept]
+    if len(item):
+        begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        rank[item] = group + np.arange(len(item)) - np.repeat(begin, np.diff(np.r_[begin, len(item)]))
+    while (leader != (above := leader[leader])).any():
+        leader = above
+    rank = rank[leader]
+    order = np.argsort(rank, kind="stable")
+    return order, np.r_[False, rank[order[1:]] == rank[order[:-1]]]
 
 
 def seen_earlier(pieces: list[bytes], first: np.ndarray, width: int) -> list[np.ndarray]:
