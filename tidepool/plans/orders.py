@@ -156,3 +156,35 @@ SELECT product_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws
        count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity
 FROM t GROUP BY product_id, ws
 """
+
+
+def shipment_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its latest known shipment status; of several at one time, the first in code point order.
+
+    Shipments of unknown orders are the output of ``shipments_without_order``.
+    """
+    known = table(spark, base_dir, "shipments").where("status IS NOT NULL")
+    newest = F.min(F.struct((-F.col("shipping_time")).alias("_age"), "status"))
+    latest = known.groupBy("order_id").agg(newest.alias("_latest"))
+    return table(spark, base_dir, "order_placed").select("order_id").join(latest, "order_id", "left").select(
+        "order_id", "_latest.status", (-F.col("_latest._age")).alias("shipping_time")
+    )
+
+
+SHIPMENT_LATEST_STATUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY shipping_time DESC, status) AS n
+  FROM shipments WHERE status IS NOT NULL
+)
+SELECT o.order_id, r.status, r.shipping_time FROM order_placed o LEFT JOIN ranked r ON o.order_id = r.order_id AND r.n = 1
+"""
+
+
+def shipments_without_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipment events of unknown orders, unchanged and with repeats, for the fulfilment team to trace."""
+    return table(spark, base_dir, "shipments").join(table(spark, base_dir, "order_placed"), "order_id", "left_anti")
+
+
+SHIPMENTS_WITHOUT_ORDER_SQL = """
+SELECT * FROM shipments s WHERE NOT EXISTS (SELECT 1 FROM order_placed o WHERE o.order_id = s.order_id)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.codecs import strict_int
+from tidepool.functions.time import ms_to_ts
 from tidepool.operators import detectors as D
 from tidepool.operators import scan
 from tidepool.operators import transforms as X
@@ -180,3 +181,24 @@ UNION ALL
 SELECT device_id, 'temperature', temperature, reading_time, 'topic' FROM d
 WHERE device_id IS NOT NULL AND reading_time IS NOT NULL
 """
+
+
+def device_hourly_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and hour: number, range and mean of the temperatures, and the share above 50."""
+    temps = _readings(spark, base_dir).where(_is_temperature() & F.col("value").isNotNull())
+    hour = ms_to_ts(F.expr("reading_time - pmod(reading_time, 3600000)"))
+    return temps.groupBy("device_id", hour.alias("hour_start")).agg(
+        F.count("value").alias("readings"),
+        F.min("value").alias("min_temperature"),
+        F.max("value").alias("max_temperature"),
+        F.avg("value").alias("avg_temperature"),
+        F.avg((F.col("value") > 50).cast("double")).alias("hot_share"),
+    )
+
+
+DEVICE_HOURLY_HEALTH_SQL = """
+SELECT device_id, make_timestamp((reading_time - ((reading_time % 3600000) + 3600000) % 3600000) * 1000) AS hour_start,
+       count(*) AS readings, min(value) AS min_temperature, max(value) AS max_temperature, avg(value) AS avg_temperature,
+       count(*) FILTER (value > 50) / count(*) AS hot_share
+FROM sensor_readings WHERE kind = 'temperature' AND value IS NOT NULL GROUP BY 1, 2
+"""
