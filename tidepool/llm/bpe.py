@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 
@@ -49,6 +50,7 @@ class TreeEncoder:
         self.longest_special = max(map(len, self.special), default=1)
         size = self.tokenizer.get_vocab_size()
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.closing = np.array([t.endswith("</w>") for t in self.tokens])
         self.cache: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -68,21 +70,43 @@ class TreeEncoder:
 
     def _leaf(self, text: str) -> bytes:
         pieces = SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        cache = self.cache
+        known = self.cache.__getitem__
         try:
-            return b"".join([cache[p] for p in pieces])
+            return b"".join(map(known, pieces))
         except KeyError:
-            self._learn({p for p in pieces if p not in cache})
-            return b"".join([cache.get(p) or self._piece(p) for p in pieces])
+            self._learn({p for p in pieces if p not in self.cache})
+            return b"".join([self.cache.get(p) or self._piece(p) for p in pieces])
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encodes short pieces that are not in the cache, all in one call."""
+        """Adds short pieces to the cache, with one call for all words and one for the rest.
+
+        Marks after a word never share a token with it, so the word is encoded once for all of them.
+        """
         short = [p for p in pieces if p and len(p) <= self.run_chars]
-        if len(self.cache) + len(short) > CACHE_PIECES:
+        if len(self.cache) + 2 * len(short) > CACHE_PIECES:
             self.cache.clear()
-        for piece, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False)):
+        words = {p: p.rstrip(string.punctuation) for p in short}
+        letters = {w for w in words.values() if w.lower().isalpha()}  # some lower-case forms hold marks
+        self._learn_words([w for w in letters if w not in self.cache])
+        rest = []
+        for piece, word in words.items():
+            ids = self.cache.get(word) if word in letters else None
+            if ids is None:
+                rest.append(piece)
+            elif piece != word:
+                self.cache[piece] = ids + self._piece(piece[len(word):])
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.cache[piece] = array("I", found.ids).tobytes()
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encodes words as one text and cuts its ids after the tokens that end a word."""
+        if words:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (np.flatnonzero(self.closing[ids]) + 1) * 4
+            if len(ends) == len(words):  # else each goes through the tokenizer alone
+                data, ends = ids.tobytes(), ends.tolist()
+                self.cache.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
     def _piece(self, run: str) -> bytes:
         if not run:
             return b""
