@@ -3,7 +3,8 @@
 A window is ``width`` bytes of a text. Each window goes to the bucket named by the smallest
 hash of the 16-byte strings in it, so equal windows meet, and neighbouring windows with the
 same smallest hash travel as one piece. The hashes go first, alone: text travels only where
-another document has the same smallest hash. In a bucket, pieces that are the same throughout
+another document has the same smallest hash, and of equal texts only the one with the smallest
+id travels: the others go whole. In a bucket, pieces that are the same throughout
 count once. The windows of the other pieces are suffix-sorted: first by their leading bytes,
 then by merges that compare two suffixes through prefix polynomial hashes and a binary search
 for their longest common extension. Neighbours that share a whole window are compared byte
@@ -133,7 +134,28 @@ def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
 
 
-def to_buckets(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+def packed(columns: tuple[np.ndarray, ...]) -> bytes:
+    """Document, mark and further numbers of pieces in text order, laid out so that they compress well."""
+    table = np.stack(columns).astype(np.int64)
+    table[:2] = np.diff(table[:2], axis=1, prepend=0)
+    return table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def unpacked(data: bytes, rows: int, count: int) -> np.ndarray:
+    table = np.frombuffer(data, np.uint8, rows * 8 * count).reshape(rows, 8, count).transpose(0, 2, 1)
+    table = table.copy(order="C").view(np.int64).reshape(rows, count)
+    table[:2] = np.cumsum(table[:2], axis=1)
+    return table
+
+
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``mark``, ``end`` (length in bytes) and ``first``, the smallest id with the very same text."""
+    named = stored(docs.select("doc_id", F.col("_mark").alias("mark"), F.octet_length("_text").cast("long").alias("end"),
+                               F.unhex(F.sha2("_text", 256)).alias("name")), "text-names")
+    return named.join(named.groupBy("name").agg(F.min("doc_id").alias("first")), "name").drop("name")
+
+
+def to_buckets(docs: DataFrame, firsts: DataFrame, width: int, buckets: int) -> DataFrame:
     """Rows of ``bucket`` and ``pieces``: the compressed pieces of one block of texts that hold a shared seed."""
     import zstandard
 
@@ -154,7 +176,7 @@ def to_buckets(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             p = part[a:b]
             pieces = [text[s:e] for s, e in zip(starts[a:b].tolist(), (stops[a:b] + width - 1).tolist())]
             arrays = (doc[p], mark[p], starts[a:b] - begins[p] + base[p], stops[a:b] - starts[a:b], key[a:b])
-            blobs.append(packer.compress(np.array([b - a], np.int64).tobytes() + b"".join([x.tobytes() for x in arrays]) + b"".join(pieces)))
+            blobs.append(packer.compress(np.array([b - a], np.int64).tobytes() + packed(arrays) + b"".join(pieces)))
         return pa.RecordBatch.from_arrays([pa.array(place), pa.array(blobs, pa.binary())], ["bucket", "pieces"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -168,7 +190,8 @@ def to_buckets(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         for block in blocks(rows(batches), width):
             yield emit(block)
 
-    found = docs.join(shared_seeds(docs, width, buckets), "doc_id").select("doc_id", "_mark", "seeds", "_text")
+    seeds = shared_seeds(docs, width, buckets).join(firsts, "doc_id", "left_semi")
+    found = docs.join(seeds, "doc_id").select("doc_id", "_mark", "seeds", "_text")
     return found.mapInArrow(run, "bucket int, pieces binary")
 
 
@@ -282,7 +305,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         for blob in table.column("pieces"):
             data = zstandard.decompress(blob.as_buffer())
             n = int(np.frombuffer(data, np.int64, 1)[0])
-            arrays = np.frombuffer(data, np.int64, 5 * n, 8).reshape(5, n)
+            arrays = unpacked(data[8 : 8 + 40 * n], 5, n)
             for kept, x in zip(columns, arrays):
                 kept.append(x)
             ends = 8 + 40 * n + np.cumsum(arrays[3] + width - 1)
@@ -324,7 +347,12 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             out.append(np.array(rows, dtype=np.int64).T)
         return pa.table([pa.array(c) for c in np.concatenate(out, axis=1)], names=names)
 
-    return to_buckets(docs, width, buckets).groupBy("bucket").applyInArrow(run, "doc_id bigint, mark bigint, start bigint, end bigint")
+    texts = stored(copied_texts(docs), "copies")
+    copies = texts.where((F.col("doc_id") > F.col("first")) & (F.col("end") >= width))
+    found = to_buckets(docs, texts.where("doc_id = first").select("doc_id"), width, buckets).groupBy("bucket")
+    return found.applyInArrow(run, "doc_id bigint, mark bigint, start bigint, end bigint").unionByName(
+        copies.select("doc_id", "mark", F.lit(0).cast("long").alias("start"), "end")
+    )
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -339,7 +367,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     texts = own.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "_mark", "_text")
     spans = repeated_spans(texts, width).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     spans = stored(spans.withColumnRenamed("doc_id", "_doc").withColumnRenamed("mark", "_m"), "spans")
-    joined = own.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
+    joined = own.drop("_text").join(spans, (F.col("doc_id") == F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -359,6 +387,6 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *made], [*batch.schema.names[:-2], "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], "_text", "_spans").mapInArrow(
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce("text", F.lit("")).alias("_text"), "_spans").mapInArrow(
         cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
