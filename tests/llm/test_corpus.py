@@ -51,10 +51,10 @@ def test_encoding_equals_the_tokenizer_and_decodes(docs, rows, tokenizer):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("seed", range(7))
 def test_joined_halves_equal_the_whole(seed, tokenizer):
     pick = random.Random(seed)
-    alphabet = ["abcdefghijklmnopqrstuvwxyz'", "aab", "a1!' <|", "éàéñ漢字x\x1c ", "thein ", "THE.'ll're "][seed]
+    alphabet = ["abcdefghijklmnopqrstuvwxyz'", "aab", "a1!' <|", "éàéñ漢字x\x1c ", "thein ", "THE.'ll're ", "aİΣ\u0301½._!\x1c  "][seed]
     own = bpe.TreeEncoder(bpe.default_tokenizer(), leaf_chars=40, run_chars=24)
     for _ in range(60):
         text = "".join(pick.choice([*alphabet, "<|endoftext|>" if seed == 2 else "e"]) for _ in range(pick.randrange(1, 600)))
