@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import epoch_to_second, format_event_time, local_day, ms_to_ts, parse_event_time
 from tidepool.operators import aggregates as A
+from tidepool.operators import scan
 from tidepool.operators.joins import match_rules, versioned_ranges
 from tidepool.operators.patterns import match_sequence
 from tidepool.plans.common import FIRST_TXNS_SQL, first_deliveries, table, txn_chunk_rows
@@ -109,6 +110,58 @@ SELECT * FROM rule_alerts
 """
 
 
+def location_frequency_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who pay from more distinct locations in a day than a rule in force allows: per
+    rule, the first moment of the day at which that holds.
+
+    A user's first payment at each location raises the day's count. These few rows and the
+    distinct payment times go through one ordered scan, firsts before times, so every time
+    sees the count up to and including itself.
+    """
+    txns = first_deliveries(spark, base_dir, "user_id", "location", "event_time").where(
+        "user_id IS NOT NULL AND location IS NOT NULL AND event_time IS NOT NULL"
+    ).withColumn("day", local_day("event_time"))
+    firsts = txns.groupBy("user_id", "day", "location").agg(F.min("event_time").alias("event_time"))
+    times = txns.select("user_id", "day", "event_time").distinct()
+    steps = firsts.select("user_id", "day", "event_time", F.lit(1).alias("new")).unionByName(times.withColumn("new", F.lit(0)))
+    counted = scan.running(
+        steps, ["user_id", "day"], ["event_time", -F.col("new")], {"location_count": scan.Agg("sum", F.col("new"))},
+        txn_chunk_rows(spark, base_dir),
+    ).where("new = 0")
+    rules = versioned_ranges(
+        table(spark, base_dir, "fraud_rules"), "rule_id", "valid_from", F.struct("max_amount", "max_location_frequency")
+    )
+    broken = match_rules(counted, rules, "event_time", F.col("location_count") > F.col("max_location_frequency"))
+    first = F.min(F.struct("event_time", "location_count", "max_location_frequency")).alias("first")
+    return broken.groupBy("user_id", "day", "rule_id").agg(first).select(
+        "user_id", "day", "rule_id", F.col("first.event_time").alias("alert_time"),
+        F.col("first.location_count").alias("location_count"), F.col("first.max_location_frequency").alias("max_location_frequency"),
+    )
+
+
+LOCATION_FREQUENCY_ALERTS_SQL = f"""
+WITH {FIRST_TXNS_SQL},
+paid AS (
+    SELECT user_id, location, event_time, CAST(make_timestamp((event_time + 28800000) * 1000) AS DATE) AS day
+    FROM first_txns WHERE user_id IS NOT NULL AND location IS NOT NULL AND event_time IS NOT NULL
+),
+visits AS (SELECT user_id, day, location, min(event_time) AS seen FROM paid GROUP BY ALL),
+counted AS (
+    SELECT p.user_id, p.day, p.event_time, count(DISTINCT v.location) AS location_count
+    FROM paid p JOIN visits v ON v.user_id = p.user_id AND v.day = p.day AND v.seen <= p.event_time GROUP BY ALL
+),
+versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY rule_id ORDER BY valid_from) AS valid_to
+    FROM (SELECT * FROM fraud_rules QUALIFY row_number() OVER (
+        PARTITION BY rule_id, valid_from ORDER BY max_amount DESC, max_location_frequency DESC) = 1)
+)
+SELECT user_id, day, rule_id, event_time AS alert_time, location_count, max_location_frequency
+FROM counted JOIN versions ON valid_from <= event_time AND (valid_to IS NULL OR event_time < valid_to)
+WHERE location_count > max_location_frequency
+QUALIFY row_number() OVER (PARTITION BY user_id, day, rule_id ORDER BY event_time) = 1
+"""
+
+
 # ---------------------------------------------------------------- spend reports
 def big_spender_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users whose successful spend exceeds 300."""
