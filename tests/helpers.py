@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "txn_events", "login_events", "sensor_readings", "order_placed", "shipments",
+    "txn_events", "login_events", "sensor_readings", "order_placed", "shipments", "payments",
     "product_orders", "stock_updates", "page_views", "profile_changes", "fraud_rules",
     "topic_messages",
 ]

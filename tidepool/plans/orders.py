@@ -34,6 +34,26 @@ WHERE s.shipping_time - o.order_time BETWEEN -7200000 AND 36000000
 """
 
 
+def orders_payments_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders joined to their payments from 2 h before to 10 h after the order, with the delay;
+    a payment delivered again counts once."""
+    orders = table(spark, base_dir, "order_placed").select("order_id", "user_id", "amount", "order_time")
+    paid = table(spark, base_dir, "payments").select("order_id", "pay_time").distinct()
+    pairs = J.interval_join(orders, paid, ["order_id"], "order_time", "pay_time", BAND_LOW, BAND_HIGH)
+    return pairs.select(
+        "order_id", "user_id", "amount", "order_time", "pay_time",
+        F.expr("(pay_time - order_time) div 60000").alias("delay_minutes"),
+    )
+
+
+ORDERS_PAYMENTS_MATCH_SQL = """
+SELECT o.order_id, o.user_id, o.amount, o.order_time, p.pay_time,
+       CAST(trunc((p.pay_time - o.order_time) / 60000) AS BIGINT) AS delay_minutes
+FROM order_placed o JOIN (SELECT DISTINCT order_id, pay_time FROM payments) p ON o.order_id = p.order_id
+WHERE p.pay_time - o.order_time BETWEEN -7200000 AND 36000000
+"""
+
+
 def order_shipment_window_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and shipment events of the same order in the same one-hour window."""
     orders = table(spark, base_dir, "order_placed").select("order_id", "order_time")

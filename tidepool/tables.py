@@ -20,6 +20,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "sensor_readings": "device_id STRING, kind STRING, value DOUBLE, reading_time BIGINT",
     "order_placed": "order_id STRING, user_id STRING, amount INT, order_time BIGINT",
+    "payments": "order_id STRING, pay_time BIGINT",
     "shipments": "order_id STRING, shipping_time BIGINT, status STRING, ts STRING",
     "product_orders": "order_id STRING, product_id STRING, quantity INT, order_time BIGINT",
     "stock_updates": "product_id STRING, stock INT, update_time BIGINT",
