@@ -187,6 +187,16 @@ def test_personal_data(spark):
     assert [(x.kind, data[15][1][x.start : x.end]) for x in got[53].base] == [("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("email", "x@y.z")]
 
 
+def test_patterns_do_not_vouch_for_their_own_candidates(spark):
+    # Invented phone numbers, made up for this test.
+    phone = lambda i: f"+1 (555) 555-{i:04d}"
+    texts = [f"{words} {x}" for words in ("reach us since", "known here from") for x in [*map(phone, range(6)), *(f"2021-03-0{i}" for i in range(1, 5))]]
+    texts += [f"or call Anna at {x}" for x in [*map(phone, range(12)), "555-0177"]]
+    texts += [f"please ring Bob on {x}" for x in [*map(phone, range(12)), "555-0177", "555-0188"]]
+    got = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(entities) > size(base)").collect()
+    assert sorted(r.text for r in got) == ["or call Anna at 555-0177", "please ring Bob on 555-0177", "please ring Bob on 555-0188"]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_known_forms_equal_plain_patterns(seed):
     pick = random.Random(seed)

@@ -3,12 +3,13 @@
 E-mail addresses, IP addresses, card numbers and phone numbers found by their form are seeds.
 The words before a seed are a lexical pattern. Spark scores the graph of patterns and
 instances in rounds: a pattern is as good as the instances it precedes, an unseen identifier as
-good as its best pattern. Patterns of high confidence then mark identifiers that have no
+good as the best pattern accepted before. Patterns of high confidence then mark identifiers that have no
 standard form, such as a local phone number after words that elsewhere precede phone numbers.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -103,20 +104,25 @@ def confident_patterns(found: DataFrame) -> DataFrame:
     """``before``, ``form``, ``as_kind`` of the patterns that identify a kind with high confidence.
 
     ``found`` has one row for each mention. A pattern needs three different instances, and counts the
-    candidates that it also precedes against itself until other patterns vouch for them.
+    candidates that it also precedes against itself until other patterns vouch for them. Only patterns
+    accepted in an earlier round vouch, and their worth stays as it was then, so no pattern raises its
+    own worth, neither directly nor through others.
     """
     edges = stored(found.where("surface IS NOT NULL AND before <> ''").groupBy("surface", "before", "form").agg(F.max("kind").alias("kind")), "mentions")
     seeds = edges.where("kind IS NOT NULL").select("before", "form", F.col("kind").alias("as_kind")).distinct()
     graph = edges.join(seeds, ["before", "form"]).withColumn("sure", (F.coalesce(F.col("kind"), F.lit("")) == F.col("as_kind")).cast("double"))
+    accepted = []
     for _ in range(ROUNDS):
         patterns = graph.groupBy("before", "form", "as_kind").agg((F.sum("sure") / (F.count("*") + 0.2)).alias("worth"), F.count("*").alias("n"))
-        patterns = stored(patterns.where("n >= 3"), "patterns")
-        vouched = graph.join(patterns, ["before", "form", "as_kind"]).groupBy("surface", "as_kind").agg(F.max("worth").alias("worth"))
-        graph = graph.drop("worth").join(vouched, ["surface", "as_kind"], "left").withColumn(
-            "sure", F.when(F.col("kind").isNotNull(), F.col("sure")).otherwise(F.coalesce("worth", F.lit(0.0)))
-        )
-        graph = stored(graph.drop("worth"), "graph")
-    return patterns.where(F.col("worth") >= CONFIDENCE).groupBy("before", "form").agg(F.max_by("as_kind", F.struct("worth", "as_kind")).alias("as_kind"))
+        patterns = stored(patterns.where((F.col("n") >= 3) & (F.col("worth") >= CONFIDENCE)), "patterns")
+        accepted.append(patterns)
+        if len(accepted) < ROUNDS:
+            vouched = graph.where("kind IS NULL").join(patterns, ["before", "form", "as_kind"]).groupBy("surface", "as_kind").agg(F.max("worth").alias("worth"))
+            graph = graph.join(patterns, ["before", "form", "as_kind"], "left_anti").join(vouched, ["surface", "as_kind"], "left").withColumn(
+                "sure", F.when(F.col("kind").isNull(), F.greatest("sure", "worth")).otherwise(F.col("sure"))
+            )
+            graph = stored(graph.drop("worth"), "graph")
+    return functools.reduce(DataFrame.union, accepted).groupBy("before", "form").agg(F.max_by("as_kind", F.struct("worth", "as_kind")).alias("as_kind"))
 
 
 def find(docs: DataFrame) -> DataFrame:
