@@ -176,6 +176,14 @@ def test_license_statements(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string"), licenses.statements(spark)).count() == 0
 
 
+def test_license_statements_at_the_start_of_a_text(spark):
+    data = [(i, f"{text} {prose(i, 60)}") for i, text in enumerate(licenses.STATEMENTS.values())]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    for parts in (1, 3, 8):
+        got = licenses.scan(docs.repartition(parts), licenses.statements(spark)).collect()
+        assert sorted((r.doc_id, r.license, r.containment) for r in got) == [(i, name, 1.0) for i, name in enumerate(licenses.STATEMENTS)]
+
+
 def test_personal_data(spark):
     # Invented entities, made up for this test.
     data = [(i, f"write to user{i}@mail.example.com or call Anna at +1 (555) 555-01{i:02d} today") for i in range(12)]

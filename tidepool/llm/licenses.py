@@ -80,7 +80,8 @@ def scan(docs: DataFrame, templates: DataFrame) -> DataFrame:
     near = windows.select("*", once(F.expr(f"slice(w, {beside} + 1, 3 * s.n + {SHINGLE_WORDS - 1})")).alias("v"))
     near = near.select("doc_id", F.expr(beside).alias("word"), "v", F.explode(bands("part")).alias("band"))
     keys = F.broadcast(known.select("license", "wanted", F.explode(bands("own")).alias("band")))
-    found = near.join(keys, "band").dropDuplicates(["doc_id", "license", "word"])
+    # Windows of several lengths start at one word; each excerpt counts, however many bands it shares.
+    found = near.join(keys, "band").withColumn("excerpt", F.xxhash64("v")).dropDuplicates(["doc_id", "license", "word", "excerpt"])
     share = F.size(F.array_intersect("wanted", shingles("v", "struct"))) / F.size(F.array_distinct("wanted"))
     return found.withColumn("containment", share).where(F.col("containment") >= CONTAINMENT).groupBy("doc_id", "license").agg(
         F.min("word").alias("word"), F.max("containment").alias("containment")
