@@ -246,6 +246,22 @@ def test_main_text(spark):
     assert got[8] == got[9] == "" and got[10] == "plain < text"
 
 
+LONG = "A sentence of running text that says something about the river. " * 9
+
+
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class=body>{0}</div><section><p>More</p></section></article>",
+    "<div class='site has-sidebar'><article><h1>Title</h1><p>Lead</p>{0}<p>More</p></article><div class=sidebar>Side</div></div>",
+    "<div class=header-layout><div><h1>Title</h1><p>Lead</p><div class=text>{0}</div><p>More</p></div></div>",
+    "<main class=page><h1>Title</h1><div>Lead</div><div class=body><div>{0}</div></div><div>More</div></main><div class=comments-area>{0}{0}{0}</div>",
+    "<div id=top><a href=/>Home</a> <a href=/all>All pages</a></div><div class=post><h2>Title</h2><p>Lead</p><div class=body>{0}</div><p>More</p></div>",
+])
+def test_main_text_is_the_whole_article(page):
+    page = f"<html><body><nav>Menu</nav>{page.format(LONG)}<footer>End</footer></body></html>"
+    points = html.score_containers(page)
+    assert html.text_at(page, max(points, key=points.get)) == f"Title Lead {LONG}More"
+
+
 def test_nearest_vectors_reach_recall(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     data = table.toPandas().sort_values("vec_id")

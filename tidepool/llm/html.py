@@ -2,7 +2,8 @@
 
 Pages of one host share a layout. Each page scores its containers by the running text they
 hold; the scores are votes for the container's path (tags and classes, without numbers),
-summed per host in Spark; each page is then read again at its host's winning path.
+summed per host in Spark; each page is then read again at its host's winning path, widened
+to the whole article with its headline, lead and sections.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,18 +34,35 @@ BOILERPLATE_NAMES = re.compile(
 )
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, int]]:
+# Class tokens that say what a page has or lacks, not what the container is.
+MODIFIERS = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without|is|hide|show)[_-]\S*", re.I)
+DISCUSSION = re.compile(r"comment|disqus|replies", re.I)
+
+
+class Container(NamedTuple):
+    parent: int
+    tag: str
+    path: str
+    label: str
+    aside: bool  # by its tag
+    named: bool  # like boilerplate
+
+
+def blocks(page: str) -> list[tuple[str, str, int]]:
     """Path of container, text and length of link text for each stretch of text between block tags.
 
     Text in menus, notices and other boilerplate is left out.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path, is boilerplate
+    tree = [Container(0, "", "", "", False, False)]
+    stack = [0]
+    stretches: list[tuple[int, str, int]] = []
     words: list[str] = []
+    titled: set[int] = set()  # containers around a headline, a main element or an article
     linked, in_link, at = 0, False, 0
     for m in MARKUP.finditer(page):
         text = page[at : m.start()]
         at = m.end()
-        if text and not (stack and stack[-1][2]):
+        if text:
             words.append(text)
             linked += len(text) if in_link else 0
         tag = (m[3] or "").lower()
@@ -53,27 +72,55 @@ def blocks(page: str) -> Iterator[tuple[str, str, int]]:
             in_link = tag == "a" and not m[2] if tag == "a" else in_link
             continue
         if words:
-            yield (stack[-1][1] if stack else ""), "".join(words), linked
+            stretches.append((stack[-1], "".join(words), linked))
             words, linked = [], 0
+        if tag == "h1":
+            titled.add(stack[-1])
         if tag not in CONTAINERS and tag not in BOILERPLATE_TAGS:
             continue
         if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+            for i in range(len(stack) - 1, 0, -1):
+                if tree[stack[i]].tag == tag:
                     del stack[i:]
                     break
         else:
-            named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4] or "")}
-            label = " ".join(named.values())
-            inside = any(s[0] == "article" for s in stack)
-            poor = tag in BOILERPLATE_TAGS and not (tag == "header" and inside) or bool(BOILERPLATE_NAMES.search(label)) and tag not in ("html", "body", "article", "main")
-            step = tag + "".join(f".{x}" for x in sorted(re.sub(r"\d+", "", named.get("class", "")).split()))
-            stack.append((tag, f"{stack[-1][1] if stack else ''}/{step}", poor or bool(stack and stack[-1][2])))
-    rest = page[at:]
-    if rest and not (stack and stack[-1][2]):
-        words.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", rest))
-    if words:
-        yield (stack[-1][1] if stack else ""), "".join(words), linked
+            given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4] or "")}
+            label = MODIFIERS.sub("", " ".join(given.values()))
+            named = bool(BOILERPLATE_NAMES.search(label))
+            if tag == "main" or tag == "article" and not named:
+                titled.add(stack[-1])
+            aside = tag in BOILERPLATE_TAGS and not (tag == "header" and any(tree[i].tag == "article" for i in stack))
+            step = tag + "".join(f".{x}" for x in sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
+            tree.append(Container(stack[-1], tag, f"{tree[stack[-1]].path}/{step}", label, aside, named and tag not in ("html", "body", "article", "main")))
+            stack.append(len(tree) - 1)
+    words.append(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[at:]))
+    stretches.append((stack[-1], "".join(words), linked))
+    left_out = boilerplate(tree, stretches, titled)
+    return [(tree[i].path, text, n) for i, text, n in stretches if text and not left_out[i]]
+
+
+def boilerplate(tree: list[Container], stretches: list[tuple[int, str, int]], titled: set[int]) -> list[bool]:
+    """Which containers are boilerplate, by their tag or name or by one around them.
+
+    A name does not count on the container of most of the page's running text, such as a wrapper
+    called ``header-layout``. A discussion, or a plain ``ad``, must also hold a headline, a main
+    element or an article for that: on a short page it can be longer than the article.
+    """
+    running = [0] * len(tree)
+    for i, text, linked in stretches:
+        running[i] += max(0, len(text.strip()) - 2 * linked)
+    holds = [i in titled for i in range(len(tree))]
+    for i in range(len(tree) - 1, 0, -1):
+        if tree[i].aside:
+            running[i], holds[i] = 0, False
+        running[tree[i].parent] += running[i]
+        holds[tree[i].parent] |= holds[i]
+    out = [False]
+    for i, c in enumerate(tree[1:], 1):
+        plain = DISCUSSION.search(c.label) or any(map(BOILERPLATE_NAMES.fullmatch, c.label.split()))
+        whole = 2 * running[i] > running[0] and (holds[i] or not plain)
+        out.append(out[c.parent] or c.aside or c.named and not whole)
+    return out
 
 
 def score_containers(page: str) -> dict[str, float]:
@@ -88,13 +135,34 @@ def score_containers(page: str) -> dict[str, float]:
     return points
 
 
+def whole_article(found: list[tuple[str, str, int]], path: str) -> str:
+    """The nearest article or main element around ``path``; without one, the widest container that
+    adds running text and not mostly links."""
+    steps = path.split("/")
+    for n in range(len(steps), 1, -1):
+        if steps[n - 1].partition(".")[0] in ("article", "main"):
+            return "/".join(steps[:n])
+    for n in range(len(steps) - 1, 1, -1):
+        wider = "/".join(steps[:n])
+        added = [(len(t.strip()), linked) for q, t, linked in found if is_below(q, wider) and not is_below(q, path)]
+        if 2 * sum(linked for _, linked in added) > sum(size for size, _ in added):
+            break
+        path = wider
+    return path
+
+
+def is_below(path: str, top: str) -> bool:
+    return path == top or path.startswith(f"{top}/")
+
+
 def text_at(page: str, path: str | None) -> str:
-    """Text below ``path``; where the page has none there, below its own best container."""
-    found = list(blocks(page))
-    below = lambda p: [t for q, t, _ in found if q == p or q.startswith(f"{p}/")]
-    chosen = below(path) if path is not None else []
-    if not any(t.strip() for t in chosen) and (points := score_containers(page)):
-        chosen = below(max(sorted(points), key=points.get))
+    """Text of the article around ``path``; where the page has none there, around its own best container."""
+    found = blocks(page)
+    below = lambda p: [t for q, t, _ in found if is_below(q, p)]
+    if path is None or not any(t.strip() for t in below(path)):
+        points = score_containers(page)
+        path = max(sorted(points), key=points.get) if points else path
+    chosen = below(whole_article(found, path)) if path is not None else []
     return " ".join(w for t in chosen for w in html.unescape(t).split())
 
 
