@@ -184,6 +184,17 @@ def test_license_statements_at_the_start_of_a_text(spark):
         assert sorted((r.doc_id, r.license, r.containment) for r in got) == [(i, name, 1.0) for i, name in enumerate(licenses.STATEMENTS)]
 
 
+def test_license_texts_and_notices(spark):
+    known = [tuple(r) for r in licenses.statements(spark).collect()]
+    data = [(i, f"{prose(i, 70)}\n{text}\n{prose(i + 99, 80)}") for i, (_, text) in enumerate(known)]
+    found = licenses.scan(spark.createDataFrame(data, "doc_id long, text string").repartition(8), licenses.statements(spark)).collect()
+    got = {i: {r.license for r in found if r.doc_id == i} for i, _ in data}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0"} <= {name for name, _ in known}
+    for i, (name, text) in enumerate(known):
+        assert name in got[i]
+        assert len(text) > 9000 or got[i] == {name}, (name, text[:60], got[i])
+
+
 def test_personal_data(spark):
     # Invented entities, made up for this test.
     data = [(i, f"write to user{i}@mail.example.com or call Anna at +1 (555) 555-01{i:02d} today") for i in range(12)]

@@ -9,6 +9,8 @@ expressions.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ SHINGLE_WORDS = 5
 BANDS = 16
 CONTAINMENT = 0.8
 
+# Full texts, named by their SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
 # Short statements by which texts declare their license.
 STATEMENTS = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -26,9 +31,38 @@ STATEMENTS = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
+GNU = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    " the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+COMMONS = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+
+# Other common statements, and the notices that licenses ask for in each file.
+NOTICES = [
+    ("AGPL-3.0", "This program " + GNU.format("Affero General Public License", "3")),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-4.0", COMMONS.format("NonCommercial")),
+    ("CC-BY-NC-ND-4.0", COMMONS.format("NonCommercial-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", COMMONS.format("NonCommercial-ShareAlike")),
+    ("CC-BY-ND-4.0", COMMONS.format("NoDerivatives")),
+    ("CC-BY-SA-4.0", COMMONS.format("ShareAlike")),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", "This program " + GNU.format("General Public License", "2")),
+    ("GPL-3.0", "This program " + GNU.format("General Public License", "3")),
+    ("LGPL-2.1", "This library " + GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "This library " + GNU.format("Lesser General Public License", "3")),
+    ("MIT", "Licensed under the MIT License."),
+]
+
 
 def statements(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(STATEMENTS.items()), "license string, text string")
+    """``license`` and ``text`` of short statements, notices and full license texts."""
+    full = [(path.stem, path.read_text("utf-8")) for path in TEXTS.glob("*.txt")]
+    return spark.createDataFrame(sorted([*STATEMENTS.items(), *NOTICES, *full]), "license string, text string")
 
 
 def words(text: Column) -> Column:
@@ -54,35 +88,49 @@ def bands(hashes: str) -> Column:
     return F.expr(f"array({', '.join(f'xxhash64({b}, {least(2 * b)}, {least(2 * b + 1)})' for b in range(BANDS))})")
 
 
+def differences(known: list[tuple[str, set[int]]]) -> list[list[list[int]]]:
+    """For each template, what sets it apart from each similar one of another license.
+
+    A notice of one version holds nearly all of another version's; only these shingles tell which it is.
+    """
+    return [
+        [sorted(own - other) for name, other in known if name != license and own - other and 2 * len(own & other) >= len(own)]
+        for license, own in known
+    ]
+
+
 def scan(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """``doc_id``, ``license``, ``word`` (of the first match) and ``containment`` (0.8 to 1).
 
     One row for each document and license that its text states. ``templates`` (``license``,
-    ``text`` of five words or more) is small reference data: its rows reach the driver and are
-    broadcast. Null, empty and shorter texts match nothing; repeated rows count once.
+    ``text`` of five words or more; a license can have several) is small reference data: its rows
+    reach the driver and are broadcast. Null, empty and shorter texts match nothing; repeated rows
+    count once.
     """
-    known = templates.select("license", once(words(F.col("text"))).alias("t")).where(f"size(t) >= {SHINGLE_WORDS}").select(
-        "license", shingles("t", "xxhash64").alias("own"), shingles("t", "struct").alias("wanted")
-    )
-    rows = known.select("own").collect()
-    vocabulary = F.array(*[F.lit(h) for h in sorted({h for r in rows for h in r[0]})]).cast("array<bigint>")
-    lengths = sorted({len(r[0]) for r in rows})
+    spark = docs.sparkSession
+    rows = templates.select("license", once(words(F.col("text"))).alias("t")).where(f"size(t) >= {SHINGLE_WORDS}").select("license", shingles("t", "xxhash64")).collect()
+    apart = differences([(r[0], set(r[1])) for r in rows])
+    known = spark.createDataFrame([(i, r[0], r[1], a) for i, (r, a) in enumerate(zip(rows, apart))], "template int, license string, own array<bigint>, apart array<array<bigint>>")
+    vocabulary = ", ".join(f"{h}L" for h in sorted({h for r in rows for h in r[1]})) or "NULL"
+    lengths = ", ".join(map(str, sorted({len(r[1]) for r in rows})))
     hashed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), once(words(F.col("text"))).alias("w"))
-    hashed = hashed.select("doc_id", "w", once(shingles("w", "xxhash64")).alias("h"))
-    # A text that shares no shingle with any template holds none; it needs no windows.
-    hashed = hashed.where(F.arrays_overlap("h", vocabulary))
-    spans = F.flatten(F.array(*[
-        F.expr(f"transform(sequence(0, greatest(0, size(h) - {n} + {max(1, n // 4)} - 1), {max(1, n // 4)}), s -> struct(s AS at, {n} AS n))") for n in lengths
-    ])) if lengths else F.expr("CAST(array() AS array<struct<at: int, n: int>>)")
-    windows = hashed.select("doc_id", "w", "h", F.explode(spans).alias("s"))
-    windows = windows.select("*", once(F.expr("slice(h, s.at + 1, s.n)")).alias("part")).where(F.arrays_overlap("part", vocabulary))
-    beside = "greatest(0, s.at - s.n)"
-    near = windows.select("*", once(F.expr(f"slice(w, {beside} + 1, 3 * s.n + {SHINGLE_WORDS - 1})")).alias("v"))
-    near = near.select("doc_id", F.expr(beside).alias("word"), "v", F.explode(bands("part")).alias("band"))
-    keys = F.broadcast(known.select("license", "wanted", F.explode(bands("own")).alias("band")))
+    hashed = hashed.select("doc_id", once(shingles("w", "xxhash64")).alias("h")).where("h IS NOT NULL")
+    hashed = hashed.select("doc_id", "h", once(F.expr(f"transform(h, x -> coalesce(x IN ({vocabulary}), false))")).alias("hit"))
+    # A window with less than a quarter of its shingles from templates holds no template of its length.
+    hashed = hashed.select("doc_id", "h", "hit", F.expr("size(filter(hit, x -> x))").alias("hits")).where("hits > 0")
+    spans = F.expr(
+        f"filter(flatten(transform(filter(CAST(array({lengths}) AS array<int>), n -> n <= 4 * hits), n -> transform("
+        "sequence(0, greatest(0, size(h) - n + greatest(1, n DIV 4) - 1), greatest(1, n DIV 4)), s -> struct(CAST(s AS int) AS at, n AS n)))),"
+        " s -> 4 * size(filter(slice(hit, s.at + 1, s.n), x -> x)) >= s.n)"
+    )
+    windows = hashed.select("doc_id", "h", F.explode(spans).alias("s"))
+    windows = windows.select("doc_id", F.expr("greatest(0, s.at - s.n)").alias("word"), "h", "s", once(F.expr("slice(h, s.at + 1, s.n)")).alias("part"))
+    near = windows.select("doc_id", "word", once(F.expr("slice(h, word + 1, 3 * s.n)")).alias("v"), F.explode(bands("part")).alias("band"))
+    keys = F.broadcast(known.select("template", F.explode(bands("own")).alias("band")))
     # Windows of several lengths start at one word; each excerpt counts, however many bands it shares.
-    found = near.join(keys, "band").withColumn("excerpt", F.xxhash64("v")).dropDuplicates(["doc_id", "license", "word", "excerpt"])
-    share = F.size(F.array_intersect("wanted", shingles("v", "struct"))) / F.size(F.array_distinct("wanted"))
+    found = near.join(keys, "band").withColumn("excerpt", F.xxhash64("v")).dropDuplicates(["doc_id", "template", "word", "excerpt"])
+    found = found.join(F.broadcast(known), "template").where("forall(apart, x -> 2 * size(array_intersect(x, v)) >= size(x))")
+    share = F.size(F.array_intersect("own", "v")) / F.size(F.array_distinct("own"))
     return found.withColumn("containment", share).where(F.col("containment") >= CONTAINMENT).groupBy("doc_id", "license").agg(
         F.min("word").alias("word"), F.max("containment").alias("containment")
     )
