@@ -14,8 +14,11 @@ from tidepool.llm.common import corpus_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents in which no language is found: null text, or text without a letter."""
-    found = queries.predict_languages(docs).where("lang_pred <> 'und'")
+    """Drops documents that have no language: null text, or text without a letter.
+
+    Without labelled documents no language can be learned; texts with letters stay all the same.
+    """
+    found = queries.predict_languages(docs).where(r"lang_pred <> 'und' OR text RLIKE r'\p{L}'")
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

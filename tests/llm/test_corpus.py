@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidepool.llm import bpe, fingerprints, html, language, licenses, packing, pii, queries, simhash, substrings, vectors
 
@@ -315,3 +316,10 @@ def test_pipeline_keeps_clean_documents_whole(spark, docs, rows):
     assert left[3] == "one" and left[6] == rows[6][1] and left[9] == rows[9][1]
     assert not {0, 1, 2, 7} & set(left)
     assert hashlib.sha256(left[3].encode()).digest()
+
+
+def test_pipeline_keeps_unlabelled_documents(spark, docs, rows):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows if any(map(str.isalpha, r[1] or "")))
