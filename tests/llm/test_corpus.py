@@ -217,6 +217,17 @@ def test_patterns_do_not_vouch_for_their_own_candidates(spark):
     assert sorted(r.text for r in got) == ["or call Anna at 555-0177", "please ring Bob on 555-0177", "please ring Bob on 555-0188"]
 
 
+def test_local_numbers_are_marked_whole(spark):
+    # Invented phone numbers, made up for this test.
+    numbers = ["(020) 7946 0958", "555 0177", "020-7946 0958", "0 (20) 7946.0958"]
+    data = [(i, f"or call Anna at +1 (555) 555-{i:04d} today") for i in range(60)]
+    data += [(100 + i, f"or call Anna at {x}{after}") for i, x in enumerate(numbers) for after in (" today", ". 12 more", ", 3rd floor", " 15:30")]
+    got = pii.find(spark.createDataFrame(data, "doc_id long, text string")).where("doc_id >= 100").collect()
+    assert len(got) == 16
+    for r in got:
+        assert [(x.kind, r.text[x.start : x.end]) for x in r.entities] == [("phone", numbers[r.doc_id - 100])]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_known_forms_equal_plain_patterns(seed):
     pick = random.Random(seed)

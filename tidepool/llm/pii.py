@@ -26,6 +26,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IDENTIFIER = re.compile(r"[0-9@]")
+GROUP = re.compile(r"[ ./-]?(?:\([0-9]++\)|[0-9]++)(?![\w@%]|[:,]\w)")
+MOST_DIGITS = 19  # of a card number, the longest kind
 ROUNDS = 3
 CONFIDENCE = 0.9
 MENTIONS = "array<struct<kind: string, start: int, end: int, surface: string, before: string, form: string>>"
@@ -69,6 +71,17 @@ def known_forms(text: str) -> list[tuple[str, int, int]]:
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def whole_number(text: str, start: int, end: int, stop: int) -> tuple[int, int]:
+    """The span with the digit groups that continue its number, as in ``(020) 7946 0958``."""
+    for first in range(start - (text[start - 1 : start] == "("), start + 1):
+        last, digits = first + (text[first] == "+"), 0
+        while (m := GROUP.match(text, last, stop)) and (digits := digits + sum(map(str.isdigit, m[0]))) <= MOST_DIGITS:
+            last = m.end()
+        if last > end + 1:
+            return first, last
+    return start, end
+
+
 def mentions(text: str) -> list[tuple]:
     """Known entities, and other tokens with a digit or ``@`` as candidates (kind null), with their context."""
     found = known_forms(text)
@@ -91,6 +104,8 @@ def mentions(text: str) -> list[tuple]:
         start += len(token) - len(token.lstrip("\"'([{<,;:=*"))
         end -= len(token) - len(token.rstrip("\"')]}>,;:.!?*"))
         if start <= m.start() < end:
+            start, end = whole_number(text, start, end, stop)
+            at = max(at, end)
             spans.append((None, start, end))
     out = []
     for kind, start, end in spans:
