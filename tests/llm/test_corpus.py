@@ -162,6 +162,16 @@ def test_fingerprints_and_edits(docs, rows):
     assert all(r.near_edited > 0.5 for r in got if r.n_chars > 300)
 
 
+def test_likeness_counts_what_stands_between_the_ends():
+    for n in (300, 3000, 30000):
+        middle, mark = prose(1, n), fingerprints.fingerprint
+        near = fingerprints.likeness(mark(f"one {middle} two"), mark(f"other {middle} end"))
+        assert 0.85 < near <= 1
+        moved = fingerprints.likeness(mark(f"{prose(2, n)} {middle} {prose(3, n // 2)}"), mark(f"{prose(4, n // 2)} {middle} {prose(5, n)}"))
+        assert 0.3 < moved < 0.45
+        assert fingerprints.likeness(mark(middle), mark(prose(6, n))) < 0.05
+
+
 def test_common_extension_by_binary_search():
     a, b = np.frombuffer(b"xxabcabcabd", np.uint8), np.frombuffer(b"abcabcabc", np.uint8)
     at = lambda *x: np.array(x, dtype=np.int64)

@@ -6,12 +6,14 @@ of two positions is found by binary search over span lengths.
 
 A fingerprint keeps, for lengths that grow by a quarter octave, the hash of the text's start
 and of its end. Two fingerprints then tell, by binary search and without the texts, how much
-the texts share at either end.
+the texts share at either end. It also keeps the hashes of spans that cover the whole text and
+are cut where its content says, so that equal passages between the ends are found wherever they stand.
 """
 
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (np.uint64(1_000_003 * 643 % ((1 << 31) - 1)), np.uint64(1_500_450_271))
 
+CUT_CHARS = 16  # a cut depends on so many characters after it
+REACH = 32  # and is the only one within so many characters
+
 
 @functools.lru_cache(maxsize=4)
 def powers(base: int, upto: int) -> np.ndarray:
@@ -68,7 +73,8 @@ def grid() -> np.ndarray:
 
 
 def fingerprint(text: str) -> str:
-    """Length and hash of the whole text, then eight hex digits for each grid length, start before end."""
+    """Length and hash of the whole text, eight hex digits for each grid length, start before end,
+    then length and eight hex digits for each span between cuts."""
     codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
     n = len(codes)
     hashes = PrefixHashes(codes, room=1 << 14 if n < 1 << 14 else None)
@@ -78,7 +84,25 @@ def fingerprint(text: str) -> str:
     norm = lambda start, end: _rescaled(hashes, start, end)
     marks = np.stack([norm(np.zeros_like(steps), steps), norm(n - steps, np.full_like(steps, n))], axis=1)
     short = (marks & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    return f"{n:x}-{int(norm(zero, zero + n)[0]):016x}-{short}"
+    edges = np.concatenate([zero, cuts(hashes), zero + n])
+    parts = norm(edges[:-1], edges[1:]) & np.uint64(0xFFFFFFFF)
+    spans = ".".join(f"{size:x}{mark:08x}" for size, mark in zip(np.diff(edges).tolist(), parts.tolist()))
+    return f"{n:x}-{int(norm(zero, zero + n)[0]):016x}-{short}-{spans}"
+
+
+def cuts(hashes: PrefixHashes) -> np.ndarray:
+    """Where the hash of the next characters is smaller than at all places within reach."""
+    count = hashes.length - CUT_CHARS + 1
+    if count <= 2 * REACH:
+        return np.zeros(0, np.int64)
+    sums = hashes.tables[0][0]
+    inverse = powers(pow(int(BASES[0]), int(PRIME) - 2, int(PRIME)), hashes.size + 1)
+    marks = ((sums[CUT_CHARS:] + PRIME - sums[:count]) % PRIME * inverse[:count] % PRIME).astype(np.uint32)
+    least, width = marks, 1
+    while width < REACH:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    inner = marks[REACH : count - REACH]
+    return np.flatnonzero((inner < least[: len(inner)]) & (inner < least[REACH + 1 : REACH + 1 + len(inner)])) + REACH
 
 
 def _rescaled(hashes: PrefixHashes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -91,14 +115,15 @@ def _rescaled(hashes: PrefixHashes, start: np.ndarray, end: np.ndarray) -> np.nd
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text, 0 to 1, that both have in common at their start and end.
+    """Share of the longer text, 0 to 1, that both have in common: start, end and spans between them.
 
-    It is right to within a quarter octave of each common length; equal texts give 1.
+    Common ends are right to within a quarter octave, passages between them to within the spans
+    at their edges; equal texts give 1.
     """
-    (n, whole_a, marks_a), (m, whole_b, marks_b) = a.split("-"), b.split("-")
+    (n, whole_a, marks_a, spans_a), (m, whole_b, marks_b, spans_b) = a.split("-"), b.split("-")
     if (n, whole_a) == (m, whole_b):
         return 1.0
-    total = 0
+    ends = []
     longest = max(int(n, 16), int(m, 16))
     steps = min(len(marks_a), len(marks_b)) // 16
     for side in (0, 8):
@@ -107,10 +132,24 @@ def likeness(a: str, b: str) -> float:
             mid = (low + high + 1) // 2
             at = slice((mid - 1) * 16 + side, (mid - 1) * 16 + side + 8)
             low, high = (mid, high) if marks_a[at] == marks_b[at] else (low, mid - 1)
-        total += int(grid()[low - 1]) if low else 0
+        ends.append(int(grid()[low - 1]) if low else 0)
+    shared = spans_between(spans_a, ends[0], int(n, 16) - ends[1]) & spans_between(spans_b, ends[0], int(m, 16) - ends[1])
+    total = sum(ends) + sum(int(span[:-8], 16) * times for span, times in shared.items())
     return min(1.0, total / longest) if longest else 0.0
 
 
+def spans_between(spans: str, start: int, end: int) -> Counter[str]:
+    """How often each span stands wholly between ``start`` and ``end``."""
+    found: Counter[str] = Counter()
+    at = 0
+    for span in spans.split("."):
+        after = at + int(span[:-8], 16)
+        if start <= at and after <= end:
+            found[span] += 1
+        at = after
+    return found
+
+
 def edit_with_next(text: str, following: str) -> str:
     """The last third of ``text`` replaced by as much of the start of ``following``."""
     third = len(text) // 3
