@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, fingerprints, html, language, licenses, packing, pii, simhash, substrings, vectors
+from tidepool.llm import bpe, fingerprints, html, language, licenses, packing, pii, simhash, substrings, topk, vectors
 from tidepool.llm.common import corpus_table
 
 SEQUENCE_TOKENS = 4096
@@ -85,3 +85,24 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one holds."""
     found = substrings.remove_repeats(corpus_table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def highest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth vector, exactly."""
+    return topk.top_scores(corpus_table(spark, base_dir, "embeddings"), "vec_id % 50 = 0", 5, steps=256)
+
+
+HIGHEST_SCORES_SQL = """
+WITH v AS (
+  SELECT vec_id, min(list_transform(embedding, lambda x: floor(256 * CAST(x AS DOUBLE)))) AS v
+  FROM embeddings
+  WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+  GROUP BY vec_id
+), scored AS (
+  SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.v, c.v) AS BIGINT) AS score
+  FROM v q JOIN v c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank FROM scored
+)
+SELECT query_id, rank, vec_id, score FROM ranked WHERE rank <= 5
+"""
