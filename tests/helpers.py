@@ -9,20 +9,14 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = [
-    "txn_events", "login_events", "sensor_readings", "order_placed", "shipments", "payments",
-    "product_orders", "stock_updates", "page_views", "profile_changes", "fraud_rules",
-    "topic_messages",
-]
-
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(base_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{os.path.join(base_dir, file)}')")
     return con
 
 
