@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, fingerprints, html, language, licenses, packing, pii, simhash, substrings, topk, vectors
+from tidepool.llm import alignment, bpe, fingerprints, html, language, licenses, packing, pii, simhash, substrings, topk, vectors
 from tidepool.llm.common import corpus_table
 
 SEQUENCE_TOKENS = 4096
@@ -106,3 +106,11 @@ WITH v AS (
 )
 SELECT query_id, rank, vec_id, score FROM ranked WHERE rank <= 5
 """
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    found = alignment.align(corpus_table(spark, base_dir, "documents"), *alignment.default_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    return alignment.weigh_links(found.select(*counts, digest, "links", "times")).select(*counts, "n_best", "count_sum", "groups_sha256")
