@@ -88,12 +88,13 @@ def near_words(words: DataFrame) -> DataFrame:
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = letter_counts(Letters(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary()), batch.column(1)], ["counts", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["counts"])
 
-    placed = words.select("word", F.xxhash64("word").alias("place")).mapInArrow(sampled, "counts binary, place bigint")
-    sample = placed.orderBy("place", "counts").limit(SAMPLE).toPandas()["counts"]
-    points = np.frombuffer(b"".join(sample), np.int16).reshape(-1, SLOTS)
+    # A hash picks about SAMPLE words where there are more, so that no more of them reach the driver.
     count = words.count()
+    picked = words.where(F.expr(f"pmod(xxhash64(word), {max(count, 1)})") < SAMPLE).select("word")
+    sample = picked.mapInArrow(sampled, "counts binary").toPandas()["counts"]
+    points = np.frombuffer(b"".join(sample), np.int16).reshape(-1, SLOTS)
     first = LetterTree(points, max(16, CELL * len(points) // max(count, 1)), tight=False)
     tree = spark.sparkContext.broadcast(first)
 
