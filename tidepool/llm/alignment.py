@@ -196,7 +196,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     highest = counts.groupBy(F.expr("link >> 32").alias("a")).agg(F.max("n").alias("highest"))  # a row for each id of the vocabulary
     counts = counts.withColumn("a", F.expr("link >> 32")).join(F.broadcast(highest), "a").select("link", "n", (F.col("n") == F.col("highest")).alias("best"))
     counts = stored(counts, "counts")
-    common = stored(counts.orderBy(F.desc("n"), "link").limit(COMMON_LINKS), "common")
+    common = counts.where(F.col("n") >= least_common(counts))
 
     held = rows.select("row", F.explode(F.arrays_zip("links", "times")).alias("l")).select("row", F.col("l.links").alias("link"), F.col("l.times").alias("times"))
     near = held.join(F.broadcast(common), "link")
@@ -204,3 +204,15 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     sums = [F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum")]
     found = near.unionByName(far).groupBy("row").agg(*sums)
     return rows.drop("links", "times").join(found, "row", "left").drop("row").fillna(0, ["n_best", "count_sum"])
+
+
+def least_common(counts: DataFrame) -> int:
+    """The lowest power of two that at most ``COMMON_LINKS`` links reach with their count."""
+    power = F.expr("length(bin(n)) - 1")
+    least, reached = 62, 0
+    for level, links in sorted(map(tuple, counts.groupBy(power.alias("power")).count().collect()), reverse=True):  # 63 rows at most
+        reached += links
+        if reached > COMMON_LINKS:
+            break
+        least = level
+    return 1 << least
