@@ -26,6 +26,7 @@ from tidepool.llm.common import stored
 SAMPLE = 100_000
 CELL = 16_384  # words that a task holds at once, about
 LEAF = 48
+TEXTS_AT_ONCE = 3000
 ASKED_AT_ONCE = 50_000
 # ASCII letters have a slot each; others share 32, which can only bring words closer.
 SLOTS = 64
@@ -39,8 +40,8 @@ def count_words(docs: DataFrame, letters: int = 6, least: int = 5) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(batch.column(0)), "[^a-zÀ-ÿ]+"))
+        for text in (b.column(0).slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            runs = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(text), "[^a-zÀ-ÿ]+"))
             found = runs.filter(pc.greater_equal(pc.utf8_length(runs), letters)).value_counts()
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 

@@ -9,17 +9,21 @@
   of a growing side).
 * ``versioned_ranges``: validity ranges ``[from, to)`` of versioned rules.
 * ``match_rules``: facts against every rule version in force, with the rules
-  broadcast after a size check.
+  broadcast in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import scan
 from tidepool.operators.scan import Agg
 
+RULES_AT_ONCE = 10_000
+
 
 def window_join(
     left: DataFrame, right: DataFrame, keys: list[str], left_ts: Column, right_ts: Column, size: str
@@ -146,28 +150,21 @@ def versioned_ranges(rules: DataFrame, rule_key: str, valid_from: str, prefer: C
 
 
 def match_rules(facts: DataFrame, rules: DataFrame, fact_time: str, breaks: Column,
-                rule_bucket_ms: int = 86_400_000) -> DataFrame:
+                block_rules: int = RULES_AT_ONCE) -> DataFrame:
     """Pair each fact with every rule version in force at ``fact_time`` that it breaks.
 
-    ``rules`` carries ``valid_from`` and ``valid_to`` (null = open). Rule versions are
-    expanded over the time buckets they cover and joined on the bucket; Spark picks the
-    kind of join by their size.
+    ``rules`` carries ``valid_from`` and ``valid_to`` (null = open). Every fact has to be
+    checked against every rule anyway, so the rules go to the facts: in blocks of about
+    ``block_rules`` versions, which bounds each broadcast however many rules there are.
+    No time costs more than another, however far off it is.
     """
     in_force = (F.col("valid_from") <= F.col(fact_time)) & (
         F.col("valid_to").isNull() | (F.col(fact_time) < F.col("valid_to"))
     )
-    facts_b = facts.withColumn("_b", F.floor(F.col(fact_time) / F.lit(rule_bucket_ms)))
-    bounds = facts_b.agg(F.max("_b")).first()[0]
-    rules_b = rules.withColumn(
-        "_rb",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("valid_from") / F.lit(rule_bucket_ms)),
-                F.coalesce(F.floor((F.col("valid_to") - 1) / F.lit(rule_bucket_ms)), F.lit(bounds)),
-            )
-        ),
-    )
-    return facts_b.join(rules_b, (facts_b["_b"] == rules_b["_rb"]) & in_force & breaks, "inner").drop("_b", "_rb")
+    blocks = max(1, -(-rules.count() // block_rules))
+    block = F.pmod(F.xxhash64(*rules.columns), F.lit(blocks))
+    found = [facts.join(F.broadcast(rules.where(block == i)), in_force & breaks) for i in range(blocks)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def reserve_stock(orders: DataFrame, updates: DataFrame, key: str, order_id: str, order_time: str, quantity: str,
