@@ -12,7 +12,11 @@ from tidepool.plans.common import table
 def login_failure_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three failed logins in a row by one user (event-time order) within ten seconds;
     four in a row give two overlapping matches."""
-    logins = table(spark, base_dir, "login_events").select("offset", "user_id", "status", "event_time")
+    return failure_bursts(table(spark, base_dir, "login_events").select("offset", "user_id", "status", "event_time"))
+
+
+def failure_bursts(logins: DataFrame) -> DataFrame:
+    """The bursts among login events."""
     failed = F.col("status") == F.lit("fail")
     matches = match_sequence(
         logins, ["user_id"], ["event_time", "offset"], [failed, failed, failed],

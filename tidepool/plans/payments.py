@@ -37,14 +37,20 @@ def fraud_small_then_large(spark: SparkSession, base_dir: str) -> DataFrame:
     """A successful payment under 100 directly followed (same user, event-time order) by a
     successful one over 3000 less than five minutes later."""
     txns = first_deliveries(spark, base_dir, "user_id", "amount", "status", "event_time")
-    matches = _fraud_matches(txns, txn_chunk_rows(spark, base_dir))
-    return matches.select(
+    return small_then_large(txns, txn_chunk_rows(spark, base_dir)).drop("small_time", "large_time")
+
+
+def small_then_large(txns: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """The matches among clean transactions, with the event times of both payments."""
+    return _fraud_matches(txns, chunk_rows).select(
         "user_id",
         F.col("step0.tx_id").alias("small_tx_id"),
         F.col("step0.amount").alias("small_amount"),
         F.col("step1.tx_id").alias("large_tx_id"),
         F.col("step1.amount").alias("large_amount"),
         ((F.col("step1.event_time") - F.col("step0.event_time")) / F.lit(1000)).cast("long").alias("seconds"),
+        F.col("step0.event_time").alias("small_time"),
+        F.col("step1.event_time").alias("large_time"),
     )
 
 
@@ -75,12 +81,14 @@ SELECT user_id, small_tx_id, small_amount, large_tx_id, large_amount, seconds FR
 def _rule_alerts(spark: SparkSession, base_dir: str, txns: DataFrame | None = None) -> DataFrame:
     if txns is None:
         txns = first_deliveries(spark, base_dir, "user_id", "amount", "event_time")
+    return amount_alerts(txns, table(spark, base_dir, "fraud_rules"))
+
+
+def amount_alerts(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Clean transactions over the amount that a rule in force allows."""
+    ranges = versioned_ranges(rules.select("rule_id", "max_amount", "valid_from"), "rule_id", "valid_from", F.col("max_amount"))
     txns = txns.select("tx_id", "user_id", "amount", "event_time")
-    rules = versioned_ranges(
-        table(spark, base_dir, "fraud_rules").select("rule_id", "max_amount", "valid_from"),
-        "rule_id", "valid_from", F.col("max_amount"),
-    )
-    return match_rules(txns, rules, "event_time", F.col("amount") > F.col("max_amount"))
+    return match_rules(txns, ranges, "event_time", F.col("amount") > F.col("max_amount"))
 
 
 def fraud_rule_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,26 +120,28 @@ SELECT * FROM rule_alerts
 
 def location_frequency_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who pay from more distinct locations in a day than a rule in force allows: per
-    rule, the first moment of the day at which that holds.
+    rule, the first moment of the day at which that holds."""
+    txns = first_deliveries(spark, base_dir, "user_id", "location", "event_time")
+    return location_alerts(txns, table(spark, base_dir, "fraud_rules"), txn_chunk_rows(spark, base_dir))
+
+
+def location_alerts(txns: DataFrame, rules: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """The alerts among clean transactions.
 
     A user's first payment at each location raises the day's count. These few rows and the
     distinct payment times go through one ordered scan, firsts before times, so every time
     sees the count up to and including itself.
     """
-    txns = first_deliveries(spark, base_dir, "user_id", "location", "event_time").where(
-        "user_id IS NOT NULL AND location IS NOT NULL AND event_time IS NOT NULL"
-    ).withColumn("day", local_day("event_time"))
+    txns = txns.where("user_id IS NOT NULL AND location IS NOT NULL AND event_time IS NOT NULL").withColumn("day", local_day("event_time"))
     firsts = txns.groupBy("user_id", "day", "location").agg(F.min("event_time").alias("event_time"))
     times = txns.select("user_id", "day", "event_time").distinct()
     steps = firsts.select("user_id", "day", "event_time", F.lit(1).alias("new")).unionByName(times.withColumn("new", F.lit(0)))
     counted = scan.running(
         steps, ["user_id", "day"], ["event_time", -F.col("new")], {"location_count": scan.Agg("sum", F.col("new"))},
-        txn_chunk_rows(spark, base_dir),
+        chunk_rows,
     ).where("new = 0")
-    rules = versioned_ranges(
-        table(spark, base_dir, "fraud_rules"), "rule_id", "valid_from", F.struct("max_amount", "max_location_frequency")
-    )
-    broken = match_rules(counted, rules, "event_time", F.col("location_count") > F.col("max_location_frequency"))
+    ranges = versioned_ranges(rules, "rule_id", "valid_from", F.struct("max_amount", "max_location_frequency"))
+    broken = match_rules(counted, ranges, "event_time", F.col("location_count") > F.col("max_location_frequency"))
     first = F.min(F.struct("event_time", "location_count", "max_location_frequency")).alias("first")
     return broken.groupBy("user_id", "day", "rule_id").agg(first).select(
         "user_id", "day", "rule_id", F.col("first.event_time").alias("alert_time"),
