@@ -11,21 +11,43 @@ from tidepool.operators import detectors as D
 from tidepool.operators import joins as J
 from tidepool.operators import windows as W
 from tidepool.plans.common import table
+from tidepool.session import use_utc, work_path
+from tidepool.streaming.matching import match_streams, read_pairs
+from tidepool.streaming.runner import run_available
+from tidepool.tables import stream_table
 
 BAND_LOW, BAND_HIGH = -7_200_000, 36_000_000  # shipments from 2 h before to 10 h after the order
 
 
 def order_shipment_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders joined to their shipment events from 2 h before to 10 h after the order."""
-    orders = table(spark, base_dir, "order_placed").select("order_id", "user_id", "order_time")
-    ships = table(spark, base_dir, "shipments").select("order_id", "shipping_time", "status")
-    pairs = J.interval_join(orders, ships, ["order_id"], "order_time", "shipping_time", BAND_LOW, BAND_HIGH)
+    """Orders joined to their shipment events from 2 h before to 10 h after the order, both read
+    as streams."""
+    root = work_path(spark, "shipment-delays")
+    return shipment_delays(match_run(spark, base_dir, root, "shipments"))
+
+
+def shipment_delays(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         "order_id", "user_id", "order_time", "shipping_time", "status",
         F.expr("(shipping_time - order_time) div 60000").alias("delay_minutes"),
     )
 
 
+def match_run(spark: SparkSession, inbox: str, root: str, other: str, max_files: int | None = None) -> DataFrame:
+    """One run of the join of orders with ``shipments`` or ``payments``: continues from the
+    checkpoint under ``root`` and returns all pairs found so far."""
+    use_utc(spark)
+    # time of the event; columns in which a redelivered event equals the first one
+    columns, time, redelivered = {
+        "shipments": (["order_id", "shipping_time", "status"], "shipping_time", None),
+        "payments": (["order_id", "pay_time"], "pay_time", ["order_id", "pay_time"]),
+    }[other]
+    orders = stream_table(spark, inbox, "order_placed", max_files).select("order_id", "user_id", "amount", "order_time")
+    events = stream_table(spark, inbox, other, max_files).select(*columns)
+    run_available(match_streams(orders, events, ["order_id"], "order_time", time, BAND_LOW, BAND_HIGH, root, redelivered))
+    return read_pairs(orders, events, ["order_id"], root)
+
+
 ORDER_SHIPMENT_DELAY_SQL = """
 SELECT o.order_id, o.user_id, o.order_time, s.shipping_time, s.status,
        CAST(trunc((s.shipping_time - o.order_time) / 60000) AS BIGINT) AS delay_minutes
@@ -35,12 +57,9 @@ WHERE s.shipping_time - o.order_time BETWEEN -7200000 AND 36000000
 
 
 def orders_payments_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders joined to their payments from 2 h before to 10 h after the order, with the delay;
-    a payment delivered again counts once."""
-    orders = table(spark, base_dir, "order_placed").select("order_id", "user_id", "amount", "order_time")
-    paid = table(spark, base_dir, "payments").select("order_id", "pay_time").distinct()
-    pairs = J.interval_join(orders, paid, ["order_id"], "order_time", "pay_time", BAND_LOW, BAND_HIGH)
-    return pairs.select(
+    """Orders joined to their payments from 2 h before to 10 h after the order, with the delay,
+    both read as streams; a payment delivered again counts once."""
+    return match_run(spark, base_dir, work_path(spark, "order-payments"), "payments").select(
         "order_id", "user_id", "amount", "order_time", "pay_time",
         F.expr("(pay_time - order_time) div 60000").alias("delay_minutes"),
     )

@@ -47,22 +47,34 @@ class DayHistory:
 
 def days_of(rows: DataFrame, *times: Column) -> list[str]:
     """The distinct days of some times, as text: at most as many as the calendar has."""
-    found = rows.select(F.explode(F.array(*[local_day(t) for t in times])).alias("day")).distinct()
-    return sorted(str(r.day) for r in found.collect() if r.day is not None)
+    return distinct_days(rows, F.array(*[local_day(t) for t in times]))
 
 
-def new_rows(batch: DataFrame, batch_id: int, history: DayHistory, time: str, key: list[str], order: str | None = None) -> list[str]:
-    """Add a micro-batch to ``history`` without redelivered copies; returns the days it touches.
+def days_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
+    """The distinct days from one time of a row to another, both included."""
+    return distinct_days(rows, F.sequence(local_day(first), local_day(last)))
 
-    Copies share ``key`` and their event time. The first one delivered stays: within the batch the one
-    with the smallest ``order``. Rows without a ``time`` are left out.
+
+def distinct_days(rows: DataFrame, days: Column) -> list[str]:
+    found = rows.select(F.explode(days.cast("array<string>")).alias("day")).distinct()
+    return sorted(r.day for r in found.collect() if r.day is not None)
+
+
+def new_rows(batch: DataFrame, batch_id: int, history: DayHistory, time: str, key: list[str] | None = None, order: str | None = None) -> list[str]:
+    """Add a micro-batch to ``history``; returns the days it touches.
+
+    With a ``key``, redelivered copies are left out: rows that share the key and their event time.
+    The first one delivered stays, within the batch the one with the smallest ``order``. Rows
+    without a ``time`` are left out.
     """
     from tidepool.operators.transforms import first_per_key
 
     batch = batch.where(F.col(time).isNotNull())
-    fresh = first_per_key(batch, key[0], order) if order else batch.dropDuplicates(key)
     days = days_of(batch, F.col(time))
-    if days:
+    if days and not key:
+        history.add(batch.withColumn("day", local_day(time)), batch_id)
+    elif days:
+        fresh = first_per_key(batch, key[0], order) if order else batch.dropDuplicates(key)
         known = history.days(days).where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"known_{k}") for k in key])
         same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in key]
         history.add(fresh.join(known, same, "left_anti").withColumn("day", local_day(time)), batch_id)
