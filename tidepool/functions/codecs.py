@@ -23,10 +23,12 @@ def parse_variant(text: str | Column) -> Column:
     """JSON text to a variant; null when the text is not exactly one valid JSON value.
 
     The parser stops after the first value, so the text is read as the first element of an array
-    with a fixed end: anything after the value makes the array invalid or longer.
+    that ends in the text's own digest: no text can bring that end itself, and anything after the
+    value makes the array invalid or longer.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"end"]')))
-    exact = F.try_variant_get(whole, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    end = F.md5(_c(text).cast("binary"))
+    whole = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"'), end, F.lit('"]')))
+    exact = (F.try_variant_get(whole, "$[1]", "string") == end) & F.try_variant_get(whole, "$[2]", "variant").isNull()
     return F.when(exact, F.try_variant_get(whole, "$[0]", "variant"))
 
 

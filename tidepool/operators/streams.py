@@ -40,3 +40,24 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: li
         F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(o) for o in order])).alias("_last")
     )
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in columns if c not in keys])
+
+
+def unbroken_periods(changes: DataFrame, keys: list[str], time: str, version: str, lives: Column, columns: list[str]) -> DataFrame:
+    """What each key held when: one row per longest period ``[valid_from, valid_to)`` without a change.
+
+    At any time the change with the largest ``version`` among those up to it counts, so changes may
+    arrive in any order and a replayed one starts no period. It gives ``columns`` if ``lives``, else
+    nothing. ``valid_to`` is null while the last period lasts. A key with very many changes is
+    scanned in several tasks.
+    """
+    from tidepool.operators import scan
+
+    held = F.struct(version, F.when(lives, F.struct(*columns)).alias("row"))
+    moments = changes.groupBy(*keys, time).agg(F.max_by(held, F.col(version)).alias("_held"))
+    scanned = scan.running(moments, keys, [time], {
+        "_now": scan.Agg("max", F.col("_held")), "_before": scan.Agg("max", F.col("_held"), exclusive=True),
+    })
+    starts = scanned.where(~F.col("_now.row").eqNullSafe(F.col("_before.row"))).select(*keys, F.col(time).alias("valid_from"), F.col("_now.row").alias("_row"))
+    starts = scan.materialize(starts)
+    ended = scan.running(starts, keys, [-F.col("valid_from")], {"valid_to": scan.Agg("min", F.col("valid_from"), exclusive=True)})
+    return ended.where(F.col("_row").isNotNull()).select(*keys, "valid_from", "valid_to", *[F.col(f"_row.{c}").alias(c) for c in columns])

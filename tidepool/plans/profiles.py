@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.streams import apply_changelog, latest_per_key
+from tidepool.operators.streams import apply_changelog, latest_per_key, unbroken_periods
 from tidepool.plans.common import table
 from tidepool.session import work_path
 
@@ -62,3 +62,28 @@ WITH cur AS (SELECT user_id, name, age FROM (
     WHERE op <> '-D')
 SELECT * FROM cur UNION ALL SELECT * FROM cur
 """
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which profile a user had at any time: one row per unbroken period without a change."""
+    changes = table(spark, base_dir, "profile_changes")
+    return unbroken_periods(changes, ["user_id"], "change_time", "change_id", F.col("op").isin("+I", "+U"), PROFILE[1:])
+
+
+PROFILE_HISTORY_SQL = """
+WITH moments AS (SELECT DISTINCT user_id, change_time AS t FROM profile_changes),
+held AS (
+    SELECT m.user_id, m.t, arg_max(CASE WHEN op IN ('+I', '+U') THEN {'name': name, 'balance': balance, 'age': age, 'email': email} END,
+                                   change_id) AS p,
+           arg_max(op IN ('+I', '+U'), change_id) AS alive
+    FROM moments m JOIN profile_changes c ON c.user_id = m.user_id AND c.change_time <= m.t GROUP BY m.user_id, m.t
+),
+states AS (SELECT user_id, t, CASE WHEN alive THEN CAST(p AS VARCHAR) END AS p FROM held),
+kept AS (
+    SELECT * FROM states QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY t) = 1
+        OR p IS DISTINCT FROM lag(p) OVER (PARTITION BY user_id ORDER BY t)
+),
+periods AS (SELECT *, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS until FROM kept)
+SELECT q.user_id, q.t AS valid_from, until AS valid_to, h.p.name AS name, h.p.balance AS balance, h.p.age AS age, h.p.email AS email
+FROM periods q JOIN held h ON h.user_id = q.user_id AND h.t = q.t WHERE q.p IS NOT NULL
+"""

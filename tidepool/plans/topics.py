@@ -3,7 +3,7 @@ keyed upsert topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import codecs as C
@@ -11,6 +11,10 @@ from tidepool.operators import aggregates as A
 from tidepool.operators import transforms as X
 from tidepool.operators.streams import latest_per_key
 from tidepool.plans.common import table
+from tidepool.session import use_utc, work_path
+from tidepool.streaming.jobs import write_table_stream
+from tidepool.streaming.runner import run_available
+from tidepool.tables import SCHEMAS, stream_table
 
 
 def _topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -52,17 +56,20 @@ FROM m
 """
 
 
-def _order_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = _topic(spark, base_dir, "order-csv").select("kafka_partition", "kafka_offset", "msg_value")
-    parts = C.split_exact("msg_value", ",")
+def _order_line(line: str) -> tuple[list[Column], Column]:
+    """The typed fields of a comma-separated order, and whether it is valid."""
+    parts = C.split_exact(line, ",")
     f = [F.get(parts, i) for i in range(4)]
     amount, ts = C.strict_int(f[2], "int"), C.strict_int(f[3], "bigint")
-    valid = (
-        (F.size(parts) == 4) & (f[0] != "") & (f[1] != "") & amount.isNotNull() & ts.isNotNull()
-    )
-    return msgs.select(
-        "kafka_partition", "kafka_offset", F.coalesce(valid, F.lit(False)).alias("valid"),
-        f[0].alias("_id"), f[1].alias("_user"), amount.alias("_amount"), ts.alias("_ts"),
+    valid = (F.size(parts) == 4) & (f[0] != "") & (f[1] != "") & amount.isNotNull() & ts.isNotNull()
+    return [f[0], f[1], amount, ts], F.coalesce(valid, F.lit(False))
+
+
+def _order_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    fields, valid = _order_line("msg_value")
+    return _topic(spark, base_dir, "order-csv").select(
+        "kafka_partition", "kafka_offset", valid.alias("valid"),
+        *[f.alias(name) for f, name in zip(fields, ["_id", "_user", "_amount", "_ts"])],
     )
 
 
@@ -201,3 +208,53 @@ FROM (SELECT * FROM topic_messages WHERE topic = 'dept-sales-upsert'
       QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY kafka_offset DESC) = 1)
 WHERE msg_value IS NOT NULL
 """
+
+
+def dead_letter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that their reader cannot use, unchanged, from the quarantine that the message
+    stream writes."""
+    root = work_path(spark, "messages")
+    sort_messages_run(spark, base_dir, root)
+    return read_messages(spark, root, "rejected")
+
+
+def unusable(topic: Column, value: str) -> Column:
+    """Whether the reader of ``topic`` has to reject the whole message. Topics without a strict
+    reader reject none."""
+    parsed = C.parse_variant(value)
+    return F.coalesce(
+        F.when(topic == "sensor-json", ~C.is_object(parsed))
+        .when(topic == "order-csv", ~_order_line(value)[1])
+        .when(topic == "user-events", ~C.is_array(parsed))
+        .when(topic == "threshold-updates", C.strict_int(F.col(value)).isNull()),
+        F.lit(False),
+    )
+
+
+def sort_messages_run(spark: SparkSession, inbox: str, root: str, max_files: int | None = None) -> None:
+    """One run of the message stream: one pass over new messages writes the usable ones and the
+    rejected ones to a folder each. Both commit together, so a restart repeats and loses none."""
+    use_utc(spark)
+    messages = stream_table(spark, inbox, "topic_messages", max_files)
+    outcome = F.when(unusable(F.col("topic"), "msg_value"), "rejected").otherwise("accepted")
+    run_available(write_table_stream(messages.withColumn("outcome", outcome), f"{root}/sorted", f"{root}/checkpoint", ["outcome"]))
+
+
+def read_messages(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    """The ``accepted`` or the ``rejected`` messages so far."""
+    kept = spark.read.schema(f"{SCHEMAS['topic_messages']}, outcome STRING").parquet(f"{root}/sorted")
+    return kept.where(F.col("outcome") == outcome).drop("outcome")
+
+
+DEAD_LETTER_MESSAGES_SQL = """
+SELECT * FROM topic_messages WHERE CASE topic
+    WHEN 'sensor-json' THEN NOT coalesce(json_valid(msg_value) AND json_type(TRY_CAST(msg_value AS JSON)) = 'OBJECT', false)
+    WHEN 'user-events' THEN NOT coalesce(json_valid(msg_value) AND json_type(TRY_CAST(msg_value AS JSON)) = 'ARRAY', false)
+    WHEN 'order-csv' THEN NOT coalesce(
+        regexp_full_match(msg_value, '[^,]+,[^,]+,-?[0-9]+,-?[0-9]+', 's')
+        AND TRY_CAST(split_part(msg_value, ',', 3) AS INTEGER) IS NOT NULL
+        AND TRY_CAST(split_part(msg_value, ',', 4) AS BIGINT) IS NOT NULL, false)
+    WHEN 'threshold-updates' THEN NOT coalesce(
+        regexp_full_match(msg_value, '-?[0-9]+') AND TRY_CAST(msg_value AS BIGINT) IS NOT NULL, false)
+    ELSE false END
+"""
