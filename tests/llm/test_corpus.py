@@ -287,6 +287,12 @@ LONG = "A sentence of running text that says something about the river. " * 9
     "<div class='site has-sidebar'><article><h1>Title</h1><p>Lead</p>{0}<p>More</p></article><div class=sidebar>Side</div></div>",
     "<div class=header-layout><div><h1>Title</h1><p>Lead</p><div class=text>{0}</div><p>More</p></div></div>",
     "<main class=page><h1>Title</h1><div>Lead</div><div class=body><div>{0}</div></div><div>More</div></main><div class=comments-area>{0}{0}{0}</div>",
+    "<article><header class=entry-header><h1>Title</h1><p>Lead</p></header><div class=body>{0}</div><p>More</p></article>",
+    "<article><div class=article-header><h1>Title</h1></div><p>Lead</p><div class=body>{0}</div><p>More</p></article>",
+    "<main><header><h1>Title</h1></header><p>Lead</p><div>{0}</div><p>More</p></main>",
+    "<form id=f action=/><div class=x><h1>Title</h1><p>Lead</p><div>{0}</div><p>More</p></div></form>",
+    "<article><h1>Title</h1><section class=related-work>Lead</section>{0}<section class=social-impact>More</section>"
+    "<div class=related-posts>Other</div><div class=share-buttons>Share</div><form class=signup>Mail</form></article>",
     "<div id=top><a href=/>Home</a> <a href=/all>All pages</a></div><div class=post><h2>Title</h2><p>Lead</p><div class=body>{0}</div><p>More</p></div>",
 ])
 def test_main_text_is_the_whole_article(page):
@@ -344,3 +350,26 @@ def test_pipeline_keeps_unlabelled_documents(spark, docs, rows):
 
     kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows if any(map(str.isalpha, r[1] or "")))
+
+
+def test_pipeline_keeps_extra_columns_and_fills_languages(spark, docs):
+    """Columns named like those that the operators add come through each stage unchanged."""
+    import corpus_pipeline
+
+    clashing = "lang_pred score held_out base entities kept n_bytes n_removed n_spans _row _text fp component_id".split()
+    extra = docs.select("*", *[F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in clashing])
+    kept = extra.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == extra.columns
+    rows = kept.where("doc_id IS NOT NULL").collect()
+    assert rows and all(r[c] == f"{c} {r.doc_id}" for r in rows for c in clashing)
+    assert {r.lang for r in rows} == {"en"}
+    assert corpus_pipeline.pack_sequences(spark, kept, "").count() >= len(rows)
+
+
+def test_long_identifiers_count_as_seeds(spark):
+    """Made-up addresses of over 100 characters teach the words before them."""
+    texts = [f"please write to {c * 120}@mail.example.org today" for c in "abcdefghijkl"] + ["please write to nobody@home today"]
+    found = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [len(r.entities) for r in found.orderBy("doc_id").collect()] == [1] * 13

@@ -27,7 +27,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTAINERS = set("html body main article section div td th table ul ol dl blockquote nav header footer aside form figure".split())
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-BOILERPLATE_TAGS = set("nav footer aside form header menu dialog button select head".split())
+BOILERPLATE_TAGS = set("nav footer aside header menu dialog button select head".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter"
     r"|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I,
@@ -37,6 +37,24 @@ BOILERPLATE_NAMES = re.compile(
 # Class tokens that say what a page has or lacks, not what the container is.
 MODIFIERS = re.compile(r"(?:^|(?<=\s))(?:has|with|no|without|is|hide|show)[_-]\S*", re.I)
 DISCUSSION = re.compile(r"comment|disqus|replies", re.I)
+# What a boilerplate word may be joined with inside an article and still mean boilerplate: ``ad-box``
+# or ``related-posts``, but not ``related-work``.
+COMPANIONS = set(
+    "area article articles bar block bottom box button buttons container content entry form group icons inner items left link"
+    " links list page panel post posts right section signup site slot stories top unit wrap wrapper".split()
+)
+
+
+def means_boilerplate(label: str, in_article: bool) -> bool:
+    """Whether a container's class, id or role names boilerplate. A header inside an article is part of it."""
+    if not in_article:
+        return bool(BOILERPLATE_NAMES.search(label))
+    for name in label.lower().split():
+        parts = [p for p in re.split(r"[\W\d_]+", name) if p]
+        words = [p for p in parts if BOILERPLATE_NAMES.fullmatch(p) and p not in ("header", "masthead")]
+        if words and all(p in words or p in COMPANIONS for p in parts):
+            return True
+    return False
 
 
 class Container(NamedTuple):
@@ -86,10 +104,12 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         else:
             given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[4] or "")}
             label = MODIFIERS.sub("", " ".join(given.values()))
-            named = bool(BOILERPLATE_NAMES.search(label))
+            in_article = any(tree[i].tag in ("article", "main") for i in stack)
+            # A form may be a wrapper around the whole page, so it counts like a name.
+            named = tag == "form" or means_boilerplate(label, in_article)
             if tag == "main" or tag == "article" and not named:
                 titled.add(stack[-1])
-            aside = tag in BOILERPLATE_TAGS and not (tag == "header" and any(tree[i].tag == "article" for i in stack))
+            aside = tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)
             step = tag + "".join(f".{x}" for x in sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
             tree.append(Container(stack[-1], tag, f"{tree[stack[-1]].path}/{step}", label, aside, named and tag not in ("html", "body", "article", "main")))
             stack.append(len(tree) - 1)

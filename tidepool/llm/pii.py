@@ -10,6 +10,7 @@ standard form, such as a local phone number after words that elsewhere precede p
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -111,7 +112,7 @@ def mentions(text: str) -> list[tuple]:
     for kind, start, end in spans:
         before = " ".join(re.findall(r"\w+", text[max(0, start - 80) : start].lower())[-3:])
         surface = text[start:end]
-        out.append((kind, start, end, surface if len(surface) <= 100 else None, before, "address" if "@" in surface else "number"))
+        out.append((kind, start, end, surface if len(surface) <= 100 else hashlib.sha256(surface.encode()).hexdigest(), before, "address" if "@" in surface else "number"))
     return out
 
 
@@ -123,7 +124,7 @@ def confident_patterns(found: DataFrame) -> DataFrame:
     accepted in an earlier round vouch, and their worth stays as it was then, so no pattern raises its
     own worth, neither directly nor through others.
     """
-    edges = stored(found.where("surface IS NOT NULL AND before <> ''").groupBy("surface", "before", "form").agg(F.max("kind").alias("kind")), "mentions")
+    edges = stored(found.where("before <> ''").groupBy("surface", "before", "form").agg(F.max("kind").alias("kind")), "mentions")
     seeds = edges.where("kind IS NOT NULL").select("before", "form", F.col("kind").alias("as_kind")).distinct()
     graph = edges.join(seeds, ["before", "form"]).withColumn("sure", (F.coalesce(F.col("kind"), F.lit("")) == F.col("as_kind")).cast("double"))
     accepted = []
