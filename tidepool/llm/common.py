@@ -11,10 +11,19 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+# Whether Spark removes the shuffle files of a query when it ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back, so that a lost executor
-    costs a re-read and not a recomputation."""
+    costs a re-read and not a recomputation. Its shuffle files go once it is written."""
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    kept = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, kept)
     return spark.read.schema(df.schema).parquet(path)
