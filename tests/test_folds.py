@@ -1,10 +1,14 @@
 """True folds checked against plain Python over the same rows, in the stated order."""
 
 import os
+import random
 from collections import defaultdict, deque
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
+from tidepool.operators import custom, detectors
 from tidepool.plans import orders, sensors
 
 
@@ -90,3 +94,39 @@ def test_sensor_streak_alerts(spark, data_root):
                 count = 0
         got = [tuple(r) for r in sensors.sensor_streak_alerts(spark, base).collect()]
         assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("chunk_rows", [3, 1000])
+def test_streaks_of_one_device_with_scheduled_resets(spark, chunk_rows):
+    rnd = random.Random(5)
+    rows = sorted((rnd.randint(0, 300), i, rnd.random() < 0.8) for i in range(400))
+    want, count, pending = [], 0, deque()
+    for t, i, hot in rows:
+        while pending and pending[0] <= t:
+            pending.popleft()
+            count = 0
+        count = count + 1 if hot else 0
+        if hot:
+            pending.append(t + 20)
+        if count == 3:
+            want.append(i)
+            count = 0
+    df = spark.createDataFrame([("d", *r) for r in rows], "k STRING, t BIGINT, i BIGINT, hot BOOLEAN")
+    got = detectors.streak_alerts(df, ["k"], ["t", "i"], "t", "hot", 3, 20, ["i"], chunk_rows)
+    assert sorted(r.i for r in got.collect()) == sorted(want) and want
+
+
+def test_a_fold_that_starts_afresh_is_spread_over_tasks(spark):
+    # one key; every tenth row sets the level, the others report and raise it
+    df = spark.range(2000).select(F.lit("hot").alias("k"), F.col("id").alias("t"))
+
+    def step(level, row):
+        level = 0 if row["t"] % 10 == 0 else level + 1
+        return level, [{"t": row["t"], "level": level}]
+
+    folded = custom.keyed_fold(df, ["k"], ["t"], lambda: None, step, "t bigint, level bigint", fresh=F.col("t") % 10 == 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if partitions were large
+    rows = folded.select("*", F.spark_partition_id().alias("task")).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == 2000 and all(r.level == r.t % 10 for r in rows)
+    assert len({r.task for r in rows}) > 1

@@ -128,3 +128,22 @@ def test_hot_key_holding_a_third_is_split_evenly(spark):
     sizes = [r["count"] for r in chunked.where(F.col("k") == "hot").groupBy("_chunk").count().collect()]
     assert len(sizes) == 20 and max(sizes) <= 2 * chunk_rows
     assert chunked.where(F.col("k") != "hot").agg(F.max("_chunk")).first()[0] == 0
+
+
+def test_far_off_values_leave_chunks_even(spark):
+    # 20,000 rows within a second and a few with tiny or huge times, with and without keys
+    rows = [("hot", 1_700_000_000_000 + i % 1000, i) for i in range(20_000)]
+    rows += [("hot", 5, -1), ("hot", None, -2), ("hot", 9_000_000_000_000_000, -3), ("b", 7, -4)]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT, seq BIGINT")
+    for keys in [["k"], []]:
+        chunked, _, chunk_rows = scan.with_chunks(df, keys, ["t", "seq"], chunk_rows=1000)
+        sizes = [r["count"] for r in chunked.groupBy("_chunk").count().collect()]
+        assert sum(sizes) == len(rows) and len(sizes) >= 15 and max(sizes) <= 2 * chunk_rows
+        # a null time sorts first
+        assert scan.row_numbers(df, keys, ["t", "seq"], "rn", 1000).where("seq = -2").first().rn == 1
+
+
+def test_dense_rows_are_copied_at_most_twice(spark):
+    df = spark.range(5000).select((F.col("id") % 50).alias("t"), F.lit("a").alias("k"))
+    chunked, _, _ = scan.with_chunks(df, ["k"], ["t"], chunk_rows=100, reach=20)
+    assert chunked.count() <= 3 * 5000

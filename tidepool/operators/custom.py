@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators import scan
+
 
 def keyed_fold(
     df: DataFrame,
@@ -30,6 +32,7 @@ def keyed_fold(
     step: Callable[[Any, dict], tuple[Any, list[dict]]],
     out_schema: str | T.StructType,
     on_end: Callable[[Any, tuple], list[dict]] | None = None,
+    fresh: Column | None = None,
 ) -> DataFrame:
     """Fold each key's rows in ``order``: ``step(state, row) -> (state, outputs)``.
 
@@ -42,13 +45,19 @@ def keyed_fold(
     Rows are hash-partitioned by key and sorted within partitions; each task
     streams its Arrow batches and carries the state across batch boundaries, so
     memory is bounded by one key's state, not by its rows. A fold is sequential
-    within a key by nature, so one key's rows are processed by one task.
+    within a key by nature, so one key's rows are processed by one task, unless
+    ``fresh`` marks the rows whose outcome does not depend on the state before them:
+    each such row then starts a part of its own, and parts are spread over all tasks.
+    ``order`` must be a total order for that, and ``on_end`` would run for each part.
     Timers are part of the state: ``step`` fires the ones due before the row.
     """
     if df.isStreaming:
         from tidepool.streaming.stateful import keyed_fold_stream
 
         return keyed_fold_stream(df, keys, order, init, step, out_schema)
+    if fresh is not None:
+        df = scan.running(df, keys, order, {"_part": scan.Agg("count", F.when(fresh, F.lit(1)))})
+        keys = [*keys, "_part"]
     fields = [f.name for f in (T._parse_datatype_string(out_schema) if isinstance(out_schema, str) else out_schema).fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

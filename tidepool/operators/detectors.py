@@ -101,40 +101,26 @@ def overflow_alerts(df: DataFrame, keys: list[str], order: list[str], value: str
 
 
 def streak_alerts(df: DataFrame, keys: list[str], order: list[str], clock: str, hot: str, n: int,
-                  reset_after: int, carry: list[str]) -> DataFrame:
+                  reset_after: int, carry: list[str], chunk_rows: int | None = None) -> DataFrame:
     """Alert when a key has ``n`` hot rows in a row (boolean column ``hot``).
 
     A non-hot row resets the count, and so does an alert. Every hot row also
     schedules a reset ``reset_after`` later (clock units); scheduled resets are
     never cancelled and fire before any row at or after their due time.
     One output row per alert with ``keys`` and ``carry`` of the n-th hot row.
-    """
-    from collections import deque
-
-    from tidepool.operators.custom import keyed_fold
 
-    def step(state, row):
-        count, pending = state
-        t = row[clock]
-        fired = False
-        while pending and pending[0] <= t:
-            pending.popleft()
-            fired = True
-        if fired:
-            count = 0
-        out = []
-        if row[hot]:
-            count += 1
-            pending.append(t + reset_after)
-            if count == n:
-                out.append({**{k: row[k] for k in keys}, **{c: row[c] for c in carry}})
-                count = 0
-        else:
-            count = 0
-        return (count, pending), out
-
-    types = dict(df.dtypes)
-    cols = list(dict.fromkeys(keys + carry))
-    schema = ", ".join(f"`{c}` {types[c]}" for c in cols)
-    needed = list(dict.fromkeys(keys + order + [clock, hot] + carry))
-    return keyed_fold(df.select(*needed), keys, order, lambda: (0, deque()), step, schema)
+    All resets but those by alerts are known from the rows alone. They stand as rows of
+    their own among the others, and numbering the hot rows between two resets finds the
+    alerts, so a key with very many rows is spread over many tasks.
+    """
+    is_hot = F.coalesce(F.col(hot), F.lit(False))
+    needed = list(dict.fromkeys(keys + order + [clock] + carry))
+    rows = df.select(*needed, F.lit(1).alias("_kind"), is_hot.alias("_hot"), F.col(clock).alias("_at"))
+    due = rows.where(F.col("_hot") & F.col(clock).isNotNull()).select(
+        *needed, F.lit(0).alias("_kind"), F.lit(False).alias("_hot"), (F.col(clock) + F.lit(reset_after)).alias("_at")
+    )
+    resets = {"_streak": scan.Agg("count", F.when(~F.col("_hot"), F.lit(1)))}
+    marked = scan.running(rows.unionByName(due), keys, ["_at", "_kind", *order], resets, chunk_rows)
+    streaks = scan.materialize(marked.where(F.col("_hot")).select(*needed, "_streak"))
+    numbered = scan.row_numbers(streaks, [*keys, "_streak"], order, "_nth", chunk_rows)
+    return numbered.where(F.col("_nth") % F.lit(n) == 0).select(*dict.fromkeys(keys + carry))

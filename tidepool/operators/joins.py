@@ -176,7 +176,7 @@ def reserve_stock(orders: DataFrame, updates: DataFrame, key: str, order_id: str
     sets the level. An order is ``not_ready`` before any level (never retried),
     ``invalid`` without a quantity, ``confirmed`` when the level covers it (the level
     drops) and ``refused`` otherwise. A refusal leaves the level, so prefix sums
-    cannot express this: it is a fold per key.
+    cannot express this: it is a fold, which every update starts afresh.
     """
     from tidepool.operators.custom import keyed_fold
 
@@ -207,4 +207,5 @@ def reserve_stock(orders: DataFrame, updates: DataFrame, key: str, order_id: str
         return level, [{order_id: row["_oid"], key: row[key], "outcome": outcome, "stock_after": after}]
 
     schema = f"`{order_id}` string, `{key}` {key_type}, outcome string, stock_after bigint"
-    return keyed_fold(merged, [key], ["_t", "_kind", "_stock", "_oid"], lambda: None, step, schema)
+    return keyed_fold(merged, [key], ["_t", "_kind", "_stock", "_oid"], lambda: None, step, schema,
+                      fresh=F.col("_kind") == 0)

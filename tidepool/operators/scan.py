@@ -7,7 +7,9 @@ the whole job. Here rows are first cut into *chunks*:
 
 * a key with at most ``chunk_rows`` rows is one chunk;
 * a hot key is split into ranges of its first order column, about ``chunk_rows``
-  rows each (keys without any key columns are treated as one hot key).
+  rows each (keys without any key columns are treated as one hot key). Quantiles of a
+  sample set the limits, so bursts and far-off values leave the ranges even. Rows with
+  equal values stay together.
 
 Each chunk is scanned by an ordinary window partitioned by ``(keys, chunk)``. A
 summary per hot chunk (count, sum, min, max, first) is folded in chunk order into
@@ -22,6 +24,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +33,7 @@ from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 _MIN_CHUNK_ROWS = 1000
+_SAMPLES = 32  # sampled rows for each chunk
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,33 @@ def default_chunk_rows(spark, total: int) -> int:
     return max(_MIN_CHUNK_ROWS, math.ceil(total / max(1, 4 * partitions)))
 
 
+def _limits(sample: Column, n: Column, chunk_rows: int, reach: int | None) -> Column:
+    """The values at which the second and each later chunk starts, in ascending order.
+
+    With ``reach``, limits are rounded to its multiples: a row then lies within
+    ``reach`` of at most two later chunks, however dense the rows are.
+    """
+    m = F.ceil(n / F.lit(chunk_rows)).cast("int")
+    ordered = F.sort_array(sample)
+    picked = F.transform(F.sequence(F.lit(1), m - 1), lambda i: F.get(ordered, F.floor(i * F.size(sample) / m).cast("int")))
+    if reach:
+        picked = F.transform(picked, lambda v: F.ceil(v / F.lit(reach)) * F.lit(reach))
+    return F.when((m > 1) & (F.size(sample) > 0), F.array_distinct(picked))
+
+
+def _halvings(limits: Column) -> Column:
+    """The step widths of a binary search in ``limits``: falling powers of two."""
+    top = F.floor(F.log2(F.size(limits))).cast("int")
+    return F.transform(F.sequence(top, F.lit(0), F.lit(-1)), lambda b: F.pow(F.lit(2), b).cast("int"))
+
+
+def _place(limits: Column, steps: Column, value: Column) -> Column:
+    """How many limits are at most ``value`` (0 for null, which sorts first)."""
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) <= value, at + step).otherwise(at)
+    ).cast("long")
+
+
 def with_chunks(
     df: DataFrame,
     keys: list[str],
@@ -98,59 +130,59 @@ def with_chunks(
 ) -> tuple[DataFrame, DataFrame | None, int]:
     """Add ``_chunk`` to ``df``; return it, the hot-key table (or None) and chunk_rows.
 
-    The hot-key table has one row per hot key with its chunk count; its size is
+    The hot-key table has one row per hot key with its row count; its size is
     bounded by ``total / chunk_rows``. With ``reach``, a row is also copied, with
     ``_halo`` true, into every later chunk whose range starts within ``reach`` of
     its first order value, so a range frame looking back ``reach`` is complete
     inside each chunk.
     """
-    spark = df.sparkSession
-    p = _numeric(df, order[0])
-    base = df.withColumn("_p", p)
+    base = df.withColumn("_p", _numeric(df, order[0]))
     if chunk_rows is None:
-        chunk_rows = default_chunk_rows(spark, base.count())
-
-    def place(lo: Column, hi: Column, m: Column, value: Column) -> Column:
-        raw = F.floor((value - lo) * m / (hi - lo + F.lit(1)))
-        return F.coalesce(F.least(raw, m - F.lit(1)), F.lit(0)).cast("long")
+        chunk_rows = default_chunk_rows(df.sparkSession, base.count())
+    # a hash picks the sample, so that a repeated task cuts at the same values
+    hashed = F.xxhash64(*[F.col(k) for k in keys], *[_as_col(o) for o in order])
+    sampled = F.pmod(hashed, F.lit(max(1, chunk_rows // _SAMPLES))) == 0
 
     if not keys:
-        stats = base.agg(F.count(F.lit(1)).alias("n"), F.min("_p").alias("lo"), F.max("_p").alias("hi"))
-        n, lo, hi = stats.first()
-        if not n or n <= chunk_rows or lo is None:
+        stats = base.agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.when(sampled, F.col("_p"))).alias("sample"))
+        limits = stats.select(_limits(F.col("sample"), F.col("n"), chunk_rows, reach)).first()[0]
+        if not limits:
             out = base.withColumn(CHUNK, F.lit(0).cast("long"))
             if reach is not None:
                 out = out.withColumn("_halo", F.lit(False))
             return out.drop("_p"), None, chunk_rows
-        params = (F.lit(lo), F.lit(hi), F.lit(math.ceil(n / chunk_rows)))
-        hot = None
-        joined = base
-        is_hot = F.lit(True)
+        # one constant, however many limits there are
+        cut = F.split(F.lit(",".join(map(str, limits))), ",").cast("array<bigint>")
+        steps = F.array(*[F.lit(2 ** b) for b in range(len(limits).bit_length() - 1, -1, -1)])
+        hot, joined, is_hot = None, base, F.lit(True)
     else:
-        hot = (
-            base.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_hn"), F.min("_p").alias("_hlo"), F.max("_p").alias("_hhi"))
-            .where(F.col("_hn") > F.lit(chunk_rows))
-            .withColumn("_hm", F.ceil(F.col("_hn") / F.lit(chunk_rows)))
+        hot = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > F.lit(chunk_rows))
+        named = hot.select(*[F.col(k).alias(f"_hk_{k}") for k in keys], "_hn")
+
+        def same_key(left: DataFrame, right: DataFrame) -> Column:
+            return reduce(and_, [left[k].eqNullSafe(right[f"_hk_{k}"]) for k in keys])
+
+        # bounded: at most total / chunk_rows hot keys, and as many limits
+        points = base.where(sampled).select(*keys, "_p")
+        cuts = (
+            points.join(F.broadcast(named), same_key(points, named))
+            .groupBy(*[f"_hk_{k}" for k in keys])
+            .agg(_limits(F.collect_list("_p"), F.first("_hn"), chunk_rows, reach).alias("_cut"))
+            .where(F.size("_cut") > 0)
+            .withColumn("_steps", _halvings(F.col("_cut")))
         )
-        hot_keys = hot.select([F.col(k).alias(f"_hk_{k}") for k in keys] + ["_hm", "_hlo", "_hhi"])
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & base[k].eqNullSafe(hot_keys[f"_hk_{k}"])
-        # bounded: at most total / chunk_rows hot keys
-        joined = base.join(F.broadcast(hot_keys), cond, "left").drop(*[f"_hk_{k}" for k in keys])
-        params = (F.col("_hlo"), F.col("_hhi"), F.col("_hm"))
-        is_hot = F.col("_hm").isNotNull()
-    own = F.when(is_hot, place(*params, F.col("_p"))).otherwise(F.lit(0)).cast("long")
+        joined = base.join(F.broadcast(cuts), same_key(base, cuts), "left").drop(*[f"_hk_{k}" for k in keys])
+        cut, steps, is_hot = F.col("_cut"), F.col("_steps"), F.col("_cut").isNotNull()
+    own = F.when(is_hot, _place(cut, steps, F.col("_p"))).otherwise(F.lit(0).cast("long"))
     if reach is None:
         out = joined.withColumn(CHUNK, own)
     else:
-        last = F.when(is_hot, place(*params, F.col("_p") + F.lit(reach))).otherwise(F.lit(0)).cast("long")
-        out = joined.withColumn("_own", own).withColumn(CHUNK, F.explode(F.sequence(F.col("_own"), F.greatest(last, F.col("_own")))))
+        last = F.when(is_hot, _place(cut, steps, F.col("_p") + F.lit(reach))).otherwise(F.lit(0).cast("long"))
+        out = joined.withColumn("_own", own).withColumn(CHUNK, F.explode(F.sequence(F.col("_own"), last)))
         out = out.withColumn("_halo", F.col(CHUNK) != F.col("_own")).drop("_own")
     if keys:
-        out = out.withColumn("_hot", is_hot)
-    return out.drop("_hm", "_hlo", "_hhi", "_p"), hot, chunk_rows
+        out = out.withColumn("_hot_key", is_hot)
+    return out.drop("_cut", "_steps", "_p"), hot, chunk_rows
 
 
 def range_frame(
@@ -290,7 +322,7 @@ def running(
     else:
         # summaries come from the scanned rows, which are already partitioned by
         # (keys, chunk): the aggregate needs no shuffle and reuses the scan's exchange
-        hot_rows = scanned if not keys else scanned.where(F.col("_hot"))
+        hot_rows = scanned if not keys else scanned.where(F.col("_hot_key"))
         order_struct = F.struct(*order_cols)
         summ = hot_rows.groupBy(*keys, CHUNK).agg(
             F.count(F.lit(1)).alias("_s_rows"),
