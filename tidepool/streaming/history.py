@@ -95,11 +95,11 @@ def revise(detect: Callable[[DataFrame], DataFrame], user: str, time: str, reach
         return
     fresh = history.days(days).where(F.col("batch_id") == batch_id)
     before = F.col(time) - reach
-    touched = fresh.select(F.col(user).alias("own_user"), F.explode(F.array(local_day(time), local_day(before))).alias("own_day")).distinct()
-    starts = days_of(fresh, F.col(time), before)
+    touched = fresh.select(F.col(user).alias("own_user"), F.explode(F.sequence(local_day(before), local_day(time))).alias("own_day")).distinct()
+    starts = days_between(fresh, before, F.col(time))
     if not starts:
         return
-    needed = days_of(fresh, *[t + after for t in (F.col(time), before) for after in (0, DAY_MS)])
+    needed = days_between(fresh, before, F.col(time) + -(-reach // DAY_MS) * DAY_MS)
     same_user = F.col(user).eqNullSafe(F.col("own_user"))
     known = history.days(needed).where(F.col("batch_id") <= batch_id).join(touched.select("own_user").distinct(), same_user, "left_semi")
     own = same_user & (F.col("day") == F.col("own_day"))
