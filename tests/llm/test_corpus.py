@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -301,17 +302,30 @@ def test_main_text_is_the_whole_article(page):
     assert html.text_at(page, max(points, key=points.get)) == f"Title Lead {LONG}More"
 
 
-def test_nearest_vectors_reach_recall(spark, data_root):
-    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
-    data = table.toPandas().sort_values("vec_id")
+def uneven_vectors() -> pd.DataFrame:
+    """10,000 vectors around 50 centres; their lengths differ by up to four times."""
+    random = np.random.default_rng(4)
+    x = random.normal(size=(50, 48))[random.integers(0, 50, 10_000)] + random.normal(size=(10_000, 48))
+    x *= random.uniform(0.5, 2, (10_000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
+    return pd.DataFrame({"vec_id": np.arange(10_000), "embedding": x.tolist()})
+
+
+@pytest.mark.parametrize("source", ["table", "uneven"])
+def test_nearest_vectors_reach_recall(spark, data_root, source):
+    if source == "table":
+        table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
+        data = table.toPandas().sort_values("vec_id")
+    else:
+        data = uneven_vectors()
+        table = spark.createDataFrame(data)
     x = np.stack(data["embedding"].to_list()).astype(float)
-    got = vectors.nearest(table, "vec_id % 20 = 0", 20).toPandas()
+    got = dict(list(vectors.nearest(table, "vec_id % 20 = 0", 20).toPandas().groupby("query_id")))
     ids, hits, total = data["vec_id"].to_numpy(), 0, 0
     for i in np.flatnonzero(ids % 20 == 0):
         scores = x @ x[i]
         scores[i] = -np.inf
         want = ids[np.lexsort((ids, -scores))[:20]]
-        own = got[got["query_id"] == ids[i]].sort_values("rank")
+        own = got[ids[i]].sort_values("rank")
         assert list(own["rank"]) == list(range(1, 21)) and own["score"].is_monotonic_decreasing
         hits, total = hits + len(set(want) & set(own["vec_id"])), total + 20
     assert hits / total >= 0.9

@@ -26,9 +26,8 @@ TREES = 12
 LEAF = 256
 # Candidates that a query looks at, as a share of all points; one found in several trees counts
 # as often. Vectors without clusters, whose neighbours are hardly nearer than the rest, need this
-# many for a recall over 0.9.
-SEARCH = 1.0
-SEARCH_LEAST = 8_000
+# many for a recall over 0.9, above all if their lengths differ.
+SEARCH = 1.5
 
 
 class Forest:
@@ -122,7 +121,7 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
     for leaf, n in placed.groupBy("leaf").count().collect():
         sizes[leaf] = n
 
-    enough = max(int(search * count), SEARCH_LEAST)
+    enough = int(search * count)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
