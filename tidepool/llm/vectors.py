@@ -161,7 +161,10 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
         return pd.DataFrame(rows, columns=["query", "point", "score"]).astype({"query": "int64", "point": "int64", "score": "float64"})
 
     scored = routed.groupBy("part").cogroup(placed.groupBy("part")).applyInPandas(rank, "query bigint, point bigint, score double")
-    best = scored.groupBy("query", "point").agg(F.max("score").alias("score")).join(members, "point")
+    best = scored.groupBy("query", "point").agg(F.max("score").alias("score"))
+    # Each part sends its own best points; only the best of all, ties included, need their ids.
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"))
+    best = best.withColumn("n", F.rank().over(by_score)).where(F.col("n") <= k + 1).join(members, "point")
     by_point = Window.partitionBy("query").orderBy(F.desc("score"), F.expr("ids[0]"))
     best = best.withColumn("n", F.row_number().over(by_point)).where(F.col("n") <= k + 1)
     pairs = best.join(asked.select(F.col("point").alias("query"), F.col("vec_id").alias("query_id")), "query")
