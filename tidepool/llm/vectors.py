@@ -24,6 +24,8 @@ from tidepool.llm.common import stored
 SAMPLE = 50_000
 TREES = 12
 LEAF = 256
+# Indexed vectors that one group of leaves holds on average: it bounds what a task loads at once.
+PART = 20_000
 # Candidates that a query looks at, as a share of all points; one found in several trees counts
 # as often. Vectors without clusters, whose neighbours are hardly nearer than the rest, need this
 # many for a recall over 0.9, above all if their lengths differ.
@@ -115,7 +117,7 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
                 leaf = found[:, t]
                 yield pa.RecordBatch.from_arrays([pa.array(leaf % groups), pa.array(leaf), *batch.columns], ["part", "leaf", "point", "v"])
 
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = -(-count * trees // PART)
     placed = points.mapInArrow(place, "part bigint, leaf bigint, point bigint, v array<double>")
     sizes = np.zeros(trees << depth, dtype=np.int64)  # bounded with the sample
     for leaf, n in placed.groupBy("leaf").count().collect():
