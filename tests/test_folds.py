@@ -130,3 +130,30 @@ def test_a_fold_that_starts_afresh_is_spread_over_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(rows) == 2000 and all(r.level == r.t % 10 for r in rows)
     assert len({r.task for r in rows}) > 1
+
+
+def test_window_apply_calls_the_function_with_whole_windows(spark):
+    hour = 3_600_000
+    rows = [("a", 0, 1.0), ("a", hour - 1, None), ("a", hour, 3.0), (None, 5, 4.0), (None, 6, 5.0), ("b", None, 6.0)]
+    df = spark.createDataFrame(rows, "user string, t long, amount double")
+
+    def describe(key, start, end, rows):
+        hours = (end - start).total_seconds() / 3600
+        return [{"user": key[0], "start": start, "hours": hours, "t": t, "amount": a} for t, a in zip(rows["t"], rows["amount"])]
+
+    got = custom.window_apply(
+        df, ["user"], F.timestamp_millis("t"), "1 hour", describe, "user string, start timestamp, hours double, t long, amount double"
+    ).select("user", F.unix_millis("start"), "hours", "t", "amount")
+    want = [("a", 0, 1.0, 0, 1.0), ("a", 0, 1.0, hour - 1, None), ("a", hour, 1.0, hour, 3.0), (None, 0, 1.0, 5, 4.0), (None, 0, 1.0, 6, 5.0)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_window_apply_serves_many_windows_at_a_time(spark):
+    """Far more windows than Arrow batches: the function must not cost a data frame for each."""
+    df = spark.range(200_000).select((F.col("id") % 1000).alias("user"), F.timestamp_seconds(F.col("id") * 60).alias("t"))
+    out = custom.window_apply(
+        df, ["user"], F.col("t"), "1 minute", lambda key, start, end, rows: [{"user": key[0], "n": len(rows["t"])}], "user long, n long"
+    )
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+    assert out.agg(F.count("*"), F.sum("n")).first()[:] == (200_000, 200_000)

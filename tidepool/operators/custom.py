@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidepool.operators import scan
 
@@ -157,19 +159,27 @@ def window_apply(
     keys: list[str],
     ts: Column,
     size: str,
-    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, dict[str, list]], list[dict]],
     schema: str,
 ) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and tumbling window.
 
-    A window's rows are bounded by its length, which keeps each group small.
+    ``rows`` maps each column but the keys to the list of its values in the window, nulls as
+    None; ``fn`` returns output rows. Most windows hold a few rows only, so they reach Python
+    many at a time and as plain lists: a data frame for each would cost far more than ``fn``.
+    A window's rows are bounded by its length, which keeps each list small.
     """
-    framed = df.select("*", F.window(ts, size).alias("_w")).select(
-        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
-    ).drop("_w")
+    names = [c for c in df.columns if c not in keys]
+    windows = df.groupBy(*keys, F.window(ts, size).alias("_w")).agg(F.collect_list(F.struct(*names)).alias("_rows"))
+    listed = windows.select("_w.start", "_w.end", *keys, *[F.col("_rows")[c].alias(f"_{i}") for i, c in enumerate(names)])
+    out_schema = to_arrow_schema(T._parse_datatype_string(schema))
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        return fn(key, pdf["window_start"].iloc[0], pdf["window_end"].iloc[0], pdf)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[dict] = []
+            bounds = [column.to_pandas() for column in batch.columns[:2]]
+            for start, end, *row in zip(*bounds, *[column.to_pylist() for column in batch.columns[2:]]):
+                out.extend(fn(tuple(row[: len(keys)]), start, end, dict(zip(names, row[len(keys) :]))))
+            yield pa.RecordBatch.from_pylist(out, schema=out_schema)
 
-    return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(per_group, schema)
+    return listed.mapInArrow(run, schema)

@@ -4,6 +4,9 @@ preview."""
 
 from __future__ import annotations
 
+import math
+from statistics import median
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -128,13 +131,13 @@ def user_defined_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _window_spread(key, start, end, rows: pd.DataFrame) -> pd.DataFrame:
-    amounts = rows["amount"].dropna()
-    return pd.DataFrame([{
-        "user_id": key[0], "window_start": start, "window_end": end, "txn_count": len(rows),
-        "median_amount": float(amounts.median()) if len(amounts) else None,
-        "spread": float(amounts.max() - amounts.min()) if len(amounts) else None,
-    }])
+def _window_spread(key, start, end, rows: dict[str, list]) -> list[dict]:
+    amounts = [a for a in rows["amount"] if a is not None and not math.isnan(a)]
+    return [{
+        "user_id": key[0], "window_start": start, "window_end": end, "txn_count": len(rows["amount"]),
+        "median_amount": median(amounts) if amounts else None,
+        "spread": max(amounts) - min(amounts) if amounts else None,
+    }]
 
 
 def user_defined_window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
