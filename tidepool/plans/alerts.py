@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import local_day
+from tidepool.operators import scan
 from tidepool.plans.common import table
 from tidepool.plans.logins import BURSTS_SQL, failure_bursts
 from tidepool.plans.payments import (
@@ -72,7 +73,8 @@ def read_alert_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_alerts(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Alerts of the three payment checks, each with the ``day`` it starts on."""
-    pairs = small_then_large(txns).select(*alert(
+    chunk_rows = scan.chunk_rows_for(txns)
+    pairs = small_then_large(txns, chunk_rows).select(*alert(
         "fraud_small_then_large", "large_time", "small_tx_id", None, local_day("small_time"),
         "User %s paid %.2f (%s) and %d s later %.2f (%s)", "user_id", "small_amount", "small_tx_id", "seconds", "large_amount", "large_tx_id",
     ))
@@ -80,7 +82,7 @@ def payment_alerts(txns: DataFrame, rules: DataFrame) -> DataFrame:
         "fraud_rule_alerts", "event_time", "tx_id", "rule_id", local_day("event_time"),
         "User %s paid %.2f (%s), more than rule %s allows", "user_id", "amount", "tx_id", "rule_id",
     ))
-    places = location_alerts(txns, rules).withColumn("source", F.col("day").cast("string")).select(*alert(
+    places = location_alerts(txns, rules, chunk_rows).withColumn("source", F.col("day").cast("string")).select(*alert(
         "location_frequency_alerts", "alert_time", "source", "rule_id", F.col("day"),
         "User %s paid from %d places in a day, more than rule %s allows", "user_id", "location_count", "rule_id",
     ))

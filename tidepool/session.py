@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 500_000
+
 UTC_SESSION = {
     "spark.sql.session.timeZone": "UTC",
 }
@@ -47,6 +51,24 @@ def use_utc(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffles_for(rows: int, *sessions: SparkSession) -> Iterator[None]:
+    """Within this block, shuffles have at least one partition per ``ROWS_PER_TASK`` of ``rows``.
+
+    What one task sorts or groups then stays the same however many rows there are. More
+    partitions than that are left alone, and the setting is put back at the end.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = [(session, session.conf.get(name)) for session in sessions]
+    try:
+        for session, partitions in before:
+            session.conf.set(name, max(int(partitions), -(-rows // ROWS_PER_TASK)))
+        yield
+    finally:
+        for session, partitions in before:
+            session.conf.set(name, partitions)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

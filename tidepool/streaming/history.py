@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import DAY_MS, local_day
+from tidepool.session import shuffles_for
 
 
 class DayHistory:
@@ -74,10 +75,11 @@ def new_rows(batch: DataFrame, batch_id: int, history: DayHistory, time: str, ke
     if days and not key:
         history.add(batch.withColumn("day", local_day(time)), batch_id)
     elif days:
-        fresh = first_per_key(batch, key[0], order) if order else batch.dropDuplicates(key)
         known = history.days(days).where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"known_{k}") for k in key])
         same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in key]
-        history.add(fresh.join(known, same, "left_anti").withColumn("day", local_day(time)), batch_id)
+        with shuffles_for(batch.count() + known.count(), batch.sparkSession, history.spark):
+            fresh = first_per_key(batch, key[0], order) if order else batch.dropDuplicates(key)
+            history.add(fresh.join(known, same, "left_anti").withColumn("day", local_day(time)), batch_id)
     return days
 
 
@@ -100,14 +102,22 @@ def revise(detect: Callable[[DataFrame], DataFrame], user: str, time: str, reach
     if not starts:
         return
     needed = days_between(fresh, before, F.col(time) + -(-reach // DAY_MS) * DAY_MS)
-    same_user = F.col(user).eqNullSafe(F.col("own_user"))
-    known = history.days(needed).where(F.col("batch_id") <= batch_id).join(touched.select("own_user").distinct(), same_user, "left_semi")
-    own = same_user & (F.col("day") == F.col("own_day"))
-    now = detect(known.drop("day", "batch_id")).join(touched, own, "left_semi").withColumn("change", F.lit(1))
-    said = results.days(starts).where(F.col("batch_id") < batch_id).drop("batch_id").join(touched, own, "left_semi")
-    names = [c for c in now.columns if c != "change"]
-    changes = now.unionByName(said.withColumn("change", -F.col("change"))).groupBy(*names).agg(F.sum("change").cast("int").alias("change"))
-    results.add(changes.where("change <> 0"), batch_id)
+    held = history.days(needed).where(F.col("batch_id") <= batch_id)
+    known = held.drop("day", "batch_id")
+    with shuffles_for(held.count(), history.spark):
+        if held.where(F.col("batch_id") < batch_id).isEmpty():
+            # All rows are new, so every user-day is touched and nothing was said about them before.
+            changes = detect(known).withColumn("change", F.lit(1))
+        else:
+            same_user = F.col(user).eqNullSafe(F.col("own_user"))
+            own = same_user & (F.col("day") == F.col("own_day"))
+            known = known.join(touched.select("own_user").distinct(), same_user, "left_semi")
+            now = detect(known).join(touched, own, "left_semi").withColumn("change", F.lit(1))
+            said = results.days(starts).where(F.col("batch_id") < batch_id).drop("batch_id").join(touched, own, "left_semi")
+            changes = now.unionByName(said.withColumn("change", -F.col("change")))
+        names = [c for c in changes.columns if c != "change"]
+        changes = changes.groupBy(*names).agg(F.sum("change").cast("int").alias("change"))
+        results.add(changes.where("change <> 0"), batch_id)
 
 
 def standing(results: DayHistory) -> DataFrame:
