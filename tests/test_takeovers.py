@@ -39,3 +39,15 @@ def test_the_latest_break_in_counts_and_limits_are_exact(spark):
     events = spark.createDataFrame(first + again + slow + payments, takeovers.EVENT)
     got = {r.tx_id: (r.login_offset, r.login_time) for r in takeovers.takeovers(events).collect()}
     assert got == {"a": (4, 309_998), "b": (8, day + 8)}
+
+
+def test_a_busy_users_payments_do_not_meet_every_break_in(spark):
+    """Made-up events: 200 break-ins of one user and a payment after each."""
+    events = []
+    for i in range(200):
+        t = i * 1_000
+        events += [(f"login {4 * i + j}", 4 * i + j, "u", "success" if j == 3 else "fail", None, t + j, None) for j in range(4)]
+        events.append((f"payment {i}", i, "u", "success", 5000.0, t + 10, f"t{i}"))
+    found = takeovers.takeovers(spark.createDataFrame(events, takeovers.EVENT))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.tx_id: r.login_offset for r in found.collect()} == {f"t{i}": 4 * i + 3 for i in range(200)}

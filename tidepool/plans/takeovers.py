@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import local_day
-from tidepool.operators.joins import interval_join
+from tidepool.operators import scan
+from tidepool.operators.joins import as_of_latest
 from tidepool.operators.patterns import match_sequence
 from tidepool.plans.common import FIRST_TXNS_SQL
 from tidepool.session import use_utc, work_path
@@ -72,9 +73,10 @@ def takeovers(events: DataFrame) -> DataFrame:
     payments = events.where(F.col("tx_id").isNotNull() & succeeded & (F.col("amount") > LARGE)).select(
         "tx_id", "user_id", "amount", F.col("event_time").alias("payment_time")
     )
-    pairs = interval_join(break_ins, payments, ["user_id"], "login_time", "payment_time", 0, PAYMENT_MS, upper_inclusive=False)
-    latest = F.max(F.struct("login_time", "login_offset", "day")).alias("login")
-    return pairs.groupBy("tx_id", "user_id", "amount", "payment_time").agg(latest).select(
+    # Only the latest break-in before a payment counts, so a busy user's payments never meet all of them.
+    logins = scan.materialize(break_ins.select("user_id", "login_time", F.struct("login_time", "login_offset", "day").alias("login")))
+    latest = as_of_latest(payments, logins, ["user_id"], "payment_time", "login_time", ["login_time"], ["login"], "tx_id")
+    return latest.where(F.col("payment_time") - F.col("login.login_time") < PAYMENT_MS).select(
         "tx_id", "user_id", "amount", "payment_time", "login.login_offset", "login.login_time", "login.day"
     )
 
