@@ -331,6 +331,15 @@ def test_nearest_vectors_reach_recall(spark, data_root, source):
     assert hits / total >= 0.9
 
 
+def test_leaves_of_a_query_meet_in_few_parts():
+    pick = np.random.default_rng(3)
+    forest = vectors.Forest(pick.normal(size=(4000, 16)).astype(np.float32), depth=6, trees=12)
+    size = forest.part_size(211)
+    assert size * 211 >= 12 << 6
+    opened = [np.array(forest.search(v, np.full(12 << 6, 62), 6000)) for v in pick.normal(size=(50, 16)).astype(np.float32)]
+    assert sum(len(np.unique(to // size)) for to in opened) < 0.75 * sum(len(np.unique(to % 211)) for to in opened)
+
+
 def test_nearest_of_odd_vectors(spark):
     data = [(i, [1.0, 0.0]) for i in range(45)] + [(100, [0.0, 0.0]), (101, None), (102, [1.0, float("nan")]), (103, [1.0, None]), (120, [-1.0, 0.5])]
     table = spark.createDataFrame(data, "vec_id long, embedding array<float>")

@@ -83,6 +83,13 @@ class Forest:
                 total += int(sizes[leaf])
         return found
 
+    def part_size(self, most: int) -> int:
+        """Leaves for each of at most ``most`` parts: whole subtrees, as a query that opens a leaf often opens those beside it."""
+        size = 1
+        while (len(self.normals) << self.depth) > size * most:
+            size *= 2
+        return size
+
 
 def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search: float = SEARCH) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` largest inner products of each query.
@@ -106,16 +113,17 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
         return spark.createDataFrame([], empty)
     sample = points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE).toPandas()["v"]
     depth = max(0, int(np.ceil(np.log2(min(count, SAMPLE) / LEAF))))
-    forest = spark.sparkContext.broadcast(Forest(np.stack(sample.to_list()).astype(np.float32), depth, trees))
+    planes = Forest(np.stack(sample.to_list()).astype(np.float32), depth, trees)
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    forest, size = spark.sparkContext.broadcast(planes), planes.part_size(groups)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = forest.value.leaves(np.stack(batch.column(1).to_pylist()).astype(np.float32))
             for t in range(trees):
                 leaf = found[:, t]
-                yield pa.RecordBatch.from_arrays([pa.array(leaf % groups), pa.array(leaf), *batch.columns], ["part", "leaf", "point", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(leaf // size), pa.array(leaf), *batch.columns], ["part", "leaf", "point", "v"])
 
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = points.mapInArrow(place, "part bigint, leaf bigint, point bigint, v array<double>")
     sizes = np.zeros(trees << depth, dtype=np.int64)  # bounded with the sample
     for leaf, n in placed.groupBy("leaf").count().collect():
@@ -128,7 +136,7 @@ def nearest(vectors: DataFrame, queries: str, k: int, trees: int = TREES, search
             rows = []
             for point, v in zip(*[c.to_pylist() for c in batch.columns]):
                 to = np.array(forest.value.search(np.array(v, dtype=np.float32), sizes, enough))
-                rows += [(part, point, v, to[to % groups == part]) for part in np.unique(to % groups)]
+                rows += [(part, point, v, to[to // size == part]) for part in np.unique(to // size)]
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["part", "query", "q", "leaves"])
 
