@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -152,6 +153,31 @@ def test_suffix_order_is_lexicographic():
     assert list(same) == [False, *(a == b for a, b in zip(windows, windows[1:]))]
 
 
+def test_long_repetitive_passages_take_little_memory(monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 1 << 14)
+    pick = random.Random(4)
+    pieces = [b"%d %s end %d" % (i % 7, b"so it goes. " * pick.randrange(100, 400), i) for i in range(150)]
+    first = np.array([pick.randrange(100) for _ in pieces])
+    tracemalloc.start()
+    found = substrings.seen_earlier(pieces, first, 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    least = {}
+    for p, f in zip(pieces, first):
+        for at in range(len(p) - 49):
+            least[p[at : at + 50]] = min(f, least.get(p[at : at + 50], f))
+    for p, f, got in zip(pieces, first, found):
+        assert got.tolist() == [least[p[at : at + 50]] < f for at in range(len(p) - 49)]
+    assert most < 80 * sum(map(len, pieces))
+
+
+def test_seeds_travel_in_few_bytes():
+    pick = np.random.default_rng(5)
+    owner = np.repeat(np.arange(1000, 6000), 20)
+    sent = substrings.seeds_by_bucket(owner, pick.integers(0, 1 << 63, len(owner), dtype=np.uint64), 48)
+    assert sum(len(x) for c in ("docs", "keys") for x in sent.column(c).to_pylist()) < 6 * len(owner)
+
+
 def test_fingerprints_and_edits(docs, rows):
     got = fingerprints.compare_with_next(docs).collect()
     ordered = sorted(((r[0] if r[0] is not None else -1), r[1] or "") for r in rows)

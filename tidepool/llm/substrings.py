@@ -26,6 +26,7 @@ from tidepool.llm.fingerprints import common_start
 SEED_BYTES = 16
 BLOCK_BYTES = 1 << 19
 SEEDS_HELD = 1 << 20
+WINDOWS_COMPARED = 1 << 15
 
 
 def leading_words(data: np.ndarray) -> np.ndarray:
@@ -95,18 +96,24 @@ def seed_keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
+def seeds_by_bucket(owner: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """``bucket``, ``docs`` (compressed: neighbours mostly have the same document or the next) and ``keys``."""
+    import zstandard
+
+    order, bounds, place = by_bucket(hashes, buckets)
+    owner, keys, packer = owner[order], seed_keys(hashes)[order], zstandard.ZstdCompressor(level=1)
+    parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
+    docs = pa.array([packer.compress(packed((owner[p],))) for p in parts], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(place), docs, pa.array([keys[p].tobytes() for p in parts], pa.binary())], ["bucket", "docs", "keys"])
+
+
 def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """``doc_id`` and ``seeds``: the smallest hashes of its windows that another document has too.
 
     Windows without such a hash occur in one document only, so their text need not travel.
     """
 
-    def emit(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        owner, hashes = (np.concatenate(x) for x in zip(*held))
-        order, bounds, place = by_bucket(hashes, buckets)
-        owner, keys = owner[order], seed_keys(hashes)[order]
-        split = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(place), split(owner), split(keys)], ["bucket", "docs", "keys"])
+    import zstandard
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -115,13 +122,15 @@ def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             held.append((np.array([b[0] for b in block], dtype=np.int64)[part], hashes))
             size += len(hashes)
             if size >= SEEDS_HELD:
-                yield emit(held)
+                yield seeds_by_bucket(*map(np.concatenate, zip(*held)), buckets)
                 held, size = [], 0
         if held:
-            yield emit(held)
+            yield seeds_by_bucket(*map(np.concatenate, zip(*held)), buckets)
 
     def shared(table: pa.Table) -> pa.Table:
-        owner, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("keys", np.int32)))
+        sent = list(zip(table.column("docs").to_pylist(), table.column("keys").to_pylist()))
+        owner = np.concatenate([unpacked(zstandard.decompress(d), 1, len(k) // 4)[0] for d, k in sent])
+        keys = np.frombuffer(b"".join(k for _, k in sent), np.int32)
         order = np.argsort(keys, kind="stable")
         owner, keys = owner[order], keys[order]
         group = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -277,19 +286,56 @@ def suffix_sort(text: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.nd
     return order, np.r_[False, rank[order[1:]] == rank[order[:-1]]]
 
 
+def equal_windows(text: np.ndarray, starts: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The class of equal windows that each window at ``starts`` is in; a start and the smallest ``first`` of each class."""
+    order, same = suffix_sort(text, starts, width)
+    heads = np.flatnonzero(~same)
+    kind = np.empty(len(starts), dtype=np.int32)
+    kind[order] = np.cumsum(~same) - 1
+    return kind, starts[order[heads]], np.minimum.reduceat(first[order], heads)
+
+
+def window_names(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each whole window, to deal them out."""
+    strings = smallest_hashes(text, SEED_BYTES)
+    names = strings[starts + width - SEED_BYTES]
+    for at in range(0, width - SEED_BYTES, SEED_BYTES):
+        names = names * np.uint64(0x9E3779B97F4A7C15) + strings[starts + at]
+    return names ^ (names >> np.uint64(32))
+
+
 def seen_earlier(pieces: list[bytes], first: np.ndarray, width: int) -> list[np.ndarray]:
-    """For each piece, which of its windows a piece with a smaller ``first`` document holds."""
+    """For each piece, which of its windows a piece with a smaller ``first`` document holds.
+
+    Only a block of pieces is sorted at once. One window of each class then stands for its block, and
+    those of all blocks are compared in parts, dealt out by hash. So a passage that very many texts
+    share, or one that repeats itself at length, needs little more memory than its text.
+    """
     sizes = np.array([len(p) for p in pieces])
-    text = np.frombuffer(b"".join(pieces), np.uint8)
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    ends = np.cumsum(sizes)
+    block = (ends - 1) // BLOCK_BYTES if ends[-1] > 2 * BLOCK_BYTES else np.zeros_like(ends)
+    kinds, heads, least, names = [], [], [], []
+    for own in np.split(np.arange(len(pieces)), np.flatnonzero(np.diff(block)) + 1):
+        text = np.frombuffer(b"".join(pieces[own[0] : own[-1] + 1]), np.uint8)
+        windows = sizes[own] - width + 1
+        skipped = np.arange(len(own)) * (width - 1)  # the last bytes of a piece start no window
+        starts = np.arange(windows.sum()) + np.repeat(skipped, windows)
+        kind, head, low = equal_windows(text, starts, np.repeat(first[own], windows), width)
+        kinds.append(kind + sum(map(len, heads)))
+        names.append(window_names(text, head, width) if block[-1] else head)
+        heads.append(head + ends[own[0]] - sizes[own[0]])
+        least.append(low)
+    head, low, name = map(np.concatenate, (heads, least, names))
+    if len(heads) > 1:
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        part = name % np.uint64(len(head) // WINDOWS_COMPARED + 1)
+        order = np.argsort(part, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            data = text[head[own][:, None] + np.arange(width)].ravel()
+            kind, _, lowest = equal_windows(data, np.arange(len(own)) * width, low[own], width)
+            low[own] = lowest[kind]
     windows = sizes - width + 1
-    owner = np.repeat(np.arange(len(pieces)), windows)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    order, same = suffix_sort(text, begins[owner] + offset, width)
-    equal = np.cumsum(~same) - 1
-    least = np.minimum.reduceat(first[owner[order]], np.flatnonzero(~same))
-    found = np.zeros(len(owner), dtype=bool)
-    found[order] = least[equal] < first[owner[order]]
+    found = np.concatenate([low[kind] for kind in kinds]) < np.repeat(first, windows)
     return np.split(found, np.cumsum(windows)[:-1])
 
 
