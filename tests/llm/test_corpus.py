@@ -144,6 +144,21 @@ def test_repeats_equal_brute_force(docs, rows):
     assert sorted((r[0] or -1, *r[1:4], bytes(r[4])) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("renamed", [False, True])
+def test_texts_are_shuffled_once_to_remove_repeats(spark, docs, tmp_path, renamed):
+    docs.write.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = spark.read.parquet(str(tmp_path / "docs"))
+        found = substrings.remove_repeats(read.toDF("doc_id", "text", "lang", "a", "b") if renamed else read)
+        found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#", plan)) == 1
+
+
 def test_suffix_order_is_lexicographic():
     text = np.frombuffer("".join(random.Random(1).choice("ab") for _ in range(200)).encode() * 3, np.uint8)
     starts = np.arange(len(text) - 50)

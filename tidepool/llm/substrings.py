@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import stored
@@ -108,7 +108,7 @@ def seeds_by_bucket(owner: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.R
 
 
 def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """``doc_id`` and ``seeds``: the smallest hashes of its windows that another document has too.
+    """``doc_id`` and ``_seeds``: the smallest hashes of its windows that another document has too.
 
     Windows without such a hash occur in one document only, so their text need not travel.
     """
@@ -140,7 +140,7 @@ def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
 
     sent = docs.select("doc_id", "_text").mapInArrow(send, "bucket int, docs binary, keys binary")
     found = sent.groupBy("bucket").applyInArrow(shared, "doc_id bigint, seed int")
-    return found.groupBy("doc_id").agg(F.collect_list("seed").alias("seeds"))
+    return found.groupBy("doc_id").agg(F.collect_list("seed").alias("_seeds"))
 
 
 def packed(columns: tuple[np.ndarray, ...]) -> bytes:
@@ -157,6 +157,15 @@ def unpacked(data: bytes, rows: int, count: int) -> np.ndarray:
     return table
 
 
+def whole_text() -> Column:
+    return F.coalesce("text", F.lit("")).alias("_text")
+
+
+def with_id(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``docs`` joined to what was found for their ids, which is then named ``_doc``."""
+    return docs.join(found.withColumnRenamed("doc_id", "_doc"), F.col("doc_id").cast("bigint") == F.col("_doc"), how)
+
+
 def copied_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``mark``, ``end`` (length in bytes) and ``first``, the smallest id with the very same text."""
     named = stored(docs.select("doc_id", F.col("_mark").alias("mark"), F.octet_length("_text").cast("long").alias("end"),
@@ -164,7 +173,7 @@ def copied_texts(docs: DataFrame) -> DataFrame:
     return named.join(named.groupBy("name").agg(F.min("doc_id").alias("first")), "name").drop("name")
 
 
-def to_buckets(docs: DataFrame, firsts: DataFrame, width: int, buckets: int) -> DataFrame:
+def to_buckets(docs: DataFrame, seeds: DataFrame, width: int, buckets: int) -> DataFrame:
     """Rows of ``bucket`` and ``pieces``: the compressed pieces of one block of texts that hold a shared seed."""
     import zstandard
 
@@ -190,7 +199,7 @@ def to_buckets(docs: DataFrame, firsts: DataFrame, width: int, buckets: int) ->
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            doc, mark, seeds, text = batch.columns
+            doc, mark, seeds, text = batch.columns[:4]
             ends, values = seeds.offsets.to_numpy(), seeds.values.to_numpy()
             for i, (d, m, t) in enumerate(zip(doc.to_pylist(), mark.to_pylist(), text.to_pylist())):
                 yield d, m, values[ends[i] : ends[i + 1]], t
@@ -199,8 +208,9 @@ def to_buckets(docs: DataFrame, firsts: DataFrame, width: int, buckets: int) ->
         for block in blocks(rows(batches), width):
             yield emit(block)
 
-    seeds = shared_seeds(docs, width, buckets).join(firsts, "doc_id", "left_semi")
-    found = docs.join(seeds, "doc_id").select("doc_id", "_mark", "seeds", "_text")
+    # All columns come along: only then are these the very rows that are joined to their spans later, and shuffled once.
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "_mark")]
+    found = with_id(docs, seeds).select(F.col("_doc").alias("doc_id"), "_mark", "_seeds", whole_text(), *others)
     return found.mapInArrow(run, "bucket int, pieces binary")
 
 
@@ -393,9 +403,11 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             out.append(np.array(rows, dtype=np.int64).T)
         return pa.table([pa.array(c) for c in np.concatenate(out, axis=1)], names=names)
 
-    texts = stored(copied_texts(docs), "copies")
+    named = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_mark", whole_text())
+    texts = stored(copied_texts(named), "copies")
     copies = texts.where((F.col("doc_id") > F.col("first")) & (F.col("end") >= width))
-    found = to_buckets(docs, texts.where("doc_id = first").select("doc_id"), width, buckets).groupBy("bucket")
+    seeds = shared_seeds(named, width, buckets).join(texts.where("doc_id = first"), "doc_id", "left_semi")
+    found = to_buckets(docs, seeds, width, buckets).groupBy("bucket")
     return found.applyInArrow(run, "doc_id bigint, mark bigint, start bigint, end bigint").unionByName(
         copies.select("doc_id", "mark", F.lit(0).cast("long").alias("start"), "end")
     )
@@ -406,14 +418,15 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     A byte goes if a ``width``-byte string over it also starts in a document with a smaller
     ``doc_id``. Rows with the same id never remove each other's bytes. Null text counts as empty; a
-    row without an id keeps its text and removes nothing.
+    row without an id keeps its text and removes nothing. Every action on the result searches anew,
+    so store it if it is read more than once.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    own = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_mark", F.crc32("_text"))
-    texts = own.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "_mark", "_text")
-    spans = repeated_spans(texts, width).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    spans = stored(spans.withColumnRenamed("doc_id", "_doc").withColumnRenamed("mark", "_m"), "spans")
-    joined = own.drop("_text").join(spans, (F.col("doc_id") == F.col("_doc")) & (F.col("_mark") == F.col("_m")), "left")
+    own = docs.where("doc_id IS NOT NULL").withColumn("_mark", F.crc32(F.coalesce("text", F.lit(""))))
+    spans = repeated_spans(own, width).groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "end")).alias("_spans"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    joined = with_id(own, spans, "left").select(*columns, whole_text(), F.expr("filter(_spans, x -> x.mark = _mark)").alias("_spans"))
+    nameless = docs.where("doc_id IS NULL").select(*columns, whole_text(), F.lit(None).cast(joined.schema["_spans"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -433,6 +446,5 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *made], [*batch.schema.names[:-2], "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.coalesce("text", F.lit("")).alias("_text"), "_spans").mapInArrow(
-        cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
-    )
+    # In this order: Spark keeps needless aliases in the first part of a union, and with them would shuffle the texts again.
+    return nameless.union(joined).mapInArrow(cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
