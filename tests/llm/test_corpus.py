@@ -8,11 +8,12 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, fingerprints, html, language, licenses, packing, pii, queries, simhash, substrings, vectors
+from tidepool.llm import bpe, common, fingerprints, html, language, licenses, packing, pii, queries, simhash, substrings, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "the river runs over old stones while birds sing near a quiet mill and children walk home after rain".split()
@@ -437,3 +438,23 @@ def test_long_identifiers_count_as_seeds(spark):
     texts = [f"please write to {c * 120}@mail.example.org today" for c in "abcdefghijkl"] + ["please write to nobody@home today"]
     found = pii.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert [len(r.entities) for r in found.orderBy("doc_id").collect()] == [1] * 13
+
+
+def test_workers_hold_few_rows_and_give_memory_back(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([batch.num_rows] * batch.num_rows)], ["id", "n"])
+
+    found = common.map_rows(spark.range(0, 1200, 1, 1), sizes, "id bigint, n bigint").collect()
+    assert [r.id for r in found] == list(range(1200))
+    assert max(r.n for r in found) <= common.ROWS_AT_ONCE
+
+    class Table:
+        def mapInArrow(self, run, schema):
+            return run(iter([pa.RecordBatch.from_pydict({"id": list(range(n))}) for n in (1200, 0, 7)]))
+
+    released = []
+    pool = type("Pool", (), {"release_unused": lambda self: released.append(1)})()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    assert sum(b.num_rows for b in common.map_rows(Table(), sizes, "")) == 1207
+    assert len(released) == 3

@@ -23,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidepool.llm.common import map_rows
+
 LEAF_CHARS = 4096
 RUN_CHARS = 256
 CACHE_PIECES = 1_000_000
@@ -171,14 +173,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = False) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                ids = [own.encode(t or "") for t in batch.column(1).to_pylist()]
-                columns = [batch.column(0), pa.array(ids, pa.binary())]
-                if decode:
-                    columns.append(pa.array([own.decode(x) for x in ids], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
+        for batch in batches:
+            ids = [own.encode(t or "") for t in batch.column(1).to_pylist()]
+            columns = [batch.column(0), pa.array(ids, pa.binary())]
+            if decode:
+                columns.append(pa.array([own.decode(x) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
     schema = "doc_id bigint, ids binary" + ", decoded string" * decode
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(run, schema)
+    return map_rows(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text"), run, schema)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.common import map_rows
+
 FEATURES = 1 << 13
 BLOCK_CHARS = 1 << 20
 
@@ -57,7 +59,7 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 300, ridg
             packed = np.packbits(presence(batch.column(1).to_pylist()), axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in packed], pa.binary())], ["lang", "bits"])
 
-    rows = sorted((r[0], bytes(r[1])) for r in sample.mapInArrow(bits, "lang string, bits binary").collect())
+    rows = sorted((r[0], bytes(r[1])) for r in map_rows(sample, bits, "lang string, bits binary").collect())
     names = sorted({r[0] for r in rows})
     if not rows:
         return [], np.zeros((FEATURES, 0), dtype=np.float32)
@@ -78,20 +80,18 @@ def identify(docs: DataFrame, names: list[str], matrix: np.ndarray) -> DataFrame
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-                scores = unit(presence(texts)) @ matrix
-                lettered = [bool(names) and any(map(str.isalpha, t or "")) for t in texts]
-                best = scores.argmax(axis=1) if names else np.zeros(len(texts), int)
-                share = np.clip((scores.max(axis=1) + 1) / 2, 0, 1) if names else np.zeros(len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array([names[b] if ok else "und" for b, ok in zip(best, lettered)], pa.string()),
-                     pa.array([float(s) if ok else 0.0 for s, ok in zip(share, lettered)], pa.float64())],
-                    [*batch.schema.names, "lang_pred", "score"],
-                )
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            scores = unit(presence(texts)) @ matrix
+            lettered = [bool(names) and any(map(str.isalpha, t or "")) for t in texts]
+            best = scores.argmax(axis=1) if names else np.zeros(len(texts), int)
+            share = np.clip((scores.max(axis=1) + 1) / 2, 0, 1) if names else np.zeros(len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([names[b] if ok else "und" for b, ok in zip(best, lettered)], pa.string()),
+                 pa.array([float(s) if ok else 0.0 for s, ok in zip(share, lettered)], pa.float64())],
+                [*batch.schema.names, "lang_pred", "score"],
+            )
 
     docs = docs.drop("lang_pred", "score")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, lang_pred string, score double")
+    return map_rows(docs, run, f"{schema}, lang_pred string, score double")

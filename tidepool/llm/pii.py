@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import stored
+from tidepool.llm.common import map_rows, stored
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -156,7 +156,7 @@ def find(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, "_found"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    scanned = stored(docs.mapInArrow(run, f"{schema}, _found {MENTIONS}").withColumn("_row", F.monotonically_increasing_id()), "scanned")
+    scanned = stored(map_rows(docs, run, f"{schema}, _found {MENTIONS}").withColumn("_row", F.monotonically_increasing_id()), "scanned")
     each = scanned.where("size(_found) > 0").select("_row", F.inline("_found"))
     more = each.where("kind IS NULL").join(confident_patterns(each), ["before", "form"])
     more = more.groupBy(F.col("_row").alias("_r")).agg(F.collect_list(F.struct("start", F.col("as_kind").alias("kind"), "end")).alias("_more"))

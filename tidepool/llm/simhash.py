@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import stored
+from tidepool.llm.common import map_rows, stored
 from tidepool.llm.components import connected_components
 
 LOW_BITS = 0x5555555555555555
@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             found = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(run, "doc_id bigint, fp bigint")
+    return map_rows(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text"), run, "doc_id bigint, fp bigint")
 
 
 def counts_grid(bits: np.ndarray) -> np.ndarray:

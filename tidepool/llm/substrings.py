@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import stored
+from tidepool.llm.common import map_rows, stored
 from tidepool.llm.fingerprints import common_start
 
 SEED_BYTES = 16
@@ -138,7 +138,7 @@ def shared_seeds(docs: DataFrame, width: int, buckets: int) -> DataFrame:
         several = np.repeat(several, np.diff(np.r_[group, len(keys)]))
         return pa.table({"doc_id": owner[several], "seed": keys[several]})
 
-    sent = docs.select("doc_id", "_text").mapInArrow(send, "bucket int, docs binary, keys binary")
+    sent = map_rows(docs.select("doc_id", "_text"), send, "bucket int, docs binary, keys binary")
     found = sent.groupBy("bucket").applyInArrow(shared, "doc_id bigint, seed int")
     return found.groupBy("doc_id").agg(F.collect_list("seed").alias("_seeds"))
 
@@ -211,7 +211,7 @@ def to_buckets(docs: DataFrame, seeds: DataFrame, width: int, buckets: int) -> D
     # All columns come along: only then are these the very rows that are joined to their spans later, and shuffled once.
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "_mark")]
     found = with_id(docs, seeds).select(F.col("_doc").alias("doc_id"), "_mark", "_seeds", whole_text(), *others)
-    return found.mapInArrow(run, "bucket int, pieces binary")
+    return map_rows(found, run, "bucket int, pieces binary")
 
 
 class ByteHashes:
@@ -447,4 +447,4 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     # In this order: Spark keeps needless aliases in the first part of a union, and with them would shuffle the texts again.
-    return nameless.union(joined).mapInArrow(cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    return map_rows(nameless.union(joined), cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
