location_frequency_alerts: look only at days with enough places

Symptom: The job shuffled many times more data than it read, because each pass of the ordered scan removed redelivered payments again.
Evidence: On 0.05 GB it wrote 366 MB of shuffle data and read 557 MB, with 1115 CPU seconds a GB.
Fix: Payments are cleaned once and written as three columns. Only user-days with more distinct locations than the strictest rule allows go on to the ordered scan, whose input is written once too. The list of these days is broadcast only while Spark finds its written size small.
Effect: at 1 GB of input CPU 963 -> 556 s, shuffle 3.88 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 4326 -> 2013 s, shuffle 24.37 -> 11.60 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 8.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1072 -> 648 s, shuffle 3.93 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.52 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -121,21 +121,25 @@ SELECT * FROM rule_alerts
 def location_frequency_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who pay from more distinct locations in a day than a rule in force allows: per
     rule, the first moment of the day at which that holds."""
-    txns = first_deliveries(spark, base_dir, "user_id", "location", "event_time")
+    txns = scan.materialize(first_deliveries(spark, base_dir, "user_id", "location", "event_time").select("user_id", "location", "event_time"))
     return location_alerts(txns, table(spark, base_dir, "fraud_rules"), txn_chunk_rows(spark, base_dir))
 
 
 def location_alerts(txns: DataFrame, rules: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """The alerts among clean transactions.
+    """The alerts among clean transactions, which are read three times.
 
-    A user's first payment at each location raises the day's count. These few rows and the
-    distinct payment times go through one ordered scan, firsts before times, so every time
-    sees the count up to and including itself.
+    Only days on which a user pays from more locations than the strictest rule allows can hold
+    one. There, a user's first payment at each location raises the day's count. These few rows
+    and the distinct payment times go through one ordered scan, firsts before times, so every
+    time sees the count up to and including itself.
     """
     txns = txns.where("user_id IS NOT NULL AND location IS NOT NULL AND event_time IS NOT NULL").withColumn("day", local_day("event_time"))
+    txns = txns.join(_many_places(txns, rules), ["user_id", "day"], "left_semi")
     firsts = txns.groupBy("user_id", "day", "location").agg(F.min("event_time").alias("event_time"))
     times = txns.select("user_id", "day", "event_time").distinct()
-    steps = firsts.select("user_id", "day", "event_time", F.lit(1).alias("new")).unionByName(times.withColumn("new", F.lit(0)))
+    steps = scan.materialize(
+        firsts.select("user_id", "day", "event_time", F.lit(1).alias("new")).unionByName(times.withColumn("new", F.lit(0)))
+    )
     counted = scan.running(
         steps, ["user_id", "day"], ["event_time", -F.col("new")], {"location_count": scan.Agg("sum", F.col("new"))},
         chunk_rows,
@@ -149,6 +153,17 @@ def location_alerts(txns: DataFrame, rules: DataFrame, chunk_rows: int | None =
     )
 
 
+def _many_places(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``day`` with more distinct locations than the strictest rule version allows.
+
+    Written out, so that Spark knows its size and sends it to the payments only if it is small.
+    """
+    strictest = rules.agg(F.min("max_location_frequency").alias("strictest"))
+    places = txns.groupBy("user_id", "day").agg(F.countDistinct("location").alias("places"))
+    # one row, however many rules there are
+    return scan.materialize(places.join(F.broadcast(strictest), F.col("places") > F.col("strictest")).select("user_id", "day"))
+
+
 LOCATION_FREQUENCY_ALERTS_SQL = f"""
 WITH {FIRST_TXNS_SQL},
 paid AS (
