@@ -24,6 +24,21 @@ def test_a_first_load_is_read_as_stored_and_later_ones_by_user(spark, tmp_path):
     assert {(r.user, r.n) for r in standing(results).collect()} == {("a", 2), ("b", 1), (None, 1)}
 
 
+def test_a_batch_is_not_read_again_to_count_it(spark, tmp_path):
+    """A stream's source is read anew for each use of a batch: for its days, its first copies and its rows."""
+    read = spark.sparkContext.accumulator(0)
+
+    def row(values):
+        read.add(1)
+        return values
+
+    history = DayHistory(spark, f"{tmp_path}/rows", ROW)
+    rows = spark.sparkContext.parallelize([(1, "a", 5), (1, "a", 5), (2, None, 86_400_000), (3, "b", None)], 1).map(row)
+    assert new_rows(spark.createDataFrame(rows, ROW), 0, history, "t", ["id"], "t") == ["1970-01-01", "1970-01-02"]
+    assert read.value == 3 * 4
+    assert {(r.id, r.user) for r in history.all().collect()} == {(1, "a"), (2, None)}
+
+
 def test_shuffles_grow_with_the_rows_and_the_setting_comes_back(spark):
     name = "spark.sql.shuffle.partitions"
     before = spark.conf.get(name)

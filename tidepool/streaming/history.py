user_alert_feed: read each micro-batch and its stored rows less often

Symptom: The feed read its input many times over for one set of alerts.
Evidence: On 0.01 GB it read 4.60 million rows, wrote 55 MB of shuffle data and read 58 MB. Each micro-batch was read once for its days and again for its number of rows, and its stored rows twice more for the days around them.
Fix: One pass now gives the days of a batch with their numbers of rows, and one pass gives all days to read back. These alerts also use the location check that drops days with too few places early.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 1360 s, shuffle 6.60 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 5.65 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 6746 -> 5134 s, shuffle 39.72 -> 30.84 GB, spill 0.00 -> 0.00 GB, read 39.25 -> 34.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1573 -> 1370 s, shuffle 6.63 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 5.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -46,9 +46,10 @@ class DayHistory:
         return self.days(["*"])
 
 
-def days_of(rows: DataFrame, *times: Column) -> list[str]:
-    """The distinct days of some times, as text: at most as many as the calendar has."""
-    return distinct_days(rows, F.array(*[local_day(t) for t in times]))
+def days_of(rows: DataFrame, time: Column) -> dict[str, int]:
+    """The distinct days of a time, as text, with their numbers of rows: at most as many as the calendar has."""
+    found = rows.groupBy(local_day(time).cast("string").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    return {r.day: r.rows for r in sorted(found.where("day IS NOT NULL").collect())}
 
 
 def days_between(rows: DataFrame, first: Column, last: Column) -> list[str]:
@@ -71,13 +72,14 @@ def new_rows(batch: DataFrame, batch_id: int, history: DayHistory, time: str, ke
     from tidepool.operators.transforms import first_per_key
 
     batch = batch.where(F.col(time).isNotNull())
-    days = days_of(batch, F.col(time))
+    arrived = days_of(batch, F.col(time))
+    days = list(arrived)
     if days and not key:
         history.add(batch.withColumn("day", local_day(time)), batch_id)
     elif days:
         known = history.days(days).where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"known_{k}") for k in key])
         same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in key]
-        with shuffles_for(batch.count() + known.count(), batch.sparkSession, history.spark):
+        with shuffles_for(sum(arrived.values()) + known.count(), batch.sparkSession, history.spark):
             fresh = first_per_key(batch, key[0], order) if order else batch.dropDuplicates(key)
             history.add(fresh.join(known, same, "left_anti").withColumn("day", local_day(time)), batch_id)
     return days
@@ -98,10 +100,9 @@ def revise(detect: Callable[[DataFrame], DataFrame], user: str, time: str, reach
     fresh = history.days(days).where(F.col("batch_id") == batch_id)
     before = F.col(time) - reach
     touched = fresh.select(F.col(user).alias("own_user"), F.explode(F.sequence(local_day(before), local_day(time))).alias("own_day")).distinct()
-    starts = days_between(fresh, before, F.col(time))
-    if not starts:
-        return
     needed = days_between(fresh, before, F.col(time) + -(-reach // DAY_MS) * DAY_MS)
+    if not needed:
+        return
     held = history.days(needed).where(F.col("batch_id") <= batch_id)
     known = held.drop("day", "batch_id")
     with shuffles_for(held.count(), history.spark):
@@ -113,7 +114,7 @@ def revise(detect: Callable[[DataFrame], DataFrame], user: str, time: str, reach
             own = same_user & (F.col("day") == F.col("own_day"))
             known = known.join(touched.select("own_user").distinct(), same_user, "left_semi")
             now = detect(known).join(touched, own, "left_semi").withColumn("change", F.lit(1))
-            said = results.days(starts).where(F.col("batch_id") < batch_id).drop("batch_id").join(touched, own, "left_semi")
+            said = results.days(needed).where(F.col("batch_id") < batch_id).drop("batch_id").join(touched, own, "left_semi")
             changes = now.unionByName(said.withColumn("change", -F.col("change")))
         names = [c for c in changes.columns if c != "change"]
         changes = changes.groupBy(*names).agg(F.sum("change").cast("int").alias("change"))
