@@ -51,3 +51,13 @@ def test_a_busy_users_payments_do_not_meet_every_break_in(spark):
     found = takeovers.takeovers(spark.createDataFrame(events, takeovers.EVENT))
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.tx_id: r.login_offset for r in found.collect()} == {f"t{i}": 4 * i + 3 for i in range(200)}
+
+
+def test_the_ordered_scans_do_not_read_all_events_again(spark, tmp_path):
+    """Made-up events: break-ins of a known and an unknown user, and payments of them and of a third."""
+    events = [(f"login {user} {i}", i, user, "success" if i == 3 else "fail", None, i, None) for user in ("u", None) for i in range(4)]
+    events += [(f"payment {user}", 9, user, "success", 5000.0, 9, f"t {user}") for user in ("u", None, "v")]
+    spark.createDataFrame(events, takeovers.EVENT).write.parquet(f"{tmp_path}/events")
+    found = takeovers.takeovers(spark.read.parquet(f"{tmp_path}/events"))
+    assert [(r.tx_id, r.login_offset) for r in found.collect()] == [("t u", 3)]
+    assert not [f for f in found.inputFiles() if f"{tmp_path}/events" in f]

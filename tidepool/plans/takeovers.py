@@ -62,7 +62,8 @@ def read_takeovers(spark: SparkSession, root: str) -> DataFrame:
 
 def takeovers(events: DataFrame) -> DataFrame:
     """The alerts among some users' events, each with the ``day`` of the first failed login."""
-    logins = events.where(F.col("tx_id").isNull()).select("user_id", "offset", "status", "event_time")
+    # written once, as the ordered scan reads them several times
+    logins = scan.materialize(events.where(F.col("tx_id").isNull()).select("user_id", "offset", "status", "event_time"))
     failed, succeeded = F.col("status") == "fail", F.col("status") == "success"
     tries = match_sequence(logins, ["user_id"], ["event_time", "offset"], [failed] * 3 + [succeeded], ["offset", "event_time"])
     break_ins = tries.where(
@@ -75,6 +76,8 @@ def takeovers(events: DataFrame) -> DataFrame:
     )
     # Only the latest break-in before a payment counts, so a busy user's payments never meet all of them.
     logins = scan.materialize(break_ins.select("user_id", "login_time", F.struct("login_time", "login_offset", "day").alias("login")))
+    # Payments of users without a break-in raise no alert. The others are written once, too.
+    payments = scan.materialize(payments.join(logins.select("user_id"), "user_id", "left_semi"))
     latest = as_of_latest(payments, logins, ["user_id"], "payment_time", "login_time", ["login_time"], ["login"], "tx_id")
     return latest.where(F.col("payment_time") - F.col("login.login_time") < PAYMENT_MS).select(
         "tx_id", "user_id", "amount", "payment_time", "login.login_offset", "login.login_time", "login.day"
